@@ -23,6 +23,9 @@ latest AS (
 LISTING_LATEST_SNAPSHOT = f"""WITH {_LATEST}
 SELECT {", ".join(_COLUMNS)}, snapshots::BIGINT AS snapshots FROM latest"""
 
+LISTING_LATEST_MERGE = f"""WITH {_LATEST}
+SELECT {", ".join(_COLUMNS)} FROM latest"""
+
 LISTING_HASH_SPLIT = """
 SELECT listing_id, bucket, CASE WHEN bucket < 80 THEN 'train' ELSE 'test' END AS split FROM (
   SELECT listing_id, ((('0x' || substr(md5('42:' || listing_id::VARCHAR), 1, 8))::BIGINT) % 100)::INTEGER AS bucket

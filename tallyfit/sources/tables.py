@@ -45,7 +45,7 @@ CAR_COLUMN_NAMES = [n for n, _ in CAR_COLUMNS]
 
 # The listing table's 27 columns in table order, with their types.
 LISTING_COLUMNS = [
-    ("listing_id", T.LongType()), ("last_scraped", T.TimestampType()),
+    ("listing_id", T.LongType()), ("last_scraped", T.TimestampNTZType()),
     ("host_is_superhost", T.StringType()), ("cancellation_policy", T.StringType()),
     ("instant_bookable", T.StringType()), ("host_total_listings_count", T.DoubleType()),
     ("neighbourhood_cleansed", T.StringType()), ("zipcode", T.StringType()),
