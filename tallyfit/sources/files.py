@@ -47,9 +47,12 @@ def write_csv_report(df: DataFrame, path: str, order: Sequence[Column], header:
     return path
 
 
-def read_csv_report(spark: SparkSession, path: str, schema: T.StructType | str, header: bool = True) -> DataFrame:
+def read_csv_report(spark: SparkSession, path: str, schema: T.StructType | str, header: bool = True,
+                    multi_line: bool = False) -> DataFrame:
+    """Read CSV written by the sinks above. ``multi_line`` is needed only when
+    quoted fields hold line breaks; it stops a file from being split across tasks."""
     return (spark.read.schema(schema).options(**REPORT_CSV_OPTIONS).option("header", str(header).lower())
-                 .option("multiLine", "true").csv(path))
+                 .option("multiLine", str(multi_line).lower()).csv(path))
 
 
 def read_csv_table(spark: SparkSession, path: str, names: Sequence[str] | None = None,
