@@ -92,7 +92,10 @@ def write_parquet_files(df: DataFrame, path: str, files: int, mode: str = "error
     return path
 
 
-def read_text_lines(spark: SparkSession, glob: str, path_col: str = "path") -> DataFrame:
+def read_text_lines(spark: SparkSession, glob: str, path_col: str = "path", line_sep: str | None = None) -> DataFrame:
     """Read every line of the text files matching ``glob`` (blank lines kept),
-    with the file each line came from."""
-    return spark.read.text(glob).select(F.input_file_name().alias(path_col), "value")
+    with the file each line came from. By default a line ends at LF, CR LF or
+    CR; with ``line_sep`` only that separator ends a line, so a CR inside a
+    line is kept."""
+    reader = spark.read.option("lineSep", line_sep) if line_sep else spark.read
+    return reader.text(glob).select(F.input_file_name().alias(path_col), "value")
