@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the book jobs, over a view ``book_lines``.
+"""Independent SQL (DuckDB dialect) stating the results for the book jobs, over a view ``book_lines``.
 
 Each constant states independently what the job of the same name returns;
 the tests run both and compare.

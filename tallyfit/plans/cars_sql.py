@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the car jobs that need no model, over a view ``car_records``."""
+"""Independent SQL (DuckDB dialect) stating the results for the car jobs that need no model, over a view ``car_records``."""
 
 _FINITE = "price IS NOT NULL AND NOT isnan(price) AND NOT isinf(price)"
 

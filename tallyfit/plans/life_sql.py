@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the life-expectancy jobs, over a view ``life_lines``."""
+"""Independent SQL (DuckDB dialect) stating the results for the life-expectancy jobs, over a view ``life_lines``."""
 
 # Plain comma cut; a line is accepted when field 3, trimmed, is a finite decimal.
 _PARSED = r"""

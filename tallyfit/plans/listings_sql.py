@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the listing jobs that need no model, over a view ``listings``."""
+"""Independent SQL (DuckDB dialect) stating the results for the listing jobs that need no model, over a view ``listings``."""
 
 _COLUMNS = ["listing_id", "last_scraped", "host_is_superhost", "cancellation_policy", "instant_bookable",
             "host_total_listings_count", "neighbourhood_cleansed", "zipcode", "latitude", "longitude",

@@ -26,7 +26,7 @@ EXACT = [
 
 @pytest.mark.parametrize("name,job,sql", EXACT, ids=[e[0] for e in EXACT])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, which, name, job, sql):
+def test_matches_independent_sql(spark, request, which, name, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_matches(job(spark, data_dir), data_dir, sql)
 
