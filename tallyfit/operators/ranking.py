@@ -33,6 +33,29 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank")
                   .drop("_rid", "_part", "_local", "_offset"))
 
 
+def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
+    """Number the rows of every group 1, 2, ... under ``order``, without putting a
+    whole group in one task.
+
+    Rows are range-partitioned and sorted by (group, order), so a large group
+    may span several partitions. For every (partition, group) the first local
+    position and the row count are taken; a running sum over those rows (at
+    most partitions + groups of them) gives each piece's offset, which is
+    broadcast back."""
+    keys = [F.col(g) for g in group]
+    tagged = (df.orderBy(*keys, *order)
+                .withColumn("_rid", F.monotonically_increasing_id())
+                .withColumn("_part", F.shiftright("_rid", _PARTITION_SHIFT))
+                .withColumn("_local", F.col("_rid").bitwiseAND((1 << _PARTITION_SHIFT) - 1)))
+    pieces = tagged.groupBy(*group, "_part").agg(F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.select(*group, "_part", "_first",
+                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    ranked = tagged.join(F.broadcast(offsets), [*group, "_part"])
+    return (ranked.withColumn(rank_col, (F.col("_offset") + F.col("_local") - F.col("_first") + 1).cast("int"))
+                  .drop("_rid", "_part", "_local", "_offset", "_first"))
+
+
 def max_per_key_ranked(df: DataFrame, key: str, value: str, max_col: str, count_col: str | None = None,
                        rank_col: str = "rank") -> DataFrame:
     """Largest ``value`` per ``key`` (optionally with the row count), ranked by the

@@ -13,12 +13,12 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegressionModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.operators import features as FT
 from tallyfit.operators.profiles import column_profile
-from tallyfit.operators.ranking import max_per_key_ranked
+from tallyfit.operators.ranking import max_per_key_ranked, rank_within
 from tallyfit.operators.regression import is_finite, is_missing, regression_metrics
 from tallyfit.operators.snapshots import latest_per_key
 from tallyfit.operators.splits import hash_split, random_split
@@ -42,7 +42,12 @@ SPLIT_WEIGHTS = (0.8, 0.2)
 SEED = 42
 
 
-def latest_snapshots(raw: DataFrame, with_count: bool = False) -> DataFrame:
+def latest_snapshots(raw: DataFrame, with_count: bool = False, columns=None) -> DataFrame:
+    """Latest snapshot per listing. With ``columns``, only those (plus the key and
+    scrape time) are carried: a (listing_id, last_scraped) pair names one row,
+    so projecting first keeps the result and lets the scan read fewer columns."""
+    if columns is not None:
+        raw = raw.select("listing_id", "last_scraped", *[c for c in columns if c not in ("listing_id", "last_scraped")])
     return latest_per_key(raw, "listing_id", "last_scraped", "snapshots" if with_count else None)
 
 
@@ -79,6 +84,10 @@ def listing_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_profile(tables.listings(spark, data_dir), text_markers={"empties": ""})
 
 
+def _latest_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    return latest_snapshots(tables.listings(spark, data_dir), columns=CATEGORIES)
+
+
 def _category_values(latest: DataFrame) -> DataFrame:
     """(column_name, value) for every category cell of ``latest``, nulls kept."""
     cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in CATEGORIES])
@@ -91,14 +100,14 @@ def _category_counts(latest: DataFrame) -> DataFrame:
 
 def listing_category_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category column and value: idx (0 = most frequent, ties by value) and rows."""
-    counts = _category_counts(latest_snapshots(tables.listings(spark, data_dir))).where(F.col("value").isNotNull())
-    w = Window.partitionBy("column_name").orderBy(F.col("rows").desc(), F.col("value").asc())
-    return counts.select("column_name", "value", (F.row_number().over(w) - 1).cast("int").alias("idx"), "rows")
+    counts = _category_counts(_latest_categories(spark, data_dir)).where(F.col("value").isNotNull())
+    ranked = rank_within(counts, ["column_name"], [F.col("rows").desc(), F.col("value").asc()], "_rank")
+    return ranked.select("column_name", "value", (F.col("_rank") - 1).alias("idx"), "rows")
 
 
 def listing_category_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category column: levels, nulls, empties, singletons, top_value, top_rows."""
-    counts = _category_counts(latest_snapshots(tables.listings(spark, data_dir)))
+    counts = _category_counts(_latest_categories(spark, data_dir))
     v, n = F.col("value"), F.col("rows")
     return counts.groupBy("column_name").agg(
         F.count("value").alias("levels"),
@@ -112,8 +121,8 @@ def listing_category_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_impute_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """listing_id, the ten flagged columns filled with their median over all latest
     snapshots (present values unchanged), and their ``_na`` flags."""
-    latest = _latest(spark, data_dir)
-    prep = FT.feature_stages(SPEC)[:2]
+    latest = latest_snapshots(tables.listings(spark, data_dir), columns=FLAGGED).checkpoint()
+    prep = FT.feature_stages(FT.FeatureSpec([], FLAGGED, FLAGGED, fill_strategy=SPEC.fill_strategy))[:2]
     model = Pipeline(stages=prep).fit(latest)
     note("fill values: %s", FT.fill_values(model))
     out = model.transform(latest)
@@ -124,7 +133,7 @@ def listing_impute_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_median_impute_approx(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Per flagged column: exact present and missing counts and an approximate
     median of the present values (null when none), from one aggregate."""
-    latest = latest_snapshots(tables.listings(spark, data_dir))
+    latest = latest_snapshots(tables.listings(spark, data_dir), columns=FLAGGED)
     aggs = []
     for i, c in enumerate(FLAGGED):
         col = F.col(c)
@@ -139,7 +148,7 @@ def listing_median_impute_approx(spark: SparkSession, data_dir: str, accuracy: i
 def listing_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """listing_id, room_type, idx and slots (m-1 doubles, the last index all zeros)
     for each latest snapshot with a room type."""
-    latest = latest_snapshots(tables.listings(spark, data_dir)).select("listing_id", "room_type")
+    latest = latest_snapshots(tables.listings(spark, data_dir), columns=["room_type"]).select("listing_id", "room_type")
     model = Pipeline(stages=[
         StringIndexer(inputCol="room_type", outputCol="idx", stringOrderType="frequencyDesc", handleInvalid="skip"),
         OneHotEncoder(inputCols=["idx"], outputCols=["ohe"], dropLast=True)]).fit(latest)
@@ -246,6 +255,7 @@ def listing_parquet_rewrite(spark: SparkSession, data_dir: str, file_counts=(1,
 
 def listing_max_price_per_neighbourhood_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     """neighbourhood_cleansed, max_price, listings and rank over latest snapshots with a finite price."""
-    latest = latest_snapshots(tables.listings(spark, data_dir)).where(is_finite(F.col("price")))
+    latest = latest_snapshots(tables.listings(spark, data_dir), columns=["neighbourhood_cleansed", "price"])
+    latest = latest.where(is_finite(F.col("price")))
     return max_per_key_ranked(latest, "neighbourhood_cleansed", "price", "max_price", "listings").select(
         "neighbourhood_cleansed", "max_price", "listings", "rank")

@@ -103,3 +103,18 @@ def test_category_encoding_hand_case(spark, values):
     test = spark.createDataFrame([("a", 0.0), ("b", 0.0), ("c", 0.0), (None, 0.0), ("z", 0.0)], "k string, x double")
     got = {r.k: r.f[:2] for r in model.transform(test).select("k", vector_to_array("features").alias("f")).collect()}
     assert got == {"a": [1.0, 0.0], "b": [0.0, 1.0], "c": [0.0, 0.0]}
+
+
+def test_rank_within_groups_spanning_partitions(spark):
+    from tallyfit.operators.ranking import rank_within
+    df = spark.range(0, 3000, numPartitions=5).select(
+        F.when(F.col("id") < 2500, "big").otherwise(F.concat(F.lit("g"), (F.col("id") % 7).cast("string"))).alias("g"),
+        (F.col("id") * 7919 % 3000).alias("v"))
+    rows = rank_within(df, ["g"], [F.col("v").desc()]).collect()
+    by_group = {}
+    for r in rows:
+        by_group.setdefault(r.g, []).append((r["rank"], r.v))
+    for g, items in by_group.items():
+        items.sort()
+        assert [k for k, _ in items] == list(range(1, len(items) + 1))
+        assert [v for _, v in items] == sorted((v for _, v in items), reverse=True)
