@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfit.functions.text import nfc
 from tallyfit.operators import sketches, text
 from tallyfit.plans.reporting import note, show
 from tallyfit.session import fresh_dir
@@ -129,3 +130,12 @@ def approx_top_words(spark: SparkSession, data_dir: str, support: float = 0.005,
     found = sketches.frequent_items(text.words(_lines(spark, data_dir)), "word", support, error)
     note("frequent words: support %s, error %s", support, error)
     return found.select(F.col("item").alias("word"), "est_count")
+
+
+def word_counts_nfc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unicode word counts with composed and decomposed spellings merged (NFC):
+    word, count and spellings (the distinct raw forms merged into it). Words are
+    counted first, so normalisation runs once per distinct raw word."""
+    raw = word_counts_unicode(spark, data_dir)
+    return raw.withColumn("word", nfc(F.col("word"))).groupBy("word").agg(
+        F.sum("count").cast("bigint").alias("count"), F.count(F.lit(1)).alias("spellings"))

@@ -94,3 +94,20 @@ def test_approx_top_words_bounds(spark, request, which):
     for w, est in got.items():
         assert counts[w] >= 0.004 * n
         assert abs(est - counts[w]) <= 0.0005 * n
+
+
+def test_word_counts_nfc_against_brute_force(spark, odd):
+    import collections
+    import unicodedata
+
+    import regex
+
+    from tests.oracle import duck
+    counts, forms = collections.Counter(), collections.defaultdict(set)
+    for (value,) in duck(odd, "SELECT value FROM book_lines")[1]:
+        for w in regex.findall(r"\p{L}[\p{L}\p{M}]*", value.lower()):
+            counts[unicodedata.normalize("NFC", w)] += 1
+            forms[unicodedata.normalize("NFC", w)].add(w)
+    got = {r.word: (r["count"], r.spellings) for r in books.word_counts_nfc(spark, odd).collect()}
+    mismatched = [w for w in counts if got.get(w) != (counts[w], len(forms[w]))]
+    assert len(got) == len(counts) and not mismatched[:5]

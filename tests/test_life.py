@@ -117,3 +117,17 @@ def test_approx_median_rank_error(spark, odd):
         assert r.lines == n
         positions = [i + 1 for i, v in enumerate(vs) if v == r.median_life_expect]
         assert any(abs(p - n / 2) <= 0.01 * n + 1 for p in positions), (r, vs)
+
+
+def test_folded_report_against_brute_force(spark, odd):
+    _, rows = duck(odd, life_sql.LIFE_LINE_PARSE)
+    best, lines, names = {}, {}, {}
+    for _, _, country, v in rows:
+        f = unicodedata.normalize("NFC", country.strip()).lower()
+        best[f] = max(best.get(f, v), v)
+        lines[f] = lines.get(f, 0) + 1
+        names.setdefault(f, set()).add(country)
+    order = sorted(best, key=lambda f: (-best[f], f))
+    got = life.life_expectancy_folded_report(spark, odd).orderBy("rank").collect()
+    assert [(r.folded, r.spellings, r.lines, r.max_life_expect, r["rank"]) for r in got] == [
+        (f, len(names[f]), lines[f], best[f], i + 1) for i, f in enumerate(order)]
