@@ -54,8 +54,10 @@ def latest_snapshots(raw: DataFrame, with_count: bool = False, columns=None) ->
 def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest snapshots, written once to the shared checkpoint folder so that
     the several passes of a model fit neither repeat the shuffle nor depend on
-    a long lineage if an executor is lost."""
-    return latest_snapshots(tables.listings(spark, data_dir)).checkpoint()
+    a long lineage if an executor is lost. A small result (which adaptive
+    execution packs into few partitions) is spread again for the CPU-heavy
+    model passes."""
+    return tables.spread(latest_snapshots(tables.listings(spark, data_dir)).checkpoint())
 
 
 def eligible(rows: DataFrame) -> DataFrame:
@@ -121,7 +123,7 @@ def listing_category_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_impute_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """listing_id, the ten flagged columns filled with their median over all latest
     snapshots (present values unchanged), and their ``_na`` flags."""
-    latest = latest_snapshots(tables.listings(spark, data_dir), columns=FLAGGED).checkpoint()
+    latest = tables.spread(latest_snapshots(tables.listings(spark, data_dir), columns=FLAGGED).checkpoint())
     prep = FT.feature_stages(FT.FeatureSpec([], FLAGGED, FLAGGED, fill_strategy=SPEC.fill_strategy))[:2]
     model = Pipeline(stages=prep).fit(latest)
     note("fill values: %s", FT.fill_values(model))
