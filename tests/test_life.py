@@ -131,3 +131,13 @@ def test_folded_report_against_brute_force(spark, odd):
     got = life.life_expectancy_folded_report(spark, odd).orderBy("rank").collect()
     assert [(r.folded, r.spellings, r.lines, r.max_life_expect, r["rank"]) for r in got] == [
         (f, len(names[f]), lines[f], best[f], i + 1) for i, f in enumerate(order)]
+
+
+def test_report_keeps_an_empty_country_name(spark, scratch):
+    lines = [",x,y,70.2", "Aland,x,y,60"]
+    df = spark.createDataFrame([("f", i, v) for i, v in enumerate(lines)], "source_file string, line_no long, value string")
+    from pyspark.sql import functions as F
+    ranked = life.ranked_max(life.accepted(life.parse_lines(df)))
+    path = os.path.join(scratch, "report")
+    files.write_csv_report(ranked.select("country", "max_life_expect"), path, [F.col("max_life_expect").desc()])
+    assert [tuple(r) for r in life.read_report(spark, path).collect()] == [("", 70), ("Aland", 60)]
