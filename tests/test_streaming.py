@@ -67,25 +67,22 @@ def test_latest_merge_survives_restart(spark, odd, scratch):
 def test_late_row_never_replaces_newer(spark, scratch):
     import datetime as dt
 
-    import pyarrow as pa
-    from tallyfit.sources.tables import LISTING_COLUMN_NAMES
-    src = os.path.join(scratch, "src")
-    os.makedirs(src)
-
-    def rows(ts, price):
-        cols = {c: [None] for c in LISTING_COLUMN_NAMES}
-        cols["listing_id"], cols["last_scraped"], cols["price"] = [7], [ts], [price]
-        return cols
-    schema = pa.schema([(f.name, pa.int64() if f.name == "listing_id" else pa.timestamp("us") if f.name == "last_scraped"
-                         else pa.string() if f.dataType.typeName() == "string" else pa.float64())
-                        for f in __import__("tallyfit.sources.tables", fromlist=["x"]).LISTING_SCHEMA.fields])
-    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
-    pq.write_table(pa.table(rows(dt.datetime(2019, 5, 1), 100.0), schema=schema), os.path.join(src, "a.parquet"))
+    from tallyfit.sources.tables import LISTING_COLUMN_NAMES, LISTING_SCHEMA
+    src, out, ck = (os.path.join(scratch, p) for p in ("src", "out", "ck"))
+
+    def land(ts, price):
+        # A made-up listing snapshot: only the key, the scrape time and the price are set.
+        values = {c: None for c in LISTING_COLUMN_NAMES}
+        values.update(listing_id=7, last_scraped=ts, price=price)
+        row = tuple(values[c] for c in LISTING_COLUMN_NAMES)
+        spark.createDataFrame([row], LISTING_SCHEMA).write.mode("append").parquet(src)
+
+    land(dt.datetime(2019, 5, 1), 100.0)
     SS.run_latest_merge_stream(spark, src, out, ck)
-    pq.write_table(pa.table(rows(dt.datetime(2019, 4, 1), 50.0), schema=schema), os.path.join(src, "b.parquet"))
+    land(dt.datetime(2019, 4, 1), 50.0)  # arrives later but was scraped earlier
     SS.run_latest_merge_stream(spark, src, out, ck)
     got = SS.current_latest(spark, out).collect()
-    assert [(r.listing_id, r.price) for r in got] == [(7, 100.0)]
+    assert [(r.listing_id, r.last_scraped, r.price) for r in got] == [(7, dt.datetime(2019, 5, 1), 100.0)]
 
 
 def test_scoring_stream_matches_saved_model(spark, odd, scratch):
