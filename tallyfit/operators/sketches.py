@@ -67,9 +67,10 @@ def frequent_items(df: DataFrame, item: str, support: float, error: float) -> Da
         yield pd.concat([out, pd.DataFrame({"item": [None], "est": [0], "total": [total]})], ignore_index=True)
 
     partial = df.select(item).mapInPandas(summarise, "item string, est bigint, total bigint")
-    merged = partial.groupBy("item").agg(F.sum("est").alias("est_count"), F.sum("total").alias("_total"))
-    n = merged.where(F.col("item").isNull()).select(F.col("_total").alias("_n"))
-    items = merged.where(F.col("item").isNotNull()).select("item", "est_count")
-    return (items.crossJoin(F.broadcast(n))
-                 .where(F.col("est_count") >= (support - error) * F.col("_n"))
-                 .select("item", F.col("est_count").cast("bigint").alias("est_count")))
+    # The merged summary holds at most k items per partition; writing it once
+    # lets the total be read without running the summaries again.
+    merged = (partial.groupBy("item").agg(F.sum("est").alias("est_count"), F.sum("total").alias("_total"))
+                     .checkpoint())
+    n = merged.where(F.col("item").isNull()).agg(F.sum("_total")).first()[0] or 0
+    return (merged.where(F.col("item").isNotNull() & (F.col("est_count") >= F.lit((support - error) * n)))
+                  .select("item", F.col("est_count").cast("bigint").alias("est_count")))
