@@ -39,11 +39,15 @@ def shared_dir(spark: SparkSession) -> str:
     Jobs that must write (exports, models, stream state, lineage cuts) put their
     folders under it, never in a machine-local temporary folder.
     """
-    base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        base = spark.conf.get("spark.checkpoint.dir", None)
-        if base:
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        context_dir = spark.sparkContext.getCheckpointDir()
+        if context_dir:
+            base = context_dir
+        elif base:
             spark.sparkContext.setCheckpointDir(base)
+    except Exception:
+        pass  # a Spark Connect session has no local context; the setting above is used
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
     return base.rstrip("/")

@@ -19,15 +19,6 @@ REPORT_CSV_OPTIONS = {
 }
 
 
-def _data_files(spark: SparkSession, path: str, suffix: str) -> list[str]:
-    """Names of the data files Spark wrote into ``path`` (a listing, not a read)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = [s.getPath().getName() for s in fs.listStatus(hpath)]
-    return sorted(n for n in names if n.startswith("part-") and n.endswith(suffix))
-
-
 def write_single_csv(df: DataFrame, path: str, header: bool = False, mode: str = "errorifexists") -> str:
     """Write all rows, unsorted, as one comma-separated part file in the new folder ``path``.
 
@@ -86,7 +77,7 @@ def write_parquet_files(df: DataFrame, path: str, files: int, mode: str = "error
     write."""
     (df.repartition(files).write.mode(mode).option("compression", compression)
        .option("maxRecordsPerFile", 0).parquet(path))
-    written = _data_files(df.sparkSession, path, ".parquet")
+    written = df.sparkSession.read.parquet(path).inputFiles()
     if len(written) != files:
         raise RuntimeError(f"{path}: wrote {len(written)} data files, expected {files}")
     return path

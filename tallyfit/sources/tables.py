@@ -82,10 +82,13 @@ def spread(df: DataFrame) -> DataFrame:
     The round-robin exchange sorts rows before distributing them, so a
     recomputed partition gets the same rows. Column pruning and filters still
     reach the scan below it."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) leave the plan as is.
+        return df
+    return df.repartition(target) if partitions < target else df
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
