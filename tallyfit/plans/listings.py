@@ -261,3 +261,15 @@ def listing_max_price_per_neighbourhood_ranked(spark: SparkSession, data_dir: st
     latest = latest.where(is_finite(F.col("price")))
     return max_per_key_ranked(latest, "neighbourhood_cleansed", "price", "max_price", "listings").select(
         "neighbourhood_cleansed", "max_price", "listings", "rank")
+
+
+def listing_price_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per scrape month of the latest snapshots, how well the price model fitted
+    on all eligible latest snapshots fits that month: month, rows, rmse and
+    mean_residual (price - prediction). A month whose error stands out suggests
+    prices moved and the model needs refitting."""
+    rows, model = _model_on_all_eligible(spark, data_dir)
+    scored = model.transform(rows).withColumn("_r", F.col("price") - F.col("prediction"))
+    return scored.groupBy(F.date_trunc("month", "last_scraped").cast("date").alias("month")).agg(
+        F.count(F.lit(1)).alias("rows"), F.sqrt(F.avg(F.col("_r") * F.col("_r"))).alias("rmse"),
+        F.avg("_r").alias("mean_residual"))

@@ -164,3 +164,18 @@ def test_parquet_rewrite_file_counts(spark, odd, scratch):
     assert back.exceptAll(raw).count() == 0 and raw.exceptAll(back).count() == 0
     with pytest.raises(Exception):
         L.listing_parquet_rewrite(spark, odd, file_counts=(1,), out_dir=out)
+
+
+def test_price_drift_against_numpy(spark, odd):
+    rows, model = L._model_on_all_eligible(spark, odd)
+    out = model.transform(rows).select("last_scraped", vector_to_array("features").alias("f"), "price").toPandas()
+    x = np.hstack([np.array(out.f.tolist()), np.ones((len(out), 1))])
+    beta, *_ = np.linalg.lstsq(x, out.price.values, rcond=None)
+    out["r"] = out.price.values - x @ beta
+    out["month"] = out.last_scraped.dt.to_period("M").dt.start_time.dt.date
+    got = {r.month: r for r in L.listing_price_drift(spark, odd).collect()}
+    assert sum(r.rows for r in got.values()) == len(out)
+    for month, part in out.groupby("month"):
+        r = got[month]
+        assert r.rows == len(part)
+        assert math.isclose(r.rmse, float(np.sqrt(np.mean(part.r ** 2))), rel_tol=1e-5)
