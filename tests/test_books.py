@@ -32,6 +32,7 @@ def test_matches_independent_sql(spark, request, which, name, job, sql):
 
 
 def test_word_rules_on_hand_made_tokens(spark):
+    # A made-up line holding one token of each kind the word rules treat specially.
     rows = [("Hello, don't well-known (aside) café élan 42nd a\tb  „tak ŻÓŁW",)]
     df = spark.createDataFrame(rows, "value string")
     got = df.select(W.ascii_prefix_words("value").alias("a"), W.unicode_words("value").alias("u")).first()

@@ -32,6 +32,7 @@ def _pairs(spark, lines, quoted=False):
 
 
 def test_plain_rule_on_hand_made_lines(spark):
+    # Country names and values in these tests are made up for the test.
     got = _pairs(spark, ["Aland,x,y,79.9", "Aland,x,y,61.2", "Borea,x,y,79.1,extra", "Cyra,x,y,8.1e1",
                          "Dune,x,y,-1.9", " Eve ,x,y, 70.5 "])
     assert got == [("Aland", 79, None), ("Aland", 61, None), ("Borea", 79, None), ("Cyra", 81, None),

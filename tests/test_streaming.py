@@ -103,3 +103,17 @@ def test_scoring_stream_matches_saved_model(spark, odd, scratch):
             assert (a is None and b is None) or math.isclose(a, b, rel_tol=1e-9)
             checked += 1
     assert checked >= len(batch)
+
+
+def test_running_stream_picks_up_new_files(spark, odd, scratch):
+    chunks = _chunks(f"{odd}/life_lines.parquet", 4)
+    src, out, ck = (os.path.join(scratch, p) for p in ("src", "out", "ck"))
+    _land(chunks[:2], src, 0)
+    query = SL.run_life_max_stream(spark, src, out, ck, processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        _land(chunks[2:], src, 2)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_matches(SL.current_life_max(spark, out), odd, life_sql.LIFE_EXPECTANCY_REPORT)
