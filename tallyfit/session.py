@@ -17,6 +17,12 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
     # Lineage cuts written with checkpoint() are removed once no DataFrame refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streaming state (running word totals, the latest row of every listing) can
+    # outgrow executor memory; RocksDB keeps it on local disk and checkpoints
+    # only the changes of each batch.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
