@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.operators import regression as R
-from tallyfit.operators.histogram import histogram
+from tallyfit.operators.histogram import compare_distributions, histogram
 from tallyfit.operators.profiles import column_profile, duplicate_rows
 from tallyfit.operators.ranking import max_per_key_ranked
 from tallyfit.operators.sketches import approx_quantiles
@@ -113,22 +113,9 @@ def car_residuals_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sqrt(F.avg(F.col("_r") * F.col("_r"))).alias("rmse"))
 
 
-def compare_distributions(scored: DataFrame, label: str = LABEL, bins: int = 30) -> DataFrame:
-    """Actual and predicted values on a log scale in shared equal-width bins.
-
-    The ``actual`` series is ln(label) and ``predicted`` is ln(prediction) -
-    the prediction column, not the label. Values that are not positive are
-    dropped. Output: series, bin, lo_edge, hi_edge, count (60 rows for 30 bins)."""
-    actual = scored.where(F.col(label) > 0).select(F.lit("actual").alias("series"), F.log(label).alias("v"))
-    predicted = scored.where(F.col("prediction") > 0).select(F.lit("predicted").alias("series"),
-                                                             F.log("prediction").alias("v"))
-    return histogram(actual.unionByName(predicted), "v", bins, series="series",
-                     series_names=["actual", "predicted"])
-
-
 def car_price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     cars, model = _fitted_on_all(spark, data_dir)
-    return compare_distributions(score(model, cars))
+    return compare_distributions(score(model, cars), LABEL)
 
 
 def car_log_price_histogram(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:

@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.operators import features as FT
+from tallyfit.operators.histogram import compare_distributions
 from tallyfit.operators.profiles import column_profile
 from tallyfit.operators.ranking import max_per_key_ranked, rank_within
 from tallyfit.operators.regression import is_finite, is_missing, regression_metrics
 from tallyfit.operators.snapshots import latest_per_key
 from tallyfit.operators.splits import hash_split, random_split
-from tallyfit.plans.cars import compare_distributions
 from tallyfit.plans.reporting import note
 from tallyfit.session import fresh_dir
 from tallyfit.sources import files, tables
