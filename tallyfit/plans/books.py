@@ -73,6 +73,7 @@ def word_counts_unicode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_words_unicode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``rank``, ``word``, ``count`` of the 40 most frequent Unicode words."""
     return text.top_words(word_counts_unicode(spark, data_dir), TOP_K)
 
 
@@ -97,10 +98,12 @@ def word_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per word length in characters: occurrences and distinct words of that length."""
     return text.word_length_histogram(_lines(spark, data_dir))
 
 
 def bigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of consecutive word pairs within a line (first, second, count)."""
     return text.bigram_counts(_lines(spark, data_dir))
 
 

@@ -38,6 +38,7 @@ def load_cars(df: DataFrame) -> DataFrame:
 
 
 def car_records_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The car table under its 16 fixed names and types; fails on any other column count."""
     return load_cars(tables.car_records(spark, data_dir))
 
 
@@ -114,6 +115,7 @@ def car_residuals_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def car_price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual against predicted log prices of valid cars in 30 shared bins (fit on all valid cars)."""
     cars, model = _fitted_on_all(spark, data_dir)
     return compare_distributions(score(model, cars), LABEL)
 
@@ -142,6 +144,7 @@ def car_max_price_per_make_ranked(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def car_price_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model year: cars with a finite price and their average, lowest and highest price."""
     cars = _finite_price(car_records_load(spark, data_dir))
     return cars.groupBy("year").agg(
         F.count(F.lit(1)).alias("cars"), F.avg(LABEL).alias("avg_price"),
