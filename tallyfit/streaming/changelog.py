@@ -9,10 +9,18 @@ from pyspark.sql import types as T
 EPOCH = "epoch"
 
 
-def read_stream(spark: SparkSession, folder: str, schema: T.StructType, file_glob: str | None = None,
+def table_schema(spark: SparkSession, folder: str, file_glob: str | None = None) -> T.StructType:
+    """The schema of the Parquet files already in ``folder`` (one footer is read)."""
+    reader = spark.read.option("pathGlobFilter", file_glob) if file_glob else spark.read
+    return reader.parquet(folder).schema
+
+
+def read_stream(spark: SparkSession, folder: str, schema: T.StructType | None, file_glob: str | None = None,
                 max_files_per_trigger: int = 1) -> DataFrame:
     """A stream over the Parquet files of ``folder`` (optionally only those whose
-    name matches ``file_glob``), ``max_files_per_trigger`` files per micro-batch."""
+    name matches ``file_glob``), ``max_files_per_trigger`` files per micro-batch.
+    Without ``schema`` the schema of the files already there is used."""
+    schema = schema or table_schema(spark, folder, file_glob)
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
@@ -26,14 +34,14 @@ def write_batch(df: DataFrame, table: str, epoch_id: int) -> None:
 
 
 def read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-    """All batch folders of ``table`` with their ``epoch`` column (empty if none yet)."""
-    full = T.StructType([*schema.fields, T.StructField(EPOCH, T.LongType())])
+    """All batch folders of ``table`` with their ``epoch`` column. Column types come
+    from the files; ``schema`` only shapes the empty result before the first batch."""
     try:
-        return spark.read.schema(full).parquet(table)
+        return spark.read.parquet(table).withColumn(EPOCH, F.col(EPOCH).cast("long"))
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
-        return spark.createDataFrame([], full)
+        return spark.createDataFrame([], T.StructType([*schema.fields, T.StructField(EPOCH, T.LongType())]))
 
 
 def start(stream: DataFrame, on_batch, checkpoint: str, output_mode: str = "append",

@@ -29,7 +29,7 @@ SCORE_SCHEMA = T.StructType([T.StructField("listing_id", T.LongType()),
 
 
 def run_latest_merge_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                            file_glob: str | None = None, schema: T.StructType = LISTING_SCHEMA,
+                            file_glob: str | None = None, schema: T.StructType | None = LISTING_SCHEMA,
                             max_files_per_trigger: int = 1, processing_time: str | None = None):
     rows = C.read_stream(spark, source, schema, file_glob, max_files_per_trigger)
     latest = rows.groupBy("listing_id").agg(
@@ -48,7 +48,7 @@ def current_latest(spark: SparkSession, out: str, schema: T.StructType = LISTING
 
 
 def run_scoring_stream(spark: SparkSession, model: PipelineModel, source: str, out: str, checkpoint: str,
-                       file_glob: str | None = None, schema: T.StructType = LISTING_SCHEMA,
+                       file_glob: str | None = None, schema: T.StructType | None = LISTING_SCHEMA,
                        max_files_per_trigger: int = 1, processing_time: str | None = None):
     rows = C.read_stream(spark, source, schema, file_glob, max_files_per_trigger)
 
@@ -70,7 +70,7 @@ def listing_latest_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the listing rows of ``data_dir`` through the merge and return the target table."""
     from tallyfit.session import fresh_dir
     out = fresh_dir(spark, "listing_latest_merge")
-    run_latest_merge_stream(spark, data_dir, out, f"{out}/_checkpoint", file_glob="listings.parquet")
+    run_latest_merge_stream(spark, data_dir, out, f"{out}/_checkpoint", file_glob="listings.parquet", schema=None)
     return current_latest(spark, out)
 
 
@@ -85,5 +85,5 @@ def streaming_listing_scoring(spark: SparkSession, data_dir: str, model_dir: str
         model_dir = f"{out}/model"
         train_price_model(spark, _latest(spark, data_dir), model_dir)
     model = load_price_model(model_dir)
-    run_scoring_stream(spark, model, data_dir, out, f"{out}/_checkpoint", file_glob="listings.parquet")
+    run_scoring_stream(spark, model, data_dir, out, f"{out}/_checkpoint", file_glob="listings.parquet", schema=None)
     return scored_rows(spark, out)
