@@ -99,3 +99,7 @@ FROM book_lines GROUP BY book_path"""
 
 BOOK_GLOB_SCAN = r"""
 SELECT book_path, line_no, value FROM book_lines WHERE regexp_full_match(book_path, 'books/[^/]*\.txt')"""
+
+WORD_COUNTS_NFC = f"""WITH {_UNICODE_WORDS}
+SELECT nfc_normalize(word) AS word, count(*)::BIGINT AS count, count(DISTINCT word)::BIGINT AS spellings
+FROM unicode_words GROUP BY 1"""

@@ -52,3 +52,40 @@ SELECT g.bin::INTEGER AS bin, lo + g.bin * (hi - lo) / 30 AS lo_edge,
        CASE WHEN g.bin = 29 THEN hi ELSE lo + (g.bin + 1) * (hi - lo) / 30 END AS hi_edge,
        coalesce(n, 0)::BIGINT AS lines
 FROM range(30) g(bin) CROSS JOIN b LEFT JOIN counts c ON c.bin = g.bin"""
+
+# Quoted rule: a field starting with a quote runs to its closing quote, "" inside stands for one quote.
+_QUOTED_FIELD = '(?:"(?:[^"]|"")*"|[^,"][^,]*|)'
+LIFE_EXPECTANCY_QUOTED_REPORT = rf"""
+WITH lines AS (
+  SELECT value,
+         CASE WHEN NOT contains(value, '"') THEN string_split(value, ',')
+              ELSE list_transform(regexp_extract_all(',' || value, ',({_QUOTED_FIELD})', 1),
+                                  lambda f: CASE WHEN starts_with(f, '"')
+                                                 THEN replace(f[2:length(f) - 1], '""', '"') ELSE f END)
+         END AS f,
+         contains(value, '"') AND NOT regexp_full_match(value, '{_QUOTED_FIELD}(?:,{_QUOTED_FIELD})*') AS malformed
+  FROM life_lines),
+parsed AS (
+  SELECT f[1] AS country,
+         regexp_replace(regexp_replace(coalesce(f[4], ''), '^\s+', ''), '\s+$', '') AS m
+  FROM lines WHERE NOT malformed AND len(f) >= 4)
+SELECT country, max(trunc(m::DOUBLE)::BIGINT) AS max_life_expect FROM parsed
+WHERE regexp_full_match(m, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+GROUP BY country ORDER BY max_life_expect DESC, country"""
+
+# Folded name: surrounding white space removed, NFC, lower case.
+_FOLD = r"lower(nfc_normalize(regexp_replace(country, '^[\s\x{0b}\x{1c}-\x{1f}\x{85}\p{Z}]+|[\s\x{0b}\x{1c}-\x{1f}\x{85}\p{Z}]+$', '', 'g')))"
+
+LIFE_COUNTRY_KEY_VARIANTS = f"""WITH {_PARSED},
+c AS (SELECT country, count(*)::BIGINT AS lines FROM accepted GROUP BY country),
+f AS (SELECT {_FOLD} AS folded, country, lines FROM c)
+SELECT folded, country, lines FROM f
+WHERE folded IN (SELECT folded FROM f GROUP BY folded HAVING count(*) >= 2)"""
+
+LIFE_EXPECTANCY_FOLDED_REPORT = f"""WITH {_PARSED},
+c AS (SELECT country, count(*) AS lines, max(life_expect) AS m FROM accepted GROUP BY country),
+f AS (SELECT {_FOLD} AS folded, count(*)::BIGINT AS spellings, sum(lines)::BIGINT AS lines,
+             max(m)::BIGINT AS max_life_expect
+      FROM c GROUP BY 1)
+SELECT folded, spellings, lines, max_life_expect,
+       (row_number() OVER (ORDER BY max_life_expect DESC, folded))::INTEGER AS rank FROM f"""

@@ -75,3 +75,13 @@ LISTING_ONE_HOT_INDEX = f"""WITH {_LATEST},
 counts AS (SELECT room_type, count(*) AS n FROM latest WHERE room_type IS NOT NULL GROUP BY 1),
 idx AS (SELECT room_type, (row_number() OVER (ORDER BY n DESC, room_type) - 1)::INTEGER AS idx FROM counts)
 SELECT listing_id, room_type, idx FROM latest JOIN idx USING (room_type)"""
+
+LISTING_ONE_HOT = f"""WITH {_LATEST},
+counts AS (SELECT room_type, count(*) AS n FROM latest WHERE room_type IS NOT NULL GROUP BY 1),
+idx AS (SELECT room_type, (row_number() OVER (ORDER BY n DESC, room_type) - 1)::INTEGER AS idx,
+               count(*) OVER () AS m FROM counts)
+SELECT listing_id, room_type, idx,
+       list_transform(range(m - 1), lambda i: CASE WHEN i = idx THEN 1.0 ELSE 0.0 END::DOUBLE) AS slots
+FROM latest JOIN idx USING (room_type)"""
+
+LISTING_PARQUET_REWRITE = "SELECT * FROM listings"

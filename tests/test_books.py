@@ -112,3 +112,9 @@ def test_word_counts_nfc_against_brute_force(spark, odd):
     got = {r.word: (r["count"], r.spellings) for r in books.word_counts_nfc(spark, odd).collect()}
     mismatched = [w for w in counts if got.get(w) != (counts[w], len(forms[w]))]
     assert len(got) == len(counts) and not mismatched[:5]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_word_counts_nfc_matches_independent_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    assert_matches(books.word_counts_nfc(spark, data_dir), data_dir, books_sql.WORD_COUNTS_NFC)

@@ -142,3 +142,13 @@ def test_report_keeps_an_empty_country_name(spark, scratch):
     path = os.path.join(scratch, "report")
     files.write_csv_report(ranked.select("country", "max_life_expect"), path, [F.col("max_life_expect").desc()])
     assert [tuple(r) for r in life.read_report(spark, path).collect()] == [("", 70), ("Aland", 60)]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+@pytest.mark.parametrize("name,sql", [
+    ("life_expectancy_quoted_report", life_sql.LIFE_EXPECTANCY_QUOTED_REPORT),
+    ("life_country_key_variants", life_sql.LIFE_COUNTRY_KEY_VARIANTS),
+    ("life_expectancy_folded_report", life_sql.LIFE_EXPECTANCY_FOLDED_REPORT)])
+def test_more_jobs_match_independent_sql(spark, request, which, name, sql):
+    data_dir = request.getfixturevalue(which)
+    assert_matches(getattr(life, name)(spark, data_dir), data_dir, sql)

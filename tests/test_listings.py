@@ -179,3 +179,9 @@ def test_price_drift_against_numpy(spark, odd):
         r = got[month]
         assert r.rows == len(part)
         assert math.isclose(r.rmse, float(np.sqrt(np.mean(part.r ** 2))), rel_tol=1e-5)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_one_hot_matches_independent_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    assert_matches(L.listing_one_hot(spark, data_dir), data_dir, listings_sql.LISTING_ONE_HOT)
