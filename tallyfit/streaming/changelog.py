@@ -33,15 +33,62 @@ def write_batch(df: DataFrame, table: str, epoch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{table}/{EPOCH}={epoch_id}")
 
 
-def read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-    """All batch folders of ``table`` with their ``epoch`` column. Column types come
-    from the files; ``schema`` only shapes the empty result before the first batch."""
+COMPACTED = "_compacted"
+
+
+def _read_folder(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(table).withColumn(EPOCH, F.col(EPOCH).cast("long"))
+        return spark.read.parquet(path)
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
-        return spark.createDataFrame([], T.StructType([*schema.fields, T.StructField(EPOCH, T.LongType())]))
+        return None
+
+
+def _empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    return spark.createDataFrame([], T.StructType([*schema.fields, T.StructField(EPOCH, T.LongType())]))
+
+
+def read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """The rows of ``table`` with their ``epoch`` column: the newest compacted
+    snapshot (its rows carry the epoch it covers) plus every batch folder after
+    it, found by partition pruning. Column types come from the files; ``schema``
+    only shapes the empty result before the first batch."""
+    changes = _read_folder(spark, table)
+    snapshots = _read_folder(spark, table + COMPACTED)
+    upto = snapshots.agg(F.max(EPOCH)).first()[0] if snapshots is not None else None
+    if changes is None and upto is None:
+        return _empty(spark, schema)
+    parts = []
+    if upto is not None:
+        parts.append(snapshots.where(F.col(EPOCH) == F.lit(upto)).withColumn(EPOCH, F.col(EPOCH).cast("long")))
+    if changes is not None:
+        later = changes if upto is None else changes.where(F.col(EPOCH) > F.lit(upto))
+        parts.append(later.withColumn(EPOCH, F.col(EPOCH).cast("long")))
+    out = parts[0]
+    for extra in parts[1:]:
+        out = out.unionByName(extra)
+    return out
+
+
+def compact(spark: SparkSession, table: str, schema: T.StructType, resolve) -> int | None:
+    """Write a snapshot of ``table`` covering every batch written so far, so later
+    reads skip the older batch folders. ``resolve`` turns rows with their
+    ``epoch`` into the current table (as the table's reader does).
+
+    The last batch id is read first and only rows up to it are resolved, so a
+    batch written meanwhile is never claimed. Nothing is deleted; a snapshot
+    that already exists for the same batch is left as it is. Returns the last
+    batch id covered."""
+    changes = _read_folder(spark, table)
+    if changes is None:
+        return None
+    upto = changes.agg(F.max(EPOCH)).first()[0]
+    target = f"{table}{COMPACTED}/{EPOCH}={upto}"
+    if _read_folder(spark, target) is None:
+        rows = read_batches(spark, table, schema).where(F.col(EPOCH) <= F.lit(upto))
+        resolve(rows).write.mode("errorifexists").parquet(target)
+    return upto
 
 
 def start(stream: DataFrame, on_batch, checkpoint: str, output_mode: str = "append",

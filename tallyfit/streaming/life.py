@@ -36,10 +36,18 @@ def run_life_max_stream(spark: SparkSession, source: str, out: str, checkpoint:
     return C.start(lines, on_batch, checkpoint, "append", processing_time)
 
 
+def _resolve_max(maxima: DataFrame) -> DataFrame:
+    return maxima.groupBy("country").agg(F.max("max_life_expect").alias("max_life_expect"))
+
+
 def current_life_max(spark: SparkSession, out: str) -> DataFrame:
     """country, max_life_expect over every line processed so far."""
-    maxima = C.read_batches(spark, f"{out}/maxima", MAX_SCHEMA)
-    return maxima.groupBy("country").agg(F.max("max_life_expect").alias("max_life_expect"))
+    return _resolve_max(C.read_batches(spark, f"{out}/maxima", MAX_SCHEMA))
+
+
+def compact_life_max(spark: SparkSession, out: str):
+    """Snapshot the current maxima so later reads skip older batch folders."""
+    return C.compact(spark, f"{out}/maxima", MAX_SCHEMA, _resolve_max)
 
 
 def quarantined_lines(spark: SparkSession, out: str) -> DataFrame:

@@ -41,10 +41,18 @@ def run_latest_merge_stream(spark: SparkSession, source: str, out: str, checkpoi
     return C.start(latest, on_batch, checkpoint, "update", processing_time)
 
 
+def _resolve_latest(changes: DataFrame) -> DataFrame:
+    return latest_per_key(changes.drop(C.EPOCH), "listing_id", "last_scraped")
+
+
 def current_latest(spark: SparkSession, out: str, schema: T.StructType = LISTING_SCHEMA) -> DataFrame:
     """The target table: one row per listing, its latest snapshot's 27 columns."""
-    changes = C.read_batches(spark, f"{out}/changes", schema).drop(C.EPOCH)
-    return latest_per_key(changes, "listing_id", "last_scraped")
+    return _resolve_latest(C.read_batches(spark, f"{out}/changes", schema))
+
+
+def compact_latest(spark: SparkSession, out: str):
+    """Snapshot the current target table so later reads skip older batch folders."""
+    return C.compact(spark, f"{out}/changes", LISTING_SCHEMA, _resolve_latest)
 
 
 def run_scoring_stream(spark: SparkSession, model: PipelineModel, source: str, out: str, checkpoint: str,

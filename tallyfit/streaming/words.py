@@ -55,17 +55,26 @@ def run_word_count_stream(spark: SparkSession, source: str, out: str, checkpoint
     return C.start(totals, on_batch, checkpoint, "update", processing_time)
 
 
+def _resolve_counts(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("word").agg(F.max_by("count", C.EPOCH).alias("count"))
+
+
 def current_word_counts(spark: SparkSession, out: str) -> DataFrame:
     """word, count: each word's total as of the latest batch that touched it."""
-    changes = C.read_batches(spark, f"{out}/counts", COUNT_SCHEMA)
-    return changes.groupBy("word").agg(F.max_by("count", C.EPOCH).alias("count"))
+    return _resolve_counts(C.read_batches(spark, f"{out}/counts", COUNT_SCHEMA))
 
 
 def current_top_words(spark: SparkSession, out: str) -> DataFrame:
-    """rank, word, count of the most recently published top list."""
+    """rank, word, count of the most recently published top list (only that
+    batch folder is read)."""
     tops = C.read_batches(spark, f"{out}/top", TOP_SCHEMA)
-    last = tops.agg(F.max(C.EPOCH).alias("_last"))
-    return tops.join(F.broadcast(last), F.col(C.EPOCH) == F.col("_last")).select("rank", "word", "count")
+    last = tops.agg(F.max(C.EPOCH)).first()[0]
+    return tops.where(F.col(C.EPOCH) == F.lit(last)).select("rank", "word", "count")
+
+
+def compact_word_counts(spark: SparkSession, out: str):
+    """Snapshot the current word counts so later reads skip older batch folders."""
+    return C.compact(spark, f"{out}/counts", COUNT_SCHEMA, _resolve_counts)
 
 
 def _run(spark: SparkSession, data_dir: str, name: str, top_k: int | None) -> str:

@@ -117,3 +117,32 @@ def test_running_stream_picks_up_new_files(spark, odd, scratch):
     finally:
         query.stop()
     assert_matches(SL.current_life_max(spark, out), odd, life_sql.LIFE_EXPECTANCY_REPORT)
+
+
+def test_compaction_keeps_results(spark, odd, scratch):
+    chunks = _chunks(f"{odd}/book_lines.parquet", 4)
+    src, out, ck = (os.path.join(scratch, p) for p in ("src", "out", "ck"))
+    _land(chunks[:2], src, 0)
+    SW.run_word_count_stream(spark, src, out, ck, top_k=None)
+    assert SW.compact_word_counts(spark, out) == 1
+    assert SW.compact_word_counts(spark, out) == 1  # a second call leaves the snapshot as it is
+    _land(chunks[2:], src, 2)
+    SW.run_word_count_stream(spark, src, out, ck, top_k=None)
+    lines = os.path.join(scratch, "lines")
+    os.makedirs(lines)
+    os.symlink(f"{odd}/book_lines.parquet", os.path.join(lines, "book_lines.parquet"))
+    assert_matches(SW.current_word_counts(spark, out), lines, books_sql.WORD_COUNTS)
+    assert SW.compact_word_counts(spark, out) == 3
+    assert_matches(SW.current_word_counts(spark, out), lines, books_sql.WORD_COUNTS)
+
+
+def test_latest_merge_compaction(spark, odd, scratch):
+    out, _ = _stream_in_two_runs(lambda s, o, c: SS.run_latest_merge_stream(spark, s, o, c),
+                                 f"{odd}/listings.parquet", scratch)
+    SS.compact_latest(spark, out)
+    sql = f"SELECT * EXCLUDE (snapshots) FROM ({listings_sql.LISTING_LATEST_SNAPSHOT})"
+    assert_matches(SS.current_latest(spark, out), odd, sql)
+    SL_out, _ = _stream_in_two_runs(lambda s, o, c: SL.run_life_max_stream(spark, s, o, c),
+                                    f"{odd}/life_lines.parquet", os.path.join(scratch, "life"))
+    SL.compact_life_max(spark, SL_out)
+    assert_matches(SL.current_life_max(spark, SL_out), odd, life_sql.LIFE_EXPECTANCY_REPORT)
