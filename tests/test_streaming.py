@@ -3,7 +3,6 @@ import math
 import os
 
 import pyarrow.parquet as pq
-import pytest
 
 from tallyfit.plans import books_sql, life_sql, listings_sql
 from tallyfit.plans import listings as L
