@@ -185,3 +185,42 @@ def test_price_drift_against_numpy(spark, odd):
 def test_one_hot_matches_independent_sql(spark, request, which):
     data_dir = request.getfixturevalue(which)
     assert_matches(L.listing_one_hot(spark, data_dir), data_dir, listings_sql.LISTING_ONE_HOT)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_feature_vector_positions_against_brute_force(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    cols, rows = duck(data_dir, listings_sql.LISTING_LATEST_SNAPSHOT)
+    at = {c: cols.index(c) for c in cols}
+
+    def missing(v):
+        return v is None or (isinstance(v, float) and math.isnan(v))
+
+    labels = {}
+    for c in L.CATEGORIES:
+        counts = {}
+        for r in rows:
+            if r[at[c]] is not None:
+                counts[r[at[c]]] = counts.get(r[at[c]], 0) + 1
+        labels[c] = sorted(counts, key=lambda v: (-counts[v], v))
+    expected = {}
+    for r in rows:
+        if any(r[at[c]] is None for c in L.CATEGORIES) or any(missing(r[at[c]]) for c in L.SPEC.unflagged):
+            continue
+        vec = []
+        for c in L.CATEGORIES:
+            k, m = labels[c].index(r[at[c]]), len(labels[c])
+            vec += [1.0 if i == k else 0.0 for i in range(m - 1)]
+        vec += [None if missing(r[at[c]]) else float(r[at[c]]) for c in L.NUMBERS]  # None: a filled value
+        vec += [1.0 if missing(r[at[c]]) else 0.0 for c in L.FLAGGED]
+        expected[r[at["listing_id"]]] = vec
+    got = {r.listing_id: r.features for r in L.listing_feature_vector(spark, data_dir).collect()}
+    assert set(got) == set(expected)
+    fills = {}
+    for key, vec in expected.items():
+        assert len(got[key]) == len(vec)
+        for i, (g, e) in enumerate(zip(got[key], vec)):
+            if e is None:
+                assert fills.setdefault(i, g) == g  # one fill value per column
+            else:
+                assert g == e, (key, i, g, e)
