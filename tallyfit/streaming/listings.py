@@ -75,10 +75,12 @@ def scored_rows(spark: SparkSession, out: str, schema: T.StructType = SCORE_SCHE
 
 
 def listing_latest_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the listing rows of ``data_dir`` through the merge and return the target table."""
+    """Stream the listing rows of ``data_dir`` through the merge, write the target
+    table as a snapshot (one row per listing, all 27 columns) and return it."""
     from tallyfit.session import fresh_dir
     out = fresh_dir(spark, "listing_latest_merge")
     run_latest_merge_stream(spark, data_dir, out, f"{out}/_checkpoint", file_glob="listings.parquet", schema=None)
+    compact_latest(spark, out)
     return current_latest(spark, out)
 
 
