@@ -133,3 +133,14 @@ def test_spread_only_small_inputs(spark, scratch):
     big = spark.read.option("maxPartitionBytes", 1).parquet(many)
     assert spread(big) is big
     assert sorted(r.id for r in small.collect()) == list(range(1000))
+
+
+def test_hash_split_ignores_partitioning_and_order(spark):
+    from tallyfit.operators.splits import hash_split
+    ids = spark.range(5000).withColumnRenamed("id", "listing_id")
+    a = {r.listing_id: (r.bucket, r.split) for r in hash_split(ids.repartition(1), "listing_id").collect()}
+    b = {r.listing_id: (r.bucket, r.split) for r in
+         hash_split(ids.repartition(13).orderBy(F.rand(7)), "listing_id").collect()}
+    assert a == b
+    share = sum(1 for bucket, _ in a.values() if bucket < 80) / len(a)
+    assert 0.77 < share < 0.83
