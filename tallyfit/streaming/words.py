@@ -41,15 +41,26 @@ def run_word_count_stream(spark: SparkSession, source: str, out: str, checkpoint
     totals = (lines.select(F.explode(ascii_prefix_words("value")).alias("word"))
                    .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
 
+    # The last published list (at most top_k rows) is kept between batches, so a
+    # batch reads no earlier output; after a start it is read once from storage.
+    published = {"epoch": None, "rows": []}
+
+    def previous_top(epoch_id: int) -> DataFrame:
+        if published["epoch"] is None or published["epoch"] >= epoch_id:
+            earlier = C.read_batches(spark, f"{out}/top", TOP_SCHEMA).where(F.col(C.EPOCH) < epoch_id)
+            last = earlier.agg(F.max(C.EPOCH)).first()[0]
+            rows = earlier.where(F.col(C.EPOCH) == F.lit(last)).select("word", "count").collect()
+            published.update(epoch=last if last is not None else -1, rows=[(r.word, r["count"]) for r in rows])
+        return spark.createDataFrame(published["rows"], "word string, count long")
+
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.persist()
         C.write_batch(batch, f"{out}/counts", epoch_id)
         if top_k:
-            earlier = C.read_batches(spark, f"{out}/top", TOP_SCHEMA).where(F.col(C.EPOCH) < epoch_id)
-            last = earlier.agg(F.max(C.EPOCH)).first()[0]
-            previous = earlier.where(F.col(C.EPOCH) == F.lit(last)).select("word", "count")
-            merged = previous.unionByName(batch).groupBy("word").agg(F.max("count").alias("count"))
-            C.write_batch(_ranked(merged, top_k), f"{out}/top", epoch_id)
+            merged = previous_top(epoch_id).unionByName(batch).groupBy("word").agg(F.max("count").alias("count"))
+            top = _ranked(merged, top_k).collect()
+            C.write_batch(spark.createDataFrame(top, TOP_SCHEMA), f"{out}/top", epoch_id)
+            published.update(epoch=epoch_id, rows=[(r.word, r["count"]) for r in top])
         batch.unpersist()
 
     return C.start(totals, on_batch, checkpoint, "update", processing_time)
