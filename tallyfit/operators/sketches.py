@@ -31,42 +31,34 @@ def frequent_items(df: DataFrame, item: str, support: float, error: float) -> Da
     """Items whose share of all non-null values is at least ``support``, with
     estimated counts, from mergeable Misra-Gries summaries.
 
-    Every partition streams its Arrow batches through a summary of at most
-    ``k = ceil(1/error)`` counters (compacted whenever it grows past a fixed
-    size, so memory stays bounded). A summary underestimates a count by at
-    most ``n_p / (k+1)``, so the sum of the partition summaries, merged by a
-    distributed group-by, is within ``error * N`` below the true count.
-    Items with an estimate of at least ``(support - error) * N`` are reported:
-    none is missed, and no item with a true share below
+    Each input partition is summarised on its own: Spark first counts its
+    items exactly with a hash aggregate keyed by (partition, item), which runs
+    in the JVM and spills if needed; the counts of one partition are then
+    reduced in pandas to at most ``k = ceil(1/error)`` counters by
+    subtracting the (k+1)-th largest count. Such a summary underestimates a
+    count by at most ``n_p / (k+1)``, so the sum of the partition summaries,
+    merged by a distributed group-by, is within ``error * N`` below the true
+    count. Items with an estimate of at least ``(support - error) * N`` are
+    reported: none is missed, and no item with a true share below
     ``support - error`` is reported. Output: ``item``, ``est_count``."""
     k = math.ceil(1.0 / error)
-    cap = max(20 * k, 50_000)
 
-    # The task-side code is self-contained so that it ships by value to the
-    # Python workers and needs nothing but pandas there.
-    def reduce_to_k(counts):
-        # Misra-Gries step: subtract the (k+1)-th largest count, keep the positive ones.
-        if len(counts) <= k:
-            return counts
-        top = counts.nlargest(k + 1)
-        kept = top.iloc[:k] - top.iloc[-1]
-        return kept[kept > 0]
+    # Task-side code is self-contained so that it ships by value to the Python
+    # workers and needs nothing but pandas there.
+    def summarise(pdf: pd.DataFrame) -> pd.DataFrame:
+        counts = pdf.set_index("item")["n"]
+        total = int(counts.sum())
+        if len(counts) > k:
+            top = counts.nlargest(k + 1)
+            counts = top.iloc[:k] - top.iloc[-1]
+            counts = counts[counts > 0]
+        out = pd.DataFrame({"item": counts.index.astype(object), "est": counts.values.astype("int64"), "total": 0})
+        return pd.concat([out, pd.DataFrame({"item": [None], "est": [0], "total": [total]})], ignore_index=True)
 
-    def summarise(batches):
-        summary = pd.Series(dtype="int64")
-        total = 0
-        for pdf in batches:
-            values = pdf[item].dropna()
-            total += len(values)
-            summary = summary.add(values.value_counts(), fill_value=0)
-            if len(summary) > cap:
-                summary = reduce_to_k(summary)
-        summary = reduce_to_k(summary)
-        out = pd.DataFrame({"item": summary.index.astype(object), "est": summary.values.astype("int64"),
-                            "total": 0})
-        yield pd.concat([out, pd.DataFrame({"item": [None], "est": [0], "total": [total]})], ignore_index=True)
-
-    partial = df.select(item).mapInPandas(summarise, "item string, est bigint, total bigint")
+    local = (df.where(F.col(item).isNotNull())
+               .groupBy(F.spark_partition_id().alias("_part"), F.col(item).alias("item"))
+               .agg(F.count(F.lit(1)).alias("n")))
+    partial = local.groupBy("_part").applyInPandas(summarise, "item string, est bigint, total bigint")
     # The merged summary holds at most k items per partition; writing it once
     # lets the total be read without running the summaries again.
     merged = (partial.groupBy("item").agg(F.sum("est").alias("est_count"), F.sum("total").alias("_total"))
