@@ -56,11 +56,12 @@ def word_tokens(lines: DataFrame, keep=("book_path", "line_no")) -> DataFrame:
 
 def bigram_counts(lines: DataFrame) -> DataFrame:
     """``first``, ``second``, ``count`` of consecutive ASCII-prefix words of a line."""
-    w = W.ascii_prefix_words("value")
-    pairs = F.when(F.size(w) >= 2, F.zip_with(F.slice(w, 1, F.size(w) - 1), F.slice(w, 2, F.size(w) - 1),
-                                               lambda a, b: F.struct(a.alias("first"), b.alias("second"))))
-    exploded = lines.select(F.explode(pairs).alias("p")).select("p.first", "p.second")
-    return count_by(exploded, ["first", "second"])
+    words = lines.select(W.ascii_prefix_words("value").alias("w")).where(F.size("w") >= 2)
+    n = F.size("w") - 1
+    # Pair every word with the next one by zipping the list with itself shifted by one.
+    pairs = words.select(F.explode(F.arrays_zip(F.slice("w", 1, n).alias("first"),
+                                                F.slice("w", 2, n).alias("second"))).alias("p"))
+    return count_by(pairs.select("p.first", "p.second"), ["first", "second"])
 
 
 def vocabulary_per_group(lines: DataFrame, group: str) -> DataFrame:
