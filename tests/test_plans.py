@@ -39,3 +39,12 @@ def test_no_cartesian_products_or_python_in_hot_paths(spark, sf001, capsys, job)
     plan = _plan(job(spark, sf001), capsys)
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
         assert bad not in plan
+
+
+def test_each_line_is_split_once(spark, sf001, capsys):
+    import re
+    capsys.readouterr()
+    life.life_min_max_per_country(spark, sf001).explain()
+    physical = capsys.readouterr().out
+    assert len(re.findall(r"split\(value#\d+, ,, -1\)", physical)) == 1
+    assert not re.search(r"Filter .*split\(value", physical)
