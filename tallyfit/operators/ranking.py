@@ -7,9 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyfit.session import shared_dir
+
 _PARTITION_SHIFT = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
 
+def _number_sorted(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Sort all rows over the partitions and store them once with their partition and
+    their position in it. Counts and ranked rows must both come from this stored copy:
+    a sort that runs twice may cut its partitions at other rows."""
+    shared_dir(df.sparkSession)  # makes the session's checkpoint folder known
+    row_id = F.monotonically_increasing_id()
+    return (df.orderBy(*order).withColumn("_rid", row_id).checkpoint()
+              .withColumn("_part", F.shiftright("_rid", _PARTITION_SHIFT))
+              .withColumn("_local", F.col("_rid").bitwiseAND((1 << _PARTITION_SHIFT) - 1)))
+
+
 def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
     """Number the rows 1, 2, ... under a total ``order`` without gathering them in one task.
 
@@ -19,10 +32,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank")
     broadcast side is bounded by the number of shuffle partitions, not by the
     data. ``order`` must be a total order (end it with a unique key) for the
     rank to be unique."""
-    tagged = (df.orderBy(*order)
-                .withColumn("_rid", F.monotonically_increasing_id())
-                .withColumn("_part", F.shiftright("_rid", _PARTITION_SHIFT))
-                .withColumn("_local", F.col("_rid").bitwiseAND((1 << _PARTITION_SHIFT) - 1)))
+    tagged = _number_sorted(df, order)
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_part",
@@ -41,17 +51,13 @@ def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[Column], ra
     may span several partitions. For every (partition, group) the first local
     position and the row count are taken; a running sum over those rows (at
     most partitions + groups of them) gives each piece's offset, which is
-    broadcast back."""
-    keys = [F.col(g) for g in group]
-    tagged = (df.orderBy(*keys, *order)
-                .withColumn("_rid", F.monotonically_increasing_id())
-                .withColumn("_part", F.shiftright("_rid", _PARTITION_SHIFT))
-                .withColumn("_local", F.col("_rid").bitwiseAND((1 << _PARTITION_SHIFT) - 1)))
+    joined back on the partition and group."""
+    tagged = _number_sorted(df, [*(F.col(g) for g in group), *order])
     pieces = tagged.groupBy(*group, "_part").agg(F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = pieces.select(*group, "_part", "_first",
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    ranked = tagged.join(F.broadcast(offsets), [*group, "_part"])
+    ranked = tagged.join(offsets, [*group, "_part"])
     return (ranked.withColumn(rank_col, (F.col("_offset") + F.col("_local") - F.col("_first") + 1).cast("int"))
                   .drop("_rid", "_part", "_local", "_offset", "_first"))
 
