@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyfit.operators.ranking import global_rank
 from tallyfit.sources.tables import table_path
 
-WORD = r"[^\x20\x09-\x0D]+"
+SPACES = r"[\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)  # given to the sources in code-point order, repeating
 MAX_COPIES = 3
 
@@ -96,8 +96,8 @@ def mix(docs: DataFrame) -> DataFrame:
 
     Sizes are words; a null text has none. Sources in code-point order, null last,
     weigh 5, 2, 1, 5, ... An empty table gives no rows."""
-    sized = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
-    sized = sized.checkpoint()
+    words = F.array_remove(F.split(F.coalesce("text", F.lit("")), SPACES), "")
+    sized = docs.select("doc_id", "source", F.size(words).cast("long").alias("size")).checkpoint()
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     ranked = global_rank(sources, [F.col("source").asc_nulls_last()], "_n")
     weight = F.element_at(F.array(*map(F.lit, WEIGHTS)), (F.pmod(F.col("_n") - 1, F.lit(len(WEIGHTS))) + 1).cast("int"))
