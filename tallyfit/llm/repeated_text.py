@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyfit.llm.fm_index import FmIndex
@@ -67,8 +67,24 @@ def _segments(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             found = Segments(find_words(column(batch, "text")), length)
-            yield pa.RecordBatch.from_arrays([column(batch, "doc_id").take(pa.array(found.text)), pa.array(found.anchor.view(np.int64)), pa.array(found.key.view(np.int64))],
-                                             names=["doc_id", "anchor", "segment"])
+            yield pa.RecordBatch.from_arrays([column(batch, "doc_id").take(pa.array(found.text)), pa.array(found.key.view(np.int64))], names=["doc_id", "segment"])
+    return run
+
+
+def _merged_segments(length: int):
+    """Batches of (doc_id, text) to a row per different segment, with its first document and its number.
+
+    Segments that very many documents share leave a task once per batch, so no
+    shuffle partition gets a row for each of them."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = [(column(part, "doc_id").to_numpy(), Segments(find_words(column(part, "text")), length)) for part in slices(iter([batch]))]
+            if parts:
+                keys, anchors, docs = (np.concatenate(x) for x in zip(*((f.key, f.anchor, ids[f.text]) for ids, f in parts), strict=True))
+                order = np.lexsort((docs, keys))
+                new = np.flatnonzero(np.append(True, np.diff(keys[order]) != 0)[:len(keys)])
+                yield pa.RecordBatch.from_arrays([pa.array(anchors[order][new].view(np.int64)), pa.array(keys[order][new].view(np.int64)), pa.array(docs[order][new]),
+                                                  pa.array(np.diff(np.append(new, len(keys))))], names=["anchor", "segment", "first", "n"])
     return run
 
 
@@ -86,7 +102,7 @@ def _listed(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _pieces(length: int, shards: int):
     """Batches of (doc_id, text, wanted, crowded) to the words of the wanted segments, each with its shard."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(b.filter(column(b, "wanted").is_valid()) for b in batches):
             words = find_words(column(batch, "text"))
             found = Segments(words, length)
             keys = _salted(found.key, found.text)
@@ -159,19 +175,22 @@ def remove_repeats(docs: DataFrame, length: int = WINDOW) -> DataFrame:
     doc_id should repeat its text and get the same answer. A row without doc_id only
     loses repeats of its own. An empty table gives no rows."""
     docs = docs.select("doc_id", "text")
-    places = docs.where("doc_id is not null").mapInArrow(_segments(length), "doc_id long, anchor long, segment long")
-    merged = places.groupBy("anchor", "segment").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("n"))
-    by_anchor = merged.groupBy("anchor").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("kinds")).where("total > 1")
-    repeated = merged.join(by_anchor, "anchor").select("segment", "first", "last", (F.col("kinds") > CROWDED).alias("crowded")).checkpoint()
+    known = docs.where("doc_id is not null")
+    merged = known.mapInArrow(_merged_segments(length), "anchor long, segment long, first long, n long").repartition("anchor")
+    merged = merged.groupBy("anchor", "segment").agg(F.min("first").alias("first"), F.sum("n").alias("n"))
+    by_anchor = Window.partitionBy("anchor")
+    merged = merged.withColumns({"total": F.sum("n").over(by_anchor), "kinds": F.count(F.lit(1)).over(by_anchor)}).where("total > 1")
+    repeated = merged.select("segment", "first", "n", (F.col("kinds") > CROWDED).alias("crowded")).checkpoint()
 
     shards = max(1, repeated.count() * (length + 8) // SHARD_WORDS)
     wanted = repeated.groupBy(F.col("first").alias("doc_id")).agg(F.collect_list(F.when(~F.col("crowded"), F.col("segment"))).alias("wanted"),
                                                                   F.collect_list(F.when(F.col("crowded"), F.col("segment"))).alias("crowded"))
-    pieces = docs.join(wanted, "doc_id").dropDuplicates(["doc_id"]).mapInArrow(_pieces(length, shards), "shard int, doc_id long, start long, words binary")
+    # A left join, as at the end: Spark then shuffles the texts once for both.
+    pieces = docs.join(wanted, "doc_id", "left").mapInArrow(_pieces(length, shards), "shard int, doc_id long, start long, words binary")
     windows = pieces.groupBy("shard").applyInArrow(_search(length), "doc_id long, value long")
 
-    copied = repeated.where("last > first").select("segment", "first")
-    segments = places.join(copied, "segment").where("doc_id > first").select("doc_id", "segment")
+    places = known.mapInArrow(_segments(length), "doc_id long, segment long")
+    segments = places.join(repeated.where("n > 1").select("segment", "first"), "segment").where("doc_id > first")
     rows = segments.select("doc_id", "segment", F.lit(None).cast("long").alias("window")).union(windows.select("doc_id", F.lit(None).cast("long"), "value"))
     lists = rows.groupBy("doc_id").agg(F.collect_set("segment").alias("segments"), F.collect_set("window").alias("windows"))
     return docs.join(lists, "doc_id", "left").mapInArrow(_keep(length), "doc_id long, n_words long, n_removed long, kept string")
