@@ -28,6 +28,7 @@ from tallyfit.sources.tables import table_path
 
 BANDS, ROWS = 24, 4  # a pair at similarity 0.8 shares no band with probability 3e-6
 BATCH = 16  # signature values compared at a time
+CROWDED, BLOCK = 200, 4096  # bands with more documents are compared in blocks of so many
 MISS = 1e-4  # largest posterior chance of a link at which a pair is dropped
 
 
@@ -139,6 +140,38 @@ def _linked(percent: int):
     return run
 
 
+def _block_links(percent: int):
+    """One block of a crowded band to its links: every document outside the band's main group against all others.
+
+    Only links leave the task. Common shingles are counted through a sorted list of all
+    shingles in the block, one document at a time."""
+    limits = fewest_agreements(percent / 100, MISS)
+
+    def run(block: pa.Table) -> pa.Table:
+        ids, groups, outer, inner = (block[c].to_numpy() for c in ("id", "component", "outer", "inner"))
+        marks = np.frombuffer(b"".join(block["signature"].to_pylist()), dtype=np.uint32).reshape(-1, BANDS * ROWS)
+        sets = [np.frombuffer(x, dtype=np.uint64) for x in block["shingles"].to_pylist()]
+        others = np.flatnonzero(inner)
+        sizes = np.array([len(x) for x in sets])
+        values = np.concatenate([sets[i] for i in others] or [np.zeros(0, dtype=np.uint64)])
+        order = np.argsort(values, kind="stable")
+        values, owner = values[order], np.repeat(others, sizes[others])[order]
+        found = []
+        for i in np.flatnonzero(outer):
+            alive = others[groups[others] != groups[i]]
+            agreed = np.zeros(len(alive), dtype=np.int64)
+            for k, least in enumerate(limits):
+                part = slice(k * BATCH, (k + 1) * BATCH)
+                agreed += (marks[alive, part] == marks[i, part]).sum(axis=1)
+                alive, agreed = alive[agreed >= least], agreed[agreed >= least]
+            if len(alive):
+                low, high = np.searchsorted(values, sets[i], "left"), np.searchsorted(values, sets[i], "right")
+                common = np.bincount(np.concatenate([owner[a:b] for a, b in zip(low, high, strict=True)]), minlength=len(ids))[alive]
+                found += [(ids[i], ids[j]) for j in alive[100 * common >= percent * (sizes[i] + sizes[alive] - common)]]
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+    return run
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Groups of near-duplicate texts: ``doc_id, n_shingles, component_id``, one row per row of ``docs``.
 
@@ -154,7 +187,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
     banded = firsts.select("id", "n", F.explode("bands").alias("band"))
     leaders = banded.groupBy("band").agg(F.min("id").alias("leader"), F.count(F.lit(1)).alias("members")).where("members > 1")
-    members = banded.join(leaders.drop("members"), "band").checkpoint()
+    members = banded.join(leaders, "band").checkpoint()
 
     def likely(pairs: DataFrame) -> DataFrame:
         side = {c: firsts.select(F.col("id").alias(c), F.col("n").alias(f"n_{c}"), F.col("signature").alias(f"signature_{c}")) for c in "ab"}
@@ -176,15 +209,27 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
     # In every band, the pairs that are still apart; one side is outside the smallest document's group.
     group = F.coalesce("component", "id").alias("component")
-    placed = members.join(groups, F.col("id") == F.col("node"), "left").select("band", "leader", "id", "n", group)
-    top = placed.where("id = leader").select("band", F.col("component").alias("top"))
-    placed = placed.join(top, "band").checkpoint()
-    outside = placed.where("component != top").select("band", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("group_a"))
-    apart = (outside.join(placed.withColumnRenamed("id", "b"), "band")
+    placed = members.join(groups, F.col("id") == F.col("node"), "left").select("band", "leader", "members", "id", "n", group)
+    tops = placed.groupBy("band").agg(F.max(F.when(F.col("id") == F.col("leader"), F.col("component"))).alias("top"),
+                                      F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    placed = placed.join(tops.select("band", "top"), "band").checkpoint()
+    few = placed.where(F.col("members") <= CROWDED)
+    outside = few.where("component != top").select("band", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("group_a"))
+    apart = (outside.join(few.withColumnRenamed("id", "b"), "band")
              .where("group_a != component and (component = top or a < b)")
              .where(f"100 * least(n_a, n) >= {percent} * greatest(n_a, n)")
              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    groups = connected_components(found.union(links(likely(apart))))
+
+    # Bands with many documents are compared block by block inside tasks, so their pairs are never rows.
+    many = placed.where(F.col("members") > CROWDED).withColumn("blocks", F.ceil(F.col("members") / BLOCK).cast("int"))
+    own, every = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    left = many.where("component != top").select("band", "id", "component", own.alias("row"), every.alias("column"), F.lit(True).alias("outer"), F.lit(False).alias("inner"))
+    right = many.select("band", "id", "component", every.alias("row"), own.alias("column"), F.lit(False).alias("outer"), F.lit(True).alias("inner"))
+    crowd = texts.join(many.select("id").distinct(), "id", "left_semi").mapInArrow(_sets(size), "id long, shingles binary").dropDuplicates(["id"])
+    crowd = crowd.join(firsts.select("id", "signature"), "id")
+    blocks = left.union(right).join(crowd, "id").groupBy("band", "row", "column")
+    found = found.union(links(likely(apart))).union(blocks.applyInArrow(_block_links(percent), "a long, b long"))
+    groups = connected_components(found)
 
     reached = same.join(groups, F.col("first") == F.col("node"), "left").select("key1", "key2", F.coalesce("component", "first").alias("component_id"))
     return (marks.drop("bands", "signature").join(reached, ["key1", "key2"], "left")
