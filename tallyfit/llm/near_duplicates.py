@@ -28,7 +28,7 @@ from tallyfit.sources.tables import table_path
 
 BANDS, ROWS = 24, 4  # a pair at similarity 0.8 shares no band with probability 3e-6
 BATCH = 16  # signature values compared at a time
-CROWDED, BLOCK = 200, 4096  # bands with more documents are compared in blocks of so many
+CROWDED, BLOCK = 20, 4096  # bands with more documents are compared in blocks of so many
 MISS = 1e-4  # largest posterior chance of a link at which a pair is dropped
 
 
@@ -223,11 +223,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     # Bands with many documents are compared block by block inside tasks, so their pairs are never rows.
     many = placed.where(F.col("members") > CROWDED).withColumn("blocks", F.ceil(F.col("members") / BLOCK).cast("int"))
     own, every = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    left = many.where("component != top").select("band", "id", "component", own.alias("row"), every.alias("column"), F.lit(True).alias("outer"), F.lit(False).alias("inner"))
-    right = many.select("band", "id", "component", every.alias("row"), own.alias("column"), F.lit(False).alias("outer"), F.lit(True).alias("inner"))
+    # A document stands once in each block, also where it is on both sides.
+    outer = F.col("component") != F.col("top")
+    left = many.where(outer).select("band", "id", "component", own.alias("row"), every.alias("column"), F.lit(True).alias("outer"), F.lit(False).alias("inner"), own.alias("own"))
+    right = many.select("band", "id", "component", every.alias("row"), own.alias("column"), outer.alias("outer"), F.lit(True).alias("inner"), own.alias("own"))
+    sides = left.where("column != own").union(right.withColumn("outer", F.col("outer") & (F.col("row") == F.col("own")))).drop("own")
     crowd = texts.join(many.select("id").distinct(), "id", "left_semi").mapInArrow(_sets(size), "id long, shingles binary").dropDuplicates(["id"])
     crowd = crowd.join(firsts.select("id", "signature"), "id")
-    blocks = left.union(right).join(crowd, "id").groupBy("band", "row", "column")
+    blocks = sides.join(crowd, "id").groupBy("band", "row", "column")
     found = found.union(links(likely(apart))).union(blocks.applyInArrow(_block_links(percent), "a long, b long"))
     groups = connected_components(found)
 
