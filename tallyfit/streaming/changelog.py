@@ -9,22 +9,27 @@ from pyspark.sql import types as T
 EPOCH = "epoch"
 
 
-def table_schema(spark: SparkSession, folder: str, file_glob: str | None = None) -> T.StructType:
-    """The schema of the Parquet files already in ``folder`` (one footer is read)."""
-    reader = spark.read.option("pathGlobFilter", file_glob) if file_glob else spark.read
-    return reader.parquet(folder).schema
+def source_path(folder: str, name: str | None = None) -> str:
+    """``folder``, or the table ``name`` in it as a pattern.
 
+    A stream over a pattern reads the table whether it is one file or a folder of
+    part files; a plain path to one file is refused as a stream source."""
+    return f"{folder.rstrip('/')}/{name[:-1]}[{name[-1]}]" if name else folder
 
-def read_stream(spark: SparkSession, folder: str, schema: T.StructType | None, file_glob: str | None = None,
+
+def table_schema(spark: SparkSession, folder: str, name: str | None = None) -> T.StructType:
+    """The schema of the Parquet files already there (one footer is read)."""
+    return spark.read.parquet(source_path(folder, name)).schema
+
+
+def read_stream(spark: SparkSession, folder: str, schema: T.StructType | None, name: str | None = None,
                 max_files_per_trigger: int = 1) -> DataFrame:
-    """A stream over the Parquet files of ``folder`` (optionally only those whose
-    name matches ``file_glob``), ``max_files_per_trigger`` files per micro-batch.
-    Without ``schema`` the schema of the files already there is used."""
-    schema = schema or table_schema(spark, folder, file_glob)
+    """A stream over the Parquet files of ``folder``, or of the table ``name`` in it,
+    ``max_files_per_trigger`` files per micro-batch. Without ``schema`` the schema of
+    the files already there is used."""
+    schema = schema or table_schema(spark, folder, name)
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(folder)
+    return reader.parquet(source_path(folder, name))
 
 
 def write_batch(df: DataFrame, table: str, epoch_id: int) -> None:

@@ -22,9 +22,9 @@ REJECT_SCHEMA = T.StructType([T.StructField("source_file", T.StringType()), T.St
                               T.StructField("value", T.StringType()), T.StructField("reason", T.StringType())])
 
 
-def run_life_max_stream(spark: SparkSession, source: str, out: str, checkpoint: str, file_glob: str | None = None,
+def run_life_max_stream(spark: SparkSession, source: str, out: str, checkpoint: str, table: str | None = None,
                         max_files_per_trigger: int = 1, processing_time: str | None = None):
-    lines = C.read_stream(spark, source, LIFE_LINES_SCHEMA, file_glob, max_files_per_trigger)
+    lines = C.read_stream(spark, source, LIFE_LINES_SCHEMA, table, max_files_per_trigger)
 
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
         parsed = parse_lines(batch).persist()
@@ -58,5 +58,5 @@ def streaming_life_max_per_country(spark: SparkSession, data_dir: str) -> DataFr
     """Stream the life-expectancy lines of ``data_dir`` and return the current maxima."""
     from tallyfit.session import fresh_dir
     out = fresh_dir(spark, "streaming_life_max_per_country")
-    run_life_max_stream(spark, data_dir, out, f"{out}/_checkpoint", file_glob="life_lines.parquet")
+    run_life_max_stream(spark, data_dir, out, f"{out}/_checkpoint", table="life_lines.parquet")
     return current_life_max(spark, out)

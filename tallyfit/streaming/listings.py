@@ -29,9 +29,9 @@ SCORE_SCHEMA = T.StructType([T.StructField("listing_id", T.LongType()),
 
 
 def run_latest_merge_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                            file_glob: str | None = None, schema: T.StructType | None = LISTING_SCHEMA,
+                            table: str | None = None, schema: T.StructType | None = LISTING_SCHEMA,
                             max_files_per_trigger: int = 1, processing_time: str | None = None):
-    rows = C.read_stream(spark, source, schema, file_glob, max_files_per_trigger)
+    rows = C.read_stream(spark, source, schema, table, max_files_per_trigger)
     latest = rows.groupBy("listing_id").agg(
         F.max_by(F.struct(*[F.col(c) for c in LISTING_COLUMN_NAMES]), "last_scraped").alias("row"))
 
@@ -56,9 +56,9 @@ def compact_latest(spark: SparkSession, out: str):
 
 
 def run_scoring_stream(spark: SparkSession, model: PipelineModel, source: str, out: str, checkpoint: str,
-                       file_glob: str | None = None, schema: T.StructType | None = LISTING_SCHEMA,
+                       table: str | None = None, schema: T.StructType | None = LISTING_SCHEMA,
                        max_files_per_trigger: int = 1, processing_time: str | None = None):
-    rows = C.read_stream(spark, source, schema, file_glob, max_files_per_trigger)
+    rows = C.read_stream(spark, source, schema, table, max_files_per_trigger)
 
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
         # Scored and unscorable rows are two filters of the same batch; keep it for both.
@@ -79,7 +79,7 @@ def listing_latest_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     table as a snapshot (one row per listing, all 27 columns) and return it."""
     from tallyfit.session import fresh_dir
     out = fresh_dir(spark, "listing_latest_merge")
-    run_latest_merge_stream(spark, data_dir, out, f"{out}/_checkpoint", file_glob="listings.parquet", schema=None)
+    run_latest_merge_stream(spark, data_dir, out, f"{out}/_checkpoint", table="listings.parquet", schema=None)
     compact_latest(spark, out)
     return current_latest(spark, out)
 
@@ -95,5 +95,5 @@ def streaming_listing_scoring(spark: SparkSession, data_dir: str, model_dir: str
         model_dir = f"{out}/model"
         train_price_model(spark, _latest(spark, data_dir), model_dir)
     model = load_price_model(model_dir)
-    run_scoring_stream(spark, model, data_dir, out, f"{out}/_checkpoint", file_glob="listings.parquet", schema=None)
+    run_scoring_stream(spark, model, data_dir, out, f"{out}/_checkpoint", table="listings.parquet", schema=None)
     return scored_rows(spark, out)

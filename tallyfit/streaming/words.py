@@ -32,12 +32,12 @@ def _ranked(df: DataFrame, k: int) -> DataFrame:
     return head.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "word", "count")
 
 
-def run_word_count_stream(spark: SparkSession, source: str, out: str, checkpoint: str, file_glob: str | None = None,
+def run_word_count_stream(spark: SparkSession, source: str, out: str, checkpoint: str, table: str | None = None,
                           top_k: int | None = 40, max_files_per_trigger: int = 1,
                           processing_time: str | None = None):
     """Count ASCII-prefix words of the lines arriving in ``source``; keep the
     ``counts`` changelog (and, with ``top_k``, the ``top`` lists) under ``out``."""
-    lines = C.read_stream(spark, source, BOOK_LINES_SCHEMA, file_glob, max_files_per_trigger)
+    lines = C.read_stream(spark, source, BOOK_LINES_SCHEMA, table, max_files_per_trigger)
     totals = (lines.select(F.explode(ascii_prefix_words("value")).alias("word"))
                    .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
 
@@ -91,7 +91,7 @@ def compact_word_counts(spark: SparkSession, out: str):
 def _run(spark: SparkSession, data_dir: str, name: str, top_k: int | None) -> str:
     from tallyfit.session import fresh_dir
     out = fresh_dir(spark, name)
-    run_word_count_stream(spark, data_dir, out, f"{out}/_checkpoint", file_glob="book_lines.parquet", top_k=top_k)
+    run_word_count_stream(spark, data_dir, out, f"{out}/_checkpoint", table="book_lines.parquet", top_k=top_k)
     return out
 
 
