@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job on this library should run with. AQE coalesces the small
 # aggregated outputs and splits skewed shuffle partitions at run time.
@@ -62,3 +62,15 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
     """A new, not yet existing folder under :func:`shared_dir` for one job run."""
     return "/".join([shared_dir(spark), "tallyfit", *parts, uuid.uuid4().hex])
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once as a table under :func:`shared_dir` and read back.
+
+    Cuts the lineage as ``checkpoint()`` does, but computes the rows once instead of
+    twice, lets later steps read only the columns they need, and tells Spark the
+    size, so that joins with small tables need no shuffle. Use it as
+    ``df.transform(stored)``. Column names must differ in more than case."""
+    path = fresh_dir(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
