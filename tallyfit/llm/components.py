@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyfit.session import stored
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Smallest reachable node per linked node: ``node, component`` from links ``a, b``.
@@ -14,24 +16,24 @@ def connected_components(links: DataFrame) -> DataFrame:
     component. A node with very many links needs no group in memory: its minimum is
     a partial aggregate, and the join that uses it can be split."""
     edges = _distinct(links.select("a", "b").where("a != b"))
-    state = _state(edges)
-    while state[0]:
+    while not _all_stars(edges):
         edges = _distinct(_tie(edges.union(edges.select("b", "a")), larger=True))
         edges = _distinct(_tie(edges, larger=False))
-        last, state = state, _state(edges)
-        if state == last:
-            break
     stars = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return stars.union(edges.select("b", "b").distinct())
 
 
 def _distinct(edges: DataFrame) -> DataFrame:
     """Each link once, its larger node first."""
-    return edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    return edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().transform(stored)
 
 
-def _state(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node has either one smaller neighbour or only larger ones."""
+    ends = edges.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("smaller"), F.lit(0).alias("larger")),
+                                          F.struct(F.col("b").alias("node"), F.lit(0).alias("smaller"), F.lit(1).alias("larger")))).alias("end"))
+    nodes = ends.groupBy("end.node").agg(F.sum("end.smaller").alias("smaller"), F.max("end.larger").alias("larger"))
+    return nodes.where("smaller + larger > 1 and smaller > 0").isEmpty()
 
 
 def _tie(edges: DataFrame, larger: bool) -> DataFrame:

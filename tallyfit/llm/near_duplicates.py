@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tallyfit.llm.components import connected_components
 from tallyfit.llm.tokens import column, find_words, mix, multipliers, slices, window_hashes
+from tallyfit.session import stored
 from tallyfit.sources.tables import table_path
 
 BANDS, ROWS = 24, 4  # a pair at similarity 0.8 shares no band with probability 3e-6
@@ -181,13 +182,13 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     null doc_id takes part but is never the smallest. Rows that repeat a doc_id should
     repeat its text. An empty table gives no rows."""
     texts = docs.select(F.col("doc_id").alias("id"), "text")
-    marks = texts.mapInArrow(_sketch(size), "id long, n long, key1 long, key2 long, bands array<long>, signature binary").checkpoint()
-    same = marks.where("n > 0").groupBy("key1", "key2").agg(F.min("id").alias("first")).checkpoint()
-    firsts = marks.join(same.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"]).checkpoint()
+    marks = texts.mapInArrow(_sketch(size), "id long, n long, key1 long, key2 long, bands array<long>, signature binary").transform(stored)
+    same = marks.where("n > 0").groupBy("key1", "key2").agg(F.min("id").alias("first")).transform(stored)
+    firsts = marks.join(same.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"]).transform(stored)
 
     banded = firsts.select("id", "n", F.explode("bands").alias("band"))
     leaders = banded.groupBy("band").agg(F.min("id").alias("leader"), F.count(F.lit(1)).alias("members")).where("members > 1")
-    members = banded.join(leaders, "band").checkpoint()
+    members = banded.join(leaders, "band").transform(stored)
 
     def likely(pairs: DataFrame) -> DataFrame:
         side = {c: firsts.select(F.col("id").alias(c), F.col("n").alias(f"n_{c}"), F.col("signature").alias(f"signature_{c}")) for c in "ab"}
@@ -195,7 +196,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         return sized.select("a", "b", "signature_a", "signature_b").mapInArrow(_likely(percent / 100, MISS), "a long, b long, agreed long")
 
     def links(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.select("a", "b").checkpoint()
+        pairs = pairs.select("a", "b").transform(stored)
         needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
         sets = texts.join(needed, "id", "left_semi").mapInArrow(_sets(size), "id long, shingles binary").dropDuplicates(["id"])
         side = {c: sets.select(F.col("id").alias(c), F.col("shingles").alias(f"shingles_{c}")) for c in "ab"}
@@ -204,15 +205,15 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     # Each document with the most similar of its bands' smallest documents.
     near = likely(members.select(F.col("leader").alias("a"), F.col("id").alias("b")).where("a != b").distinct())
     near = near.groupBy("b").agg(F.max_by("a", F.struct("agreed", -F.col("a"))).alias("a"))
-    found = links(near).checkpoint()
-    groups = connected_components(found).checkpoint()
+    found = links(near).transform(stored)
+    groups = connected_components(found).transform(stored)
 
     # In every band, the pairs that are still apart; one side is outside the smallest document's group.
     group = F.coalesce("component", "id").alias("component")
     placed = members.join(groups, F.col("id") == F.col("node"), "left").select("band", "leader", "members", "id", "n", group)
     tops = placed.groupBy("band").agg(F.max(F.when(F.col("id") == F.col("leader"), F.col("component"))).alias("top"),
                                       F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    placed = placed.join(tops.select("band", "top"), "band").checkpoint()
+    placed = placed.join(tops.select("band", "top"), "band").transform(stored)
     few = placed.where(F.col("members") <= CROWDED)
     outside = few.where("component != top").select("band", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("group_a"))
     apart = (outside.join(few.withColumnRenamed("id", "b"), "band")
