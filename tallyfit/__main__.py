@@ -15,7 +15,6 @@ from __future__ import annotations
 import argparse
 import importlib
 import inspect
-import logging
 import sys
 
 MODULES = ["tallyfit.plans.books", "tallyfit.plans.life", "tallyfit.plans.cars", "tallyfit.plans.listings",
@@ -51,7 +50,6 @@ def main(argv=None) -> int:
         return 0
     if args.job not in available or not args.data_dir:
         parser.error(f"unknown job {args.job!r} or missing data_dir; use --list")
-    logging.basicConfig(level=logging.INFO, format="%(message)s")
     from tallyfit.session import build_session
     spark = build_session(master=args.master)
     result = available[args.job](spark, args.data_dir)

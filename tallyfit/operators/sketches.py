@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,40 +28,15 @@ def approx_quantiles(df: DataFrame, column: str, qs: Sequence[float], group: Seq
 
 def frequent_items(df: DataFrame, item: str, support: float, error: float) -> DataFrame:
     """Items whose share of all non-null values is at least ``support``, with
-    estimated counts, from mergeable Misra-Gries summaries.
-
-    Each input partition is summarised on its own: Spark first counts its
-    items exactly with a hash aggregate keyed by (partition, item), which runs
-    in the JVM and spills if needed; the counts of one partition are then
-    reduced in pandas to at most ``k = ceil(1/error)`` counters by
-    subtracting the (k+1)-th largest count. Such a summary underestimates a
-    count by at most ``n_p / (k+1)``, so the sum of the partition summaries,
-    merged by a distributed group-by, is within ``error * N`` below the true
-    count. Items with an estimate of at least ``(support - error) * N`` are
-    reported: none is missed, and no item with a true share below
-    ``support - error`` is reported. Output: ``item``, ``est_count``."""
-    k = math.ceil(1.0 / error)
-
-    # Task-side code is self-contained so that it ships by value to the Python
-    # workers and needs nothing but pandas there.
-    def summarise(pdf: pd.DataFrame) -> pd.DataFrame:
-        counts = pdf.set_index("item")["n"]
-        total = int(counts.sum())
-        if len(counts) > k:
-            top = counts.nlargest(k + 1)
-            counts = top.iloc[:k] - top.iloc[-1]
-            counts = counts[counts > 0]
-        out = pd.DataFrame({"item": counts.index.astype(object), "est": counts.values.astype("int64"), "total": 0})
-        return pd.concat([out, pd.DataFrame({"item": [None], "est": [0], "total": [total]})], ignore_index=True)
-
-    local = (df.where(F.col(item).isNotNull())
-               .groupBy(F.spark_partition_id().alias("_part"), F.col(item).alias("item"))
-               .agg(F.count(F.lit(1)).alias("n")))
-    partial = local.groupBy("_part").applyInPandas(summarise, "item string, est bigint, total bigint")
-    # The merged summary holds at most k items per partition; writing it once
-    # lets the total be read without running the summaries again.
-    merged = (partial.groupBy("item").agg(F.sum("est").alias("est_count"), F.sum("total").alias("_total"))
-                     .checkpoint())
-    n = merged.where(F.col("item").isNull()).agg(F.sum("_total")).first()[0] or 0
-    return (merged.where(F.col("item").isNotNull() & (F.col("est_count") >= F.lit((support - error) * n)))
-                  .select("item", F.col("est_count").cast("bigint").alias("est_count")))
+    estimated counts: ``item``, ``est_count``.
+
+    Spark's frequent-items sketch tracks a bounded number of items per task and merges
+    the sketches. Its counts are off by at most 3.5 / (tracked items) of all values,
+    which is kept below ``error``. Items with an estimate of at least
+    ``(support - error) * N`` are reported: none is missed, and none with a true
+    share below ``support - 2 * error`` is reported. At most ``1 / (support - 2 * error)``
+    items can have such a share, so the sketch is asked for no more."""
+    tracked, most = math.ceil(4 / error), math.ceil(1 / (support - 2 * error))
+    found = df.where(F.col(item).isNotNull()).agg(F.expr(f"approx_top_k(`{item}`, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("n"))
+    tops = found.select("n", F.inline("top"))
+    return tops.where(F.col("count") >= (support - error) * F.col("n")).select("item", F.col("count").alias("est_count"))

@@ -56,8 +56,8 @@ def word_tokens(lines: DataFrame, keep=("book_path", "line_no")) -> DataFrame:
 
 def bigram_counts(lines: DataFrame) -> DataFrame:
     """``first``, ``second``, ``count`` of consecutive ASCII-prefix words of a line."""
-    words = lines.select(W.ascii_prefix_words("value").alias("w")).where(F.size("w") >= 2)
-    n = F.size("w") - 1
+    words = lines.select(W.ascii_prefix_words("value").alias("w"))
+    n = F.greatest(F.size("w") - 1, F.lit(0))
     # Pair every word with the next one by zipping the list with itself shifted by one.
     pairs = words.select(F.explode(F.arrays_zip(F.slice("w", 1, n).alias("first"),
                                                 F.slice("w", 2, n).alias("second"))).alias("p"))

@@ -30,11 +30,6 @@ def book_glob_scan(spark: SparkSession, data_dir: str, pattern: str = DEFAULT_GL
     return text.glob_filter(_lines(spark, data_dir), "book_path", pattern).select("book_path", "line_no", "value")
 
 
-def matching_books(spark: SparkSession, data_dir: str, pattern: str = DEFAULT_GLOB) -> DataFrame:
-    """The distinct book files matching ``pattern``."""
-    return book_glob_scan(spark, data_dir, pattern).select("book_path").distinct()
-
-
 def book_line_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per book file: lines, empty, blank, form-feed and CR-ended lines, longest line."""
     return text.line_profile(_lines(spark, data_dir), "book_path")
@@ -129,7 +124,7 @@ def approx_distinct_words(spark: SparkSession, data_dir: str, rsd: float = 0.01)
 def approx_top_words(spark: SparkSession, data_dir: str, support: float = 0.005,
                      error: float = 0.0005) -> DataFrame:
     """Words above ``support`` of all occurrences with counts within ``error`` of
-    all occurrences, from mergeable bounded-memory summaries."""
+    all occurrences, from a mergeable bounded-memory sketch."""
     found = sketches.frequent_items(text.words(_lines(spark, data_dir)), "word", support, error)
     note("frequent words: support %s, error %s", support, error)
     return found.select(F.col("item").alias("word"), "est_count")

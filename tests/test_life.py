@@ -4,7 +4,7 @@ import unicodedata
 
 import pytest
 
-from tallyfit.functions.parse import parse_measure_line
+from tallyfit.functions.parse import parse_measure_columns
 from tallyfit.plans import life, life_sql
 from tallyfit.sources import files
 from tests.oracle import assert_matches, duck
@@ -27,7 +27,7 @@ def test_matches_independent_sql(spark, request, which, name, job, sql):
 
 def _pairs(spark, lines, quoted=False):
     df = spark.createDataFrame([(v,) for v in lines], "value string")
-    return [tuple(r) for r in df.select(parse_measure_line(df.value, quoted=quoted).alias("p")).select("p.*").collect()]
+    return [tuple(r) for r in parse_measure_columns(df, quoted=quoted).select("key", "measure", "reason").collect()]
 
 
 def test_plain_rule_on_hand_made_lines(spark):
@@ -46,6 +46,11 @@ def test_plain_rule_rejects(spark):
     assert all(r[0] is None and r[1] is None for r in got)
 
 
+def test_values_up_to_the_bigint_range(spark):
+    got = _pairs(spark, ["A,x,y,9223372036854775807", "A,x,y,-9223372036854775808", "A,x,y,9007199254740993.9", "A,x,y,9223372036854775808"])
+    assert got == [("A", 2**63 - 1, None), ("A", -2**63, None), ("A", 2**53 + 1, None), (None, None, "bad_value")]
+
+
 def test_plain_rule_splits_quoted_names(spark):
     assert _pairs(spark, ['"Isle, North",x,2001,70.5']) == [('"Isle', 2001, None)]
 
