@@ -11,12 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Settings of an ordinary least-squares fit: intercept, no regularisation.
-# The normal-equation solver needs one pass over the data; if the normal
+# Up to 4,096 features MLlib solves the normal equations in one pass over the data
+# and beyond that iterates over it; if the normal
 # matrix is singular (collinear one-hot columns) MLlib falls back to a
 # quasi-Newton solve of the same aggregated matrix, which maxIter and tol steer
 # without further passes over the data.
 OLS_PARAMS = dict(regParam=0.0, elasticNetParam=0.0, fitIntercept=True, standardization=True,
-                  solver="normal", maxIter=1000, tol=1e-12)
+                  solver="auto", maxIter=1000, tol=1e-12)
 
 
 def is_missing(c: Column) -> Column:

@@ -179,7 +179,7 @@ def car_price_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = score(model, test)
     show(scored.select(*FEATURES, LABEL, "prediction"), 10, "predictions preview")
     m = R.regression_metrics(scored, LABEL).first()
-    note("held-out RMSE = %.1f, R2 = %s over %d scored rows", m.rmse or float("nan"), m.r2, m.rows_used)
+    note("held-out RMSE = %.1f, R2 = %s over %d scored rows", float("nan") if m.rmse is None else m.rmse, m.r2, m.rows_used)
     return scored
 
 

@@ -10,7 +10,7 @@ missing) and the 10 missing-value flags.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer
+from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +22,9 @@ from tallyfit.operators.profiles import column_profile
 from tallyfit.operators.ranking import max_per_key_ranked, rank_within
 from tallyfit.operators.regression import is_finite, is_missing, regression_metrics
 from tallyfit.operators.snapshots import latest_per_key
-from tallyfit.operators.splits import hash_split, random_split
+from tallyfit.operators.splits import hash_split
 from tallyfit.plans.reporting import note
-from tallyfit.session import fresh_dir
+from tallyfit.session import fresh_dir, stored
 from tallyfit.sources import files, tables
 
 CATEGORIES = ["host_is_superhost", "cancellation_policy", "instant_bookable", "neighbourhood_cleansed",
@@ -37,8 +37,6 @@ FLAGGED = ["bedrooms", "bathrooms", "beds", "review_scores_rating", "review_scor
            "review_scores_cleanliness", "review_scores_checkin", "review_scores_communication",
            "review_scores_location", "review_scores_value"]
 SPEC = FT.FeatureSpec(CATEGORIES, NUMBERS, FLAGGED, label="price", fill_strategy="median")
-MODEL_STAGES = 7
-SPLIT_WEIGHTS = (0.8, 0.2)
 SEED = 42
 
 
@@ -54,10 +52,8 @@ def latest_snapshots(raw: DataFrame, with_count: bool = False, columns=None) ->
 def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest snapshots, written once to the shared checkpoint folder so that
     the several passes of a model fit neither repeat the shuffle nor depend on
-    a long lineage if an executor is lost. A small result (which adaptive
-    execution packs into few partitions) is spread again for the CPU-heavy
-    model passes."""
-    return tables.spread(latest_snapshots(tables.listings(spark, data_dir)).checkpoint())
+    a long lineage if an executor is lost."""
+    return latest_snapshots(tables.listings(spark, data_dir)).transform(stored)
 
 
 def eligible(rows: DataFrame) -> DataFrame:
@@ -123,8 +119,8 @@ def listing_category_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_impute_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """listing_id, the ten flagged columns filled with their median over all latest
     snapshots (present values unchanged), and their ``_na`` flags."""
-    latest = tables.spread(latest_snapshots(tables.listings(spark, data_dir), columns=FLAGGED).checkpoint())
-    prep = FT.feature_stages(FT.FeatureSpec([], FLAGGED, FLAGGED, fill_strategy=SPEC.fill_strategy))[:2]
+    latest = latest_snapshots(tables.listings(spark, data_dir), columns=FLAGGED).transform(stored)
+    prep = FT.index_stages(FT.FeatureSpec([], FLAGGED, FLAGGED, fill_strategy=SPEC.fill_strategy))
     model = Pipeline(stages=prep).fit(latest)
     note("fill values: %s", FT.fill_values(model))
     out = model.transform(latest)
@@ -151,11 +147,10 @@ def listing_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """listing_id, room_type, idx and slots (m-1 doubles, the last index all zeros)
     for each latest snapshot with a room type."""
     latest = latest_snapshots(tables.listings(spark, data_dir), columns=["room_type"]).select("listing_id", "room_type")
-    model = Pipeline(stages=[
-        StringIndexer(inputCol="room_type", outputCol="idx", stringOrderType="frequencyDesc", handleInvalid="skip"),
-        OneHotEncoder(inputCols=["idx"], outputCols=["ohe"], dropLast=True)]).fit(latest)
-    out = model.transform(latest)
-    return out.select("listing_id", "room_type", F.col("idx").cast("int"), vector_to_array("ohe").alias("slots"))
+    model = StringIndexer(inputCol="room_type", outputCol="idx", stringOrderType="frequencyDesc", handleInvalid="skip").fit(latest)
+    zeros = F.array_repeat(F.lit(0.0), max(len(model.labels) - 1, 0))
+    slots = F.transform(zeros, lambda _, i: (i == F.col("idx")).cast("double"))
+    return model.transform(latest).select("listing_id", "room_type", F.col("idx").cast("int"), slots.alias("slots"))
 
 
 def listing_feature_vector(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,10 +179,12 @@ def listing_price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_price_model(spark: SparkSession, latest: DataFrame, model_dir: str):
-    """Split the latest snapshots 80/20 (seed 42), fit the price model on the
+    """Split the latest snapshots 80/20 by a seeded hash of their id (the same
+    listings are held out on every cluster), fit the price model on the
     training rows with a finite price and save it, all stages in order, to
     ``model_dir``. Returns (model, held-out rows)."""
-    train, test = random_split(latest, SPLIT_WEIGHTS, SEED)
+    parts = hash_split(latest, "listing_id", seed=SEED)
+    train, test = (parts.where(F.col("split") == name).select(*latest.columns) for name in ("train", "test"))
     fitting = train.where(is_finite(F.col("price")))
     model = FT.fit_price_pipeline(SPEC, fitting)
     model.write().save(model_dir)
@@ -199,7 +196,7 @@ def train_price_model(spark: SparkSession, latest: DataFrame, model_dir: str):
 def load_price_model(model_dir: str) -> PipelineModel:
     """Load a saved price model; fails if the folder is missing or incomplete."""
     model = PipelineModel.load(model_dir)
-    if len(model.stages) != MODEL_STAGES or not isinstance(model.stages[-1], LinearRegressionModel):
+    if not model.stages or not isinstance(model.stages[-1], LinearRegressionModel):
         raise ValueError(f"{model_dir}: not a complete price model ({len(model.stages)} stages)")
     return model
 

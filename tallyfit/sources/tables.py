@@ -74,26 +74,9 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster's default parallelism when it yields fewer
-    partitions (a small file stored as one row group is read by one task).
-
-    A large table already splits into many partitions and is returned as is.
-    The round-robin exchange sorts rows before distributing them, so a
-    recomputed partition gets the same rows. Column pruning and filters still
-    reach the scan below it."""
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local SparkContext (Spark Connect) leave the plan as is.
-        return df
-    return df.repartition(target) if partitions < target else df
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table of a data folder, spread over the cluster if it is small."""
-    return spread(spark.read.parquet(table_path(data_dir, name)))
+    """Read one table of a data folder."""
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def book_lines(spark: SparkSession, data_dir: str) -> DataFrame:

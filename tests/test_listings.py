@@ -8,6 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tallyfit.operators import features as FT
+from tallyfit.session import stored
 from tallyfit.plans import listings as L
 from tallyfit.plans import listings_sql
 from tests.oracle import assert_matches, duck
@@ -224,3 +225,31 @@ def test_feature_vector_positions_against_brute_force(spark, request, which):
                 assert fills.setdefault(i, g) == g  # one fill value per column
             else:
                 assert g == e, (key, i, g, e)
+
+
+@pytest.mark.parametrize("values", [["Flat"], ["Flat", ""], ["", ""]])
+def test_categories_of_one_value_or_empty_text(spark, odd, scratch, values):
+    # The room types are made up for the test.
+    path = os.path.join(scratch, "tables")
+    raw = spark.read.parquet(f"{odd}/listings.parquet")
+    kinds = F.array(*[F.lit(v) for v in values])
+    raw.withColumn("room_type", F.get(kinds, F.pmod("listing_id", F.lit(len(values))).cast("int"))).write.parquet(f"{path}/listings.parquet")
+    slots = L.listing_one_hot(spark, path).collect()
+    assert slots and all(r.slots == [float(r.idx == i) for i in range(len(set(values)) - 1)] for r in slots)
+    assert L.listing_feature_vector(spark, path).count() > 0
+    model_dir = os.path.join(scratch, "model")
+    assert L.listing_price_model(spark, path, model_dir=model_dir).where("prediction is not null").count() > 0
+    assert L.load_price_model(model_dir)
+
+
+def test_held_out_listings_do_not_depend_on_partitions(spark, odd, scratch):
+    latest = L.latest_snapshots(spark.read.parquet(f"{odd}/listings.parquet")).transform(stored)
+    held_out = [{r.listing_id for r in L.train_price_model(spark, latest.repartition(n), os.path.join(scratch, f"m{n}"))[1].collect()} for n in (2, 8)]
+    assert held_out[0] and held_out[0] == held_out[1]
+
+
+def test_independent_columns(spark):
+    from pyspark.ml.linalg import Vectors
+    rng = np.random.default_rng(5)
+    rows = [(Vectors.dense([1.0, a, b, a + b, c]),) for a, b, c in rng.normal(size=(50, 3))]
+    assert FT.independent_columns(spark.createDataFrame(rows, ["features"])) == [1, 2, 4]

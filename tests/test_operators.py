@@ -120,21 +120,6 @@ def test_rank_within_groups_spanning_partitions(spark):
         assert [v for _, v in items] == sorted((v for _, v in items), reverse=True)
 
 
-def test_spread_only_small_inputs(spark, scratch):
-    import os
-    from tallyfit.sources.tables import spread
-    target = spark.sparkContext.defaultParallelism
-    one = os.path.join(scratch, "one")
-    spark.range(1000).coalesce(1).write.parquet(one)
-    small = spread(spark.read.parquet(one))
-    assert small.rdd.getNumPartitions() == target
-    many = os.path.join(scratch, "many")
-    spark.range(1000).repartition(target * 2).write.parquet(many)
-    big = spark.read.option("maxPartitionBytes", 1).parquet(many)
-    assert spread(big) is big
-    assert sorted(r.id for r in small.collect()) == list(range(1000))
-
-
 def test_hash_split_ignores_partitioning_and_order(spark):
     from tallyfit.operators.splits import hash_split
     ids = spark.range(5000).withColumnRenamed("id", "listing_id")

@@ -22,13 +22,17 @@ def test_top_words_is_a_partial_count_and_a_top_k(spark, sf001, capsys):
 def test_latest_snapshot_reduces_hot_keys_before_the_shuffle(spark, sf001, capsys):
     plan = _plan(listings.listing_latest_snapshot(spark, sf001), capsys)
     assert "partial_max_by" in plan and "partial_count" in plan
+    # rows move by key and time, never by all of their columns
+    assert "room_type" not in " ".join(line for line in plan.splitlines() if "hashpartitioning" in line)
 
 
 def test_scans_read_only_needed_columns(spark, sf001, capsys):
     plan = _plan(cars.car_price_by_year(spark, sf001), capsys)
     assert "ReadSchema: struct<year:int,price:double>" in plan
     assert "PushedFilters: [IsNotNull(price)]" in plan
-    plan = _plan(listings.listing_max_price_per_neighbourhood_ranked(spark, sf001), capsys)
+    # the ranked job stores its sorted rows, so the scan shows in the step before
+    raw = spark.read.parquet(f"{sf001}/listings.parquet")
+    plan = _plan(listings.latest_snapshots(raw, columns=["neighbourhood_cleansed", "price"]), capsys)
     assert "ReadSchema: struct<listing_id:bigint,last_scraped:timestamp_ntz,neighbourhood_cleansed:string,price:double>" in plan
 
 
