@@ -3,7 +3,8 @@
 Every language gets two reference histograms over all its documents: classes of
 characters, and its common words. A document is compared with both by
 Jensen-Shannon distance. Texts too short for a steady histogram are not judged
-by it. Repeated windows of words are judged first, by plain counts.
+by it, nor are those of a language with too little text for one: another
+language's reference would reject them. Repeated windows of words are judged first, by plain counts.
 """
 
 from __future__ import annotations
@@ -12,14 +13,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.llm.tokens import PUNCTUATION, SPACES, Words, column, find_words, mix, range_hashes, slices, window_hashes, window_starts
+from tallyfit.session import stored
 from tallyfit.sources.tables import table_path
 
 COMMON_WORD = 0.005  # share of a language's words that makes a word common: at most 200 are
-OWN_REFERENCE = 0.001  # share of all words that gives a language its own reference: at most 1,000 have one
+REFERENCE_TEXTS, REFERENCE_WORDS = 20, 10_000  # languages with fewer texts (of CLASS_CHARS) or words are not judged by it
 CLASS_LIMIT, WORD_LIMIT = 0.18, 0.35  # largest distance from the reference
 CLASS_CHARS, WORD_WORDS = 200, 50  # texts with fewer characters or words are not judged by it
 MIN_WORDS, REPEAT_PERCENT = 10, 20
@@ -35,7 +38,6 @@ _CLASSES[0xC0:] = 6
 _CLASSES[0x80:0xC0] = 7  # later bytes of a character are not counted
 N_CLASSES = 7
 _SYMBOLS = np.isin(np.arange(256), [ord(c) for c in "#*$%&|<>"])
-OTHER = "*"  # the reference of all documents together
 
 
 def class_counts(words: Words) -> np.ndarray:
@@ -46,7 +48,7 @@ def class_counts(words: Words) -> np.ndarray:
 
 
 def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per language and slice: character classes (items 0 to 6), words (item 7), and the counts of frequent words.
+    """Per language and slice: character classes (items 0 to 6), words (item 7), texts (item 8), and the counts of frequent words.
 
     A class counts by its median share over the slice's texts, in millionths and times
     their number, so that odd texts do not move the reference. A word below a tenth of
@@ -62,32 +64,30 @@ def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total, texts = int(counts.sum()), classes[(codes == code) & (classes.sum(axis=1) >= CLASS_CHARS)]
             median = np.median(texts / texts.sum(axis=1, keepdims=True), axis=0) if len(texts) else np.zeros(N_CLASSES)
             frequent = counts >= total * COMMON_WORD / 10
-            items = np.concatenate([np.arange(8), own[frequent]])
-            sums = np.concatenate([np.rint(median * 1e6).astype(np.int64) * len(texts), [total], counts[frequent]])
-            yield pa.RecordBatch.from_arrays([pa.array([name] * len(items)), pa.array(np.arange(len(items)) >= 8), pa.array(items), pa.array(sums)],
+            items = np.concatenate([np.arange(9), own[frequent]])
+            sums = np.concatenate([np.rint(median * 1e6).astype(np.int64) * len(texts), [total, len(texts)], counts[frequent]])
+            yield pa.RecordBatch.from_arrays([pa.array([name] * len(items)), pa.array(np.arange(len(items)) >= 9), pa.array(items), pa.array(sums)],
                                              names=["lang", "word", "item", "n"])
 
 
-def language_references(docs: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Per language: shares of the character classes, hashes of its common words, and their shares.
+def language_references(docs: DataFrame) -> DataFrame:
+    """A row per language: ``lang, shares, common, common_shares``.
 
-    Languages with few words share the reference of all documents. Only common
-    words and larger languages reach the driver, at most 1,000 times 200."""
+    These are the shares of the character classes, the hashes of its common words in
+    order, and their shares. What a language has too little text for is null. A null
+    ``lang`` is the empty one."""
     counts = docs.select("text", "lang").mapInArrow(_totals, "lang string, word boolean, item long, n long")
     counts = counts.groupBy("lang", "word", "item").agg(F.sum("n").alias("n")).checkpoint()
-    counts = counts.union(counts.groupBy("word", "item").agg(F.sum("n").alias("n")).select(F.lit(OTHER), "word", "item", "n"))
-    sizes = counts.where("not word and item = 7").select("lang", F.col("n").alias("words"))
-    least = (sizes.where(F.col("lang") == OTHER).agg(F.max("words")).first()[0] or 0) * OWN_REFERENCE
-    known = counts.join(sizes.where((F.col("words") >= least) & (F.col("words") > 0)), "lang")
-    rows = known.where(~F.col("word") | (F.col("n") >= COMMON_WORD * F.col("words"))).orderBy("lang", "word", "item").toPandas()
-    found = {}
-    for lang, own in rows.groupby("lang"):
-        classes = np.zeros(8)
-        plain = own[~own.word]
-        classes[plain.item] = plain.n
-        common = own[own.word]
-        found[lang] = (classes[:N_CLASSES] / max(1, classes[:N_CLASSES].sum()), common.item.to_numpy(), common.n.to_numpy() / max(1, classes[7]))
-    return found
+
+    plain = counts.where("not word").groupBy("lang").agg(F.map_from_entries(F.collect_list(F.struct("item", "n"))).alias("n_of"))
+    item = lambda i: F.col("n_of")[F.lit(i).cast("long")]
+    classes = F.array(*map(item, range(N_CLASSES)))
+    total = sum(map(item, range(N_CLASSES)), F.lit(0))
+    sizes = plain.select("lang", item(7).alias("words"), F.when((item(8) >= REFERENCE_TEXTS) & (total > 0), F.transform(classes, lambda n: n / total)).alias("shares"))
+
+    often = counts.where("word").join(sizes.select("lang", "words"), "lang").where((F.col("words") >= REFERENCE_WORDS) & (F.col("n") >= COMMON_WORD * F.col("words")))
+    common = often.groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("item", (F.col("n") / F.col("words")).alias("share")))).alias("common"))
+    return sizes.join(common, "lang", "left").select("lang", "shares", F.col("common.item").alias("common"), F.col("common.share").alias("common_shares"))
 
 
 def js_distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
@@ -132,40 +132,45 @@ def plain_counts(texts: pa.Array) -> dict[str, np.ndarray]:
             "n_dup_lines": np.bincount(text[full][repeated], minlength=n), "n_repeat_words": _per_text(np.cumsum(cover[:-1]) > 0, words.first)}
 
 
-def _distances(references):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = references.value
-        for batch in slices(batches):
-            texts = column(batch, "text")
-            counts = plain_counts(texts)
-            words = find_words(texts, PUNCTUATION, lower=True)
-            classes, hashes = class_counts(words), words.hashes().view(np.int64)
-            by_class, by_word = np.zeros(len(texts)), np.zeros(len(texts))
-            langs = column(batch, "lang").fill_null("").to_pylist()
-            for i, (begin, end) in enumerate(zip(words.first[:-1], words.first[1:], strict=True)):
-                shares, common, common_shares = known.get(langs[i]) or known.get(OTHER, (np.zeros(N_CLASSES), np.zeros(0, dtype=np.int64), np.zeros(0)))
-                if classes[i].sum() >= CLASS_CHARS:
-                    by_class[i] = js_distance(classes[i] / classes[i].sum(), shares)
-                if end - begin >= WORD_WORDS and len(common):
-                    at = np.minimum(np.searchsorted(common, hashes[begin:end]), len(common) - 1)
-                    own = np.bincount(at[common[at] == hashes[begin:end]], minlength=len(common)) / (end - begin)
-                    by_word[i] = js_distance(np.append(own, 1 - own.sum()), np.append(common_shares, 1 - common_shares.sum()))
-            yield pa.RecordBatch.from_arrays([column(batch, "doc_id"), *(pa.array(c, pa.int64()) for c in counts.values()), pa.array(by_class), pa.array(by_word)],
-                                             names=["doc_id", *counts, "class_distance", "word_distance"])
-    return run
+def _lists(batch: pa.RecordBatch, name: str) -> tuple[np.ndarray, np.ndarray]:
+    """All values of a list column, and where each row's begin in them, plus the end; a null list is empty."""
+    lists = column(batch, name)
+    return lists.flatten().to_numpy(zero_copy_only=False), np.append(0, np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy()))
+
+
+def _distances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        texts = column(batch, "text")
+        counts = plain_counts(texts)
+        words = find_words(texts, PUNCTUATION, lower=True)
+        classes, hashes = class_counts(words), words.hashes().view(np.int64)
+        by_class, by_word = np.zeros(len(texts)), np.zeros(len(texts))
+        (all_shares, share_at), (all_common, common_at), (all_common_shares, _) = (_lists(batch, c) for c in ("shares", "common", "common_shares"))
+        for i, (begin, end) in enumerate(zip(words.first[:-1], words.first[1:], strict=True)):
+            shares, own_words = all_shares[share_at[i]:share_at[i + 1]], slice(common_at[i], common_at[i + 1])
+            common, common_shares = all_common[own_words], all_common_shares[own_words]
+            if classes[i].sum() >= CLASS_CHARS and len(shares):
+                by_class[i] = js_distance(classes[i] / classes[i].sum(), shares)
+            if end - begin >= WORD_WORDS and len(common):
+                at = np.minimum(np.searchsorted(common, hashes[begin:end]), len(common) - 1)
+                own = np.bincount(at[common[at] == hashes[begin:end]], minlength=len(common)) / (end - begin)
+                by_word[i] = js_distance(np.append(own, 1 - own.sum()), np.append(common_shares, 1 - common_shares.sum()))
+        yield pa.RecordBatch.from_arrays([column(batch, "doc_id"), *(pa.array(c, pa.int64()) for c in counts.values()), pa.array(by_class), pa.array(by_word)],
+                                         names=["doc_id", *counts, "class_distance", "word_distance"])
 
 
 def judge(docs: DataFrame) -> DataFrame:
     """Counts, distances and the verdict ``kept`` per row of ``docs`` (``doc_id, text, lang``).
 
     ``base_failed``: fewer than 10 words, or over 20% of the words in repeated
-    windows. Distances are 0 where a text is too short for them. A null text is an
+    windows. Distances are 0 where a text is too short for them, or its language too rare. A null text is an
     empty one; documents without a language are compared with each other. An empty
     table gives no rows."""
-    sent = docs.sparkSession.sparkContext.broadcast(language_references(docs))
+    references = language_references(docs).transform(stored)
     numbers = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     schema = f"doc_id long, {', '.join(f'{c} long' for c in numbers)}, class_distance double, word_distance double"
-    judged = docs.select("doc_id", "text", "lang").mapInArrow(_distances(sent), schema)
+    texts = docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang")).join(references, "lang", "left")
+    judged = texts.select("doc_id", "text", "shares", "common", "common_shares").mapInArrow(_distances, schema)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > REPEAT_PERCENT * F.col("n_words"))
     near = (F.col("class_distance") <= CLASS_LIMIT) & (F.col("word_distance") <= WORD_LIMIT)
     return judged.withColumn("base_failed", failed).withColumn("kept", ~failed & near)

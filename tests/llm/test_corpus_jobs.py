@@ -100,6 +100,18 @@ def test_quality_counts(docs):
     assert got[0].n_words == 0 and got[5].word_chars == len(PASSAGE.replace(" ", ""))
 
 
+def test_quality_judges_each_language_by_itself(spark):
+    # Made up: 30 long texts of one language, 30 of another, a single text of a third, and one under a wrong language.
+    texts = [("en", " ".join(f"{w}{i}" for i in range(k, k + 400) for w in ("the of", "and"))) for k in range(30)]
+    texts += [("ru", " ".join(f"и в{i} не" for i in range(k, k + 400))) for k in range(30)]
+    texts += [("es", " ".join(f"el día{'a' * i} de" for i in range(40))), ("en", texts[30][1])]
+    rows = spark.createDataFrame([(i, t * (60 if lang == "en" else 1), lang) for i, (lang, t) in enumerate(texts)], "doc_id long, text string, lang string")
+    got = {r.doc_id: r for r in quality.judge(rows).collect()}
+    assert all(got[i].word_distance <= quality.WORD_LIMIT and got[i].class_distance <= quality.CLASS_LIMIT for i in range(60))
+    assert got[60].kept and got[60].word_distance == got[60].class_distance == 0
+    assert got[61].word_distance > quality.WORD_LIMIT and not got[61].kept
+
+
 def test_toxicity_learns_a_word(spark):
     rows = spark.range(400).selectExpr("id as doc_id", "concat('plain text number ', id % 50, if(id % 4 = 0, ' vile', ' kind')) as text")
     labels = rows.selectExpr("doc_id", "int(doc_id % 4 = 0) as toxic")
