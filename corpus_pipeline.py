@@ -3,50 +3,62 @@
 A stage takes the session, the documents so far and the folder with the other tables,
 and returns documents. Between stages the documents are written and read again, so a
 lost executor repeats one stage at most.
+
+The first stage gives every row a ``row_id``, and later stages find rows again by it
+alone: a doc_id may be null or stand in several rows. The last stage drops it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.llm import mixing, near_duplicates, personal_data, phrases, toxicity
-from tallyfit.session import fresh_dir
+from tallyfit.session import fresh_dir, stored
 from tallyfit.sources.tables import table_path
 
 
+def _by_row(docs: DataFrame) -> DataFrame:
+    """``docs`` with the row_id in place of the doc_id."""
+    return docs.withColumn("doc_id", F.col("row_id"))
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose doc_id is in ``dropped``; a null doc_id stays."""
-    return docs.join(phrases.small(dropped.select("doc_id").distinct().checkpoint()), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the rows whose row_id is in ``dropped``."""
+    return docs.join(phrases.small(dropped.select("row_id").checkpoint()), "row_id", "left_anti").select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leave out documents that the toxicity model, fitted on their labels, rejects."""
+    """Leave out documents that the toxicity model, fitted on their labels, rejects; add ``row_id``."""
     labels = spark.read.parquet(table_path(data_dir, "labels")).where(~toxicity.held_out())
     scored = toxicity.score(docs, toxicity.fit(docs, labels))
-    return scored.where(F.col("score") < toxicity.THRESHOLD).select(*docs.columns)
+    return scored.where(F.col("score") < toxicity.THRESHOLD).select(*docs.columns, F.monotonically_increasing_id().alias("row_id"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of every group of near-duplicates."""
-    groups = near_duplicates.near_duplicates(docs)
-    return _without(docs, groups.where("doc_id != component_id"))
+    """Keep one row of every group of near-duplicates, that with the smallest doc_id; a null one comes last."""
+    groups = near_duplicates.near_duplicates(_by_row(docs)).select(F.col("doc_id").alias("row_id"), "component_id").transform(stored)
+    several = groups.groupBy("component_id").count().where("count > 1").select("component_id")
+    members = groups.join(several, "component_id").join(docs.select("row_id", "doc_id"), "row_id").transform(stored)
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_id"))["row_id"].alias("first"))
+    return _without(docs, members.join(first, "component_id").where("row_id != first"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents that repeat benchmark items in at least 5% of their words."""
-    found = phrases.contamination(docs, spark.read.parquet(table_path(data_dir, "benchmark")))
-    return _without(docs, found.where("contaminated"))
+    found = phrases.contamination(_by_row(docs), spark.read.parquet(table_path(data_dir, "benchmark")))
+    return _without(docs, found.where("contaminated").select(F.col("doc_id").alias("row_id")))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data in all texts by its kind; every document stays."""
-    clean = personal_data.redact(docs, personal_data.find_personal_data(docs))
+    rows = docs.withColumnsRenamed({"doc_id": "own_id", "row_id": "doc_id"})
+    clean = personal_data.redact(rows, personal_data.find_personal_data(rows)).withColumnsRenamed({"doc_id": "row_id", "own_id": "doc_id"})
     return clean.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Draw the training mix: the documents taken, with how many ``copies`` of each."""
-    copies = mixing.mix(docs).where("copies > 0").select("doc_id", "copies").dropDuplicates(["doc_id"])
-    return docs.join(copies, "doc_id").select(*docs.columns, "copies")
+    copies = mixing.mix(_by_row(docs)).where("copies > 0").select(F.col("doc_id").alias("row_id"), "copies")
+    return docs.join(copies, "row_id").select(*docs.columns, "copies").drop("row_id")
 
 
 STAGES = [
