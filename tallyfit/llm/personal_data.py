@@ -4,7 +4,9 @@ E-mail addresses, IP addresses, card and phone numbers are found by their format
 They then serve as seeds: the words that stand before them become patterns, and a
 pattern is trusted by the share of known identifiers among everything that follows
 it. Other identifier-like strings after trusted patterns are taken as identifiers too
-and count as known in the next round. Patterns and strings are two sides of a graph
+and count as known in the next round. At last everything that follows the trusted
+patterns is read, also spaced digit groups, short codes and plain names, and is taken
+where most of what follows the pattern looks like an identifier. Patterns and strings are two sides of a graph
 whose links are table rows, scored by joins and aggregates.
 """
 
@@ -13,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfit.llm.phrases import small
+from tallyfit.llm.phrases import small, terms
 from tallyfit.sources.tables import table_path
 
 # Each pattern finds the same spans as its plain form, in time linear in the text: loops
@@ -23,6 +25,8 @@ ADDRESS = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){15,18}+(?![ -]?[0-9])"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 CANDIDATE = r"(?<![A-Za-z0-9_.-])[A-Za-z_.-]*+[0-9][A-Za-z0-9_.-]{5,}+"  # a digit and five more characters
+DIGITS = r"\(?[0-9]++(?![\p{L}_])(?:[ ()./-]{1,3}[0-9]++(?![\p{L}_]))*+(?![.-]?[\p{L}_])"  # groups of digits
+VALUE = rf"{DIGITS}|[\p{{L}}\p{{N}}_]++(?:[.-]++[\p{{L}}\p{{N}}_]++)*+"  # or one word of any kind
 KINDS = ("email", "ip", "card", "phone")
 FOUND = "id"  # the kind of spans found by context
 
@@ -31,15 +35,18 @@ BEFORE = r"([^\s]*[A-Za-z][^\s]*(?:\s+[^\sA-Za-z]+)*\s?)$"  # the last word befo
 
 ROUNDS = 3
 TRUST = 0.8  # least share of known identifiers after a trusted pattern
+PREVIEW = 32  # one text in so many is searched first
 SUPPORT = 5  # least number of different known identifiers after it
 
 SPAN = "struct<kind: string, start: int, end: int, value: string, before: string>"
 MARK = "\x00"  # put around matches; a NUL in the text is read as another control character
 
 
-def matches(text: Column, pattern: str, kind: str) -> Column:
-    """All leftmost matches that do not overlap, as an array of ``SPAN`` (``end`` exclusive, in characters)."""
-    pieces = F.split(F.regexp_replace(F.replace(text, F.lit(MARK), F.lit("\x01")), pattern, f"{MARK}$0{MARK}"), MARK, -1)
+def matches(text: Column, pattern: str | Column, kind: str, marked: str = f"{MARK}$0{MARK}") -> Column:
+    """All leftmost matches that do not overlap, as an array of ``SPAN`` (``end`` exclusive, in characters).
+
+    ``marked`` replaces a match and says which part of it is the span."""
+    pieces = F.split(F.regexp_replace(F.replace(text, F.lit(MARK), F.lit("\x01")), pattern, marked), MARK, -1)
     none = F.struct(F.lit(0).alias("at"), F.lit("").alias("last"), F.lit(False).alias("inside"), F.array().cast(f"array<{SPAN}>").alias("spans"))
 
     def visit(seen: Column, piece: Column) -> Column:
@@ -83,21 +90,64 @@ def trusted_patterns(found: DataFrame) -> DataFrame:
     return trusted
 
 
+def overlaps(span: Column, others: Column) -> Column:
+    return F.exists(others, lambda o: (o["start"] < span["end"]) & (span["start"] < o["end"]))
+
+
+def followers(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """Whatever follows the patterns of ``trusted`` in each text: ``doc_id, after``, for texts that hold one.
+
+    Patterns meet texts by the last word of the pattern, so a text is searched only for those it may hold."""
+    last = F.element_at(F.filter(terms(F.col("before")), lambda t: t.rlike("[^0-9]")), -1)
+    patterns = trusted.select("before", last.alias("term")).where("term is not null")
+    words = docs.select("doc_id", F.explode(F.array_distinct(terms(F.lower("text")))).alias("term"))
+    held = words.join(small(patterns.checkpoint()), "term").groupBy("doc_id").agg(F.array_sort(F.collect_set("before")).alias("patterns"))
+    # Patterns are lower case, so none holds the sign that ends a quotation.
+    either = F.array_join(F.transform("patterns", lambda p: F.concat(F.lit(r"\Q"), p, F.lit(r"\E"))), "|")
+    pattern = F.concat(F.lit(r"(?iu)((?<!\S)(?:"), either, F.lit(rf"))({VALUE})"))
+    texts = docs.select("doc_id", "text").join(small(held.checkpoint()), "doc_id").dropDuplicates(["doc_id"])
+    return texts.select("doc_id", matches(F.col("text"), pattern, FOUND, f"$1{MARK}$2{MARK}").alias("after"))
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """All spans of personal data per row of ``docs``: ``doc_id, spans`` (kinds in order, each in text order).
 
     Strings after trusted patterns are added as kind ``id`` where they do not overlap a
-    span found by format. A null or empty text has no spans. Rows that repeat a doc_id
+    span found by format. A pattern takes words of any kind if at least ``TRUST`` of the
+    different strings after it have a digit or a known format. A null or empty text has no spans. Rows that repeat a doc_id
     should repeat its text. An empty table gives no rows."""
     text = F.coalesce("text", F.lit(""))
     found = docs.select("doc_id", "text", known_formats(text).alias("known"))
-    free = F.filter(F.when(text.rlike(CANDIDATE), matches(text, CANDIDATE, FOUND)), lambda c: ~F.exists("known", lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"])))
+    free = F.filter(F.when(text.rlike(CANDIDATE), matches(text, CANDIDATE, FOUND)), lambda c: ~overlaps(c, F.col("known")))
     found = found.select("doc_id", "known", F.coalesce(free, F.array().cast(f"array<{SPAN}>")).alias("free")).checkpoint()
     sides = found.select(F.explode("known").alias("s"), F.lit(True).alias("known")).union(found.select(F.explode("free"), F.lit(False)))
     trusted = trusted_patterns(sides.select("s.before", "s.value", "known"))
     more = found.select("doc_id", F.explode("free").alias("s")).select("doc_id", "s", F.col("s.before").alias("before")).distinct()
     more = more.join(trusted, "before").groupBy("doc_id").agg(F.array_sort(F.collect_list("s")).alias("more"))
-    return found.join(more, "doc_id", "left").select("doc_id", F.concat("known", F.coalesce("more", F.array().cast(f"array<{SPAN}>"))).alias("spans"))
+
+    nothing = F.array().cast(f"array<{SPAN}>")
+    formats = found.select("doc_id", "known").dropDuplicates(["doc_id"])
+
+    def read(texts: DataFrame, patterns: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """What follows the patterns, and per pattern how many different strings do and how many look like identifiers."""
+        after = followers(texts, patterns).join(formats, "doc_id")
+        after = after.select("doc_id", F.explode(F.filter("after", lambda a: ~overlaps(a, F.col("known")))).alias("s")).checkpoint()
+        strings = after.select("s.before", "s.value", F.col("s.value").rlike("[0-9]").alias("like"))
+        strings = strings.union(sides.where("known").select("s.before", "s.value", F.lit(True)).join(patterns, "before", "left_semi")).distinct()
+        return after, strings.groupBy("before").agg(F.count_if("like").alias("n_like"), F.count(F.lit(1)).alias("n"))
+
+    # Everyday words before a number are told by a few texts, so that not all texts are searched for them.
+    _, few = read(docs.where(F.pmod(F.xxhash64("text"), F.lit(PREVIEW)) == 0), trusted)
+    plain = few.where((F.col("n") >= 20) & (F.col("n_like") < TRUST / 2 * F.col("n")))
+    after, scores = read(docs, trusted.join(plain, "before", "left_anti").checkpoint())
+    sure = scores.where(F.col("n_like") >= TRUST * F.col("n"))
+    wide = after.withColumn("before", F.col("s.before")).join(sure.select("before"), "before", "left_semi").groupBy("doc_id").agg(F.collect_list("s").alias("wide"))
+
+    found = found.join(more, "doc_id", "left").join(wide, "doc_id", "left").select("doc_id", "known", F.coalesce("more", nothing).alias("more"), F.coalesce("wide", nothing).alias("wide"))
+    # Of two readings of one place the longer stays.
+    found = found.withColumn("more", F.filter("more", lambda m: ~F.exists("wide", lambda w: (w["start"] <= m["start"]) & (m["end"] < w["end"]))))
+    free = F.filter("wide", lambda w: ~overlaps(w, F.col("more")))
+    return found.select("doc_id", F.concat("known", F.array_sort(F.concat("more", free))).alias("spans"))
 
 
 def redact(docs: DataFrame, found: DataFrame) -> DataFrame:

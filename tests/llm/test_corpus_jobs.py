@@ -82,6 +82,18 @@ def test_personal_data_found_and_redacted(docs):
     assert clean[11] == "Mail [email] or [phone]." and clean[0] is None and clean[5] == PASSAGE
 
 
+def test_personal_data_of_any_form_after_trusted_words(spark):
+    # Made up: numbers and names after two labels that mostly stand before known formats.
+    values = ["555 123 4567", "06 12 34 56 78", "(555) 123-4567", "AB12345", "ABC-1234", "mary_k42", "maryk"]
+    rows = [(i, f"Please phone: +1 222 333 {4000 + i} now, or write at u{i}@c.org today") for i in range(40)]
+    rows += [(100 + i, f"Please phone: {v}, or stay at home{'x' * i} today") for i, v in enumerate(values)]
+    rows += [(200 + i, f"We met at place{'y' * i} again") for i in range(40)]
+    got = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    spans = {r.doc_id: [s.value for s in r.spans] for r in got.collect()}
+    assert [spans[100 + i] for i in range(len(values))] == [[v] for v in values]
+    assert not any(spans[200 + i] for i in range(40))
+
+
 def test_language_model_adds_up_to_one(spark, docs):
     model, _, total, distinct = language_model.fit(docs)
     seen = 10 ** model.levels[0].weight
