@@ -5,8 +5,9 @@ first pass over the texts only finds out which sequences may be frequent: each h
 partition of the sequences is summed up by a Misra-Gries summary. Whenever it has
 too many counters, it lowers all of them by the same amount and drops those at zero.
 With more counters than the partition's occurrences divided by the threshold, less
-than the threshold is ever taken off, so every frequent sequence survives. Summaries
-of parts can be merged in any order.
+than the threshold is ever taken off, so every frequent sequence survives. Those that
+cannot reach the threshold even with all that was taken off are left out. Summaries of
+parts can be merged in any order.
 
 The survivors mark the bits of a filter of fixed size. A second pass counts exactly the
 sequences whose bit is set; a wrongly set bit costs time but changes nothing.
@@ -29,7 +30,9 @@ from tallyfit.session import stored
 from tallyfit.sources.tables import table_path
 
 MAX_WORDS, LEAST, INSIDE, TOP = 3, 10, 50, 2000
-SLICE = 8 << 20
+SLICE = 2 << 20  # bytes of text counted exactly at a time
+SUMMARY_KEYS = 4_000_000  # sequences added up before they are shuffled
+ROOM = 4  # counters of a summary, as a multiple of the fewest that keep every frequent sequence
 FILTER_BITS = 27  # the filter has 2^27 bits, 16 MB, whatever the input
 UNKNOWN = "und"  # language of texts without one
 
@@ -63,35 +66,49 @@ def _sequences(batch: pa.RecordBatch, longest: int) -> tuple[Words, np.ndarray,
 
 def _summaries(bits: int, longest: int):
     """Batches of (lang, text) to the counts of all sequences by hash partition, with their sum."""
+    def summary(held: list[np.ndarray]) -> pa.RecordBatch:
+        keys, counts = np.unique(np.concatenate(held), return_counts=True)
+        part, first = grams.cut(keys, bits)
+        mass = np.add.reduceat(counts, first[:-1]) if len(part) else counts
+        return pa.RecordBatch.from_arrays([pa.array(part), pa.array(mass), pa.array(grams.pack_keys(keys, bits, first), pa.binary()),
+                                           pa.array(grams.pack(counts, first), pa.binary())], names=["part", "mass", "keys", "counts"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, limit=SLICE):
-            _, _, found = _sequences(batch, longest)
-            keys, counts = np.unique(np.concatenate([k for _, k in found]), return_counts=True)
-            part, first = grams.cut(keys, bits)
-            mass = np.add.reduceat(counts, first[:-1]) if len(part) else counts
-            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(mass), pa.array(grams.pack_keys(keys, bits, first), pa.binary()),
-                                              pa.array(grams.pack(counts, first), pa.binary())], names=["part", "mass", "keys", "counts"])
+        held, size = [], 0
+        for batch in slices(batches):
+            held += [keys for _, keys in _sequences(batch, longest)[2]]
+            size += sum(map(len, held[-longest:]))
+            if size >= SUMMARY_KEYS:
+                yield summary(held)
+                held, size = [], 0
+        if held:
+            yield summary(held)
     return run
 
 
-def merge_summaries(keys: np.ndarray, counts: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """Add up counters and, if more than ``capacity`` are left, lower all by the largest count that has no room."""
+def merge_summaries(keys: np.ndarray, counts: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Add up counters and, if more than ``capacity`` are left, lower all by the largest count that has no room.
+
+    Also returns by how much."""
     keys, counts = grams.totals(keys, counts)
-    if len(keys) > capacity:
-        counts = counts - np.partition(counts, len(keys) - capacity - 1)[len(keys) - capacity - 1]
-        keys, counts = keys[counts > 0], counts[counts > 0]
-    return keys, counts
+    if len(keys) <= capacity:
+        return keys, counts, 0
+    lowered = int(np.partition(counts, len(keys) - capacity - 1)[len(keys) - capacity - 1])
+    left = counts > lowered
+    return keys[left], counts[left] - lowered, lowered
 
 
 def _survivors(bits: int, least: int):
     """The summaries of one hash partition to its part of the filter."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts, part = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64), None
+        keys, counts, lowered, part = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64), 0, None
         for batch in batches:
             part, mass = column(batch, "part")[0], column(batch, "total")[0].as_py()
             more = [grams.unpack_keys(k.as_buffer()) for k in column(batch, "keys")]
             sizes = [grams.unpack(n.as_buffer()).astype(np.int64) for n in column(batch, "counts")]
-            keys, counts = merge_summaries(np.concatenate([keys, *more]), np.concatenate([counts, *sizes]), mass // least + 1)
+            keys, counts, less = merge_summaries(np.concatenate([keys, *more]), np.concatenate([counts, *sizes]), ROOM * (mass // least + 1))
+            lowered += less
+        keys = keys[counts + lowered >= least]
         own = np.zeros(1 << (FILTER_BITS - bits), dtype=bool)
         own[(keys >> np.uint64(8 * grams.KEY_BYTES - FILTER_BITS + bits)).astype(np.int64)] = True
         yield pa.RecordBatch.from_arrays([pa.array([part.as_py()], pa.int64()), pa.array([np.packbits(own).tobytes()], pa.binary())], names=["part", "bits"])

@@ -64,11 +64,13 @@ def test_summaries_keep_every_frequent_key():
     draw = np.random.default_rng(5)
     stream = np.concatenate([draw.integers(0, 5000, 40_000), np.repeat(np.arange(9000, 9100), 60)]).astype(np.uint64)
     draw.shuffle(stream)
-    least, keys, counts, largest = 50, np.zeros(0, np.uint64), np.zeros(0, np.int64), 0
+    least, keys, counts, lowered = 50, np.zeros(0, np.uint64), np.zeros(0, np.int64), 0
     for part in np.array_split(stream, 37):
-        keys, counts = collocations.merge_summaries(np.append(keys, part), np.append(counts, np.ones(len(part), np.int64)), len(stream) // least + 1)
-        largest = max(largest, len(keys))
-    assert set(range(9000, 9100)) <= set(keys.tolist()) and largest <= len(stream) // least + 1 < 5100
+        keys, counts, less = collocations.merge_summaries(np.append(keys, part), np.append(counts, np.ones(len(part), np.int64)), len(stream) // least + 1)
+        lowered += less
+        assert len(keys) <= len(stream) // least + 1 < 5100
+    found = dict(zip(keys.tolist(), counts.tolist()))
+    assert 0 < lowered < least and all(found[k] <= 60 <= found[k] + lowered for k in range(9000, 9100))
 
 
 def test_packed_keys_are_read_back():
