@@ -45,12 +45,12 @@ def _planes(values: np.ndarray, width: int) -> np.ndarray:
     return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width]
 
 
-def pack_keys(keys: np.ndarray, bits: int, first: np.ndarray) -> list[bytes]:
+def pack_keys(keys: np.ndarray, bits: int, first: np.ndarray, width: int = KEY_BYTES) -> list[bytes]:
     """The keys of each partition as steps from key to key; equal bytes of all steps stand together, so they compress."""
-    rest = keys << np.uint64(bits) >> np.uint64(64 - 8 * KEY_BYTES)
+    rest = keys << np.uint64(bits) >> np.uint64(64 - 8 * width)
     steps = np.diff(rest, prepend=np.uint64(0))
     steps[first[:-1]] = rest[first[:-1]]
-    return pack(steps, first, KEY_BYTES)
+    return pack(steps, first, width)
 
 
 def pack(values: np.ndarray, first: np.ndarray, width: int = COUNT_BYTES) -> list[bytes]:
@@ -65,6 +65,6 @@ def unpack(data: bytes, width: int = COUNT_BYTES) -> np.ndarray:
     return planes.view("<u8").ravel()
 
 
-def unpack_keys(data: bytes) -> np.ndarray:
+def unpack_keys(data: bytes, width: int = KEY_BYTES) -> np.ndarray:
     """What :func:`pack_keys` kept of the keys: the bits after those of the partition."""
-    return np.cumsum(unpack(data, KEY_BYTES), dtype=np.uint64)
+    return np.cumsum(unpack(data, width), dtype=np.uint64)

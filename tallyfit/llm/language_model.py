@@ -1,208 +1,155 @@
 """Text scoring with a smoothed n-gram model as a weighted backoff automaton.
 
-Every frequent n-gram is a state. An arc reads a token at its log-probability and
-leads to the longest state that fits; a state without an arc for the token fails
-over to the state without its first word, at the cost of its backoff weight. One
-pass from left to right carries the state and adds the weights up.
-
-The automaton goes to all tasks and is bounded whatever the corpus: a token is part
-of it from ``WORD_SHARE`` of all tokens on, an n-gram from ``GRAM_SHARE`` on, so there
-are at most 4,000,000 tokens and 100,000 n-grams of each length. The counts of all
-rarer tokens stay in a table, which is joined with the texts' rare tokens.
+Every n-gram of the training texts is a state. An arc reads the next token at its
+log-probability and leads to the longest state that fits; a state without an arc for the
+token fails over to the state without its first word, at the cost of a weight. One pass
+from left to right adds the weights up.
+
+No n-gram is left out, so the automaton grows with the corpus and never stands in one
+place. Texts are dealt into blocks. A block asks for the counts of the n-grams that it
+holds, hash partition by hash partition, and so gets the part of the automaton that its texts
+can reach. The counts of its own training texts travel with the question, so that asking and
+counting are one shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfit.llm.tokens import column, find_words, slices
+from tallyfit.llm import grams
+from tallyfit.llm.tokens import column, find_words, slices, window_hashes, window_starts
 from tallyfit.sources.tables import table_path
 
 ORDER = 3
-WORD_SHARE, GRAM_SHARE = 2.5e-7, 1e-5
-DISCOUNT = 0.5  # taken from each n-gram count for what was not seen
+PRIOR = 50.0  # how many occurrences of a context the shorter one's probabilities weigh as much as
 END = np.uint64(1)  # the token after the last word
+BLOCK_BYTES = 4 << 20
+TOKEN_BYTES = 7  # kept of a single token's key, so that no two tokens share a count
 
 
 def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all tokens, the end of each text among them, and each text's first token plus their number."""
     words = find_words(texts, lower=True)
-    return np.insert(words.hashes(), words.first[1:], END).view(np.int64), words.first + np.arange(len(words.first))
-
-
-@dataclass
-class Level:
-    """All known n-grams of one length, by their place in ``keys``.
-
-    ``keys``: sorted, prefix place * number of tokens + last token; ``weight``: log10
-    probability of the last token after the prefix; ``suffix``: place of the n-gram without
-    its first token, one level down; ``backoff``: log10 weight of failing over to it."""
-
-    keys: np.ndarray
-    counts: np.ndarray
-    weight: np.ndarray
-    suffix: np.ndarray
-    backoff: np.ndarray
-
-
-@dataclass
-class Automaton:
-    tokens: np.ndarray  # sorted hashes of the frequent tokens
-    levels: list[Level] = field(default_factory=list)
-
-    def find(self, length: int, prefix: np.ndarray, token: np.ndarray) -> np.ndarray:
-        """Places of the n-grams ``prefix`` + ``token``, -1 where there is none."""
-        found = lookup(self.levels[length - 1].keys, prefix * len(self.tokens) + token)
-        return np.where((prefix >= 0) & (token >= 0), found, -1)
-
-    def add_level(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        """Add the n-grams one token longer than the longest so far, smoothed by absolute discounting."""
-        last, length = self.levels[-1], len(self.levels) + 1
-        prefix, token = np.divmod(keys, max(1, len(self.tokens)))
-        seen = np.maximum(last.counts, np.bincount(prefix, counts, minlength=len(last.keys)))
-        left = 1 - np.bincount(prefix, counts - DISCOUNT, minlength=len(last.keys)) / np.maximum(seen, 1)
-        last.backoff = np.log10(left)
-        suffix = token if length == 2 else self.find(length - 1, last.suffix[prefix], token)
-        weight = np.log10((counts - DISCOUNT) / seen[prefix] + left[prefix] * 10 ** last.weight[suffix])
-        self.levels.append(Level(keys, counts, weight, suffix, np.zeros(len(keys))))
-
-    def score(self, ids: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Log10 probability of each text; a rare token (-1) adds only its backoff weights.
-
-        All texts are read side by side, one token of each per step, longest first."""
-        order = np.argsort(-np.diff(first), kind="stable")
-        begin, length = first[:-1][order], np.diff(first)[order]
-        level, place, total = (np.zeros(len(order), dtype=kind) for kind in (np.int64, np.int64, float))
-        for step in range(int(length.max(initial=0))):
-            n = int(np.searchsorted(-length, -step))  # texts with more than ``step`` tokens
-            token, open_ = ids[begin[:n] + step], np.ones(n, dtype=bool)
-            for depth in range(len(self.levels) - 1, 0, -1):
-                at = np.flatnonzero(open_ & (level[:n] == depth))
-                own, longer = place[at], self.levels[depth]
-                arc = self.find(depth + 1, own, token[at])
-                hit, miss = arc >= 0, arc < 0
-                total[at[hit]] += longer.weight[arc[hit]]
-                deepest = depth + 1 == len(self.levels)
-                level[at[hit]], place[at[hit]] = (depth, longer.suffix[arc[hit]]) if deepest else (depth + 1, arc[hit])
-                open_[at[hit]] = False
-                failed = self.levels[depth - 1]
-                total[at[miss]] += failed.backoff[own[miss]]
-                level[at[miss]], place[at[miss]] = depth - 1, failed.suffix[own[miss]]
-            at = np.flatnonzero(open_)
-            known = token[at] >= 0
-            total[at[known]] += self.levels[0].weight[token[at[known]]]
-            level[at], place[at] = known, np.where(known, token[at], 0)
-        result = np.empty(len(order))
-        result[order] = total
-        return result
-
-
-def lookup(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Places of ``keys`` in a sorted table, -1 where missing."""
-    if not len(table):
-        return np.full(len(keys), -1)
-    at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
-    return np.where(table[at] == keys, at, -1)
-
-
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, limit=4 << 20):
-        found, counts = np.unique(token_hashes(column(batch, "text"))[0], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts)], names=["token", "n"])
-
-
-def _count_grams(sent, length: int):
-    """Counts of the n-grams whose two parts of one token less are known.
-
-    An n-gram below a tenth of ``GRAM_SHARE`` in a slice is left out there; what its count
-    then lacks goes to the backoff weight, so probabilities still add up to one."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = sent.value
-        for batch in slices(batches, limit=4 << 20):
-            hashes, first = token_hashes(column(batch, "text"))
-            ids, text = lookup(model.tokens, hashes), np.repeat(np.arange(batch.num_rows), np.diff(first))
-            same, parts = text[1:] == text[:-1], ids
-            for shorter in range(2, length):
-                parts = np.append(-1, np.where(same, model.find(shorter, parts[:-1], ids[1:]), -1))
-            known = (parts[:-1] >= 0) & (parts[1:] >= 0) & same
-            found, counts = np.unique((parts[:-1] * len(model.tokens) + ids[1:])[known], return_counts=True)
-            often = counts >= len(ids) * GRAM_SHARE / 10
-            yield pa.RecordBatch.from_arrays([pa.array(found[often], pa.int64()), pa.array(counts[often], pa.int64())], names=["gram", "n"])
+    return np.insert(words.hashes(), words.first[1:], END), words.first + np.arange(len(words.first))
+
+
+def block_tokens(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """As :func:`token_hashes`, for a whole block, reading a slice of its texts at a time."""
+    parts = [token_hashes(column(part, "text")) for part in slices(iter(block.select(["text"]).to_batches()))]
+    hashes = np.concatenate([h for h, _ in parts])
+    return hashes, np.append(0, np.cumsum(np.concatenate([np.diff(first) for _, first in parts])))
+
+
+def block_grams(hashes: np.ndarray, first: np.ndarray, order: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Per length, where the n-grams inside texts begin and their keys."""
+    starts = [window_starts(first, length) for length in range(1, order + 1)]
+    return [(at, window_hashes(hashes, length)[at]) for length, at in enumerate(starts, 1)]
+
+
+def _questions(bits: int, order: int):
+    """A block of texts to its distinct n-grams by hash partition, with their number in its training texts.
+
+    Single tokens have partitions of their own, numbered below zero."""
+    def run(block: pa.Table) -> pa.Table:
+        hashes, first = block_tokens(block)
+        learned = np.repeat(block["learn"].to_numpy(), np.diff(first))
+        found, out = block_grams(hashes, first, order), []
+        longer = (np.concatenate([at for at, _ in found[1:]]), np.concatenate([keys for _, keys in found[1:]])) if order > 1 else found[0]
+        for kind, (at, keys) in ((TOKEN_BYTES, found[0]), (grams.KEY_BYTES, longer))[:order]:
+            distinct, place = np.unique(keys, return_inverse=True)
+            counts = np.bincount(place, learned[at], minlength=len(distinct)).astype(np.int64)
+            part, cuts = grams.cut(distinct, bits)
+            number = part - (1 << bits) if kind == TOKEN_BYTES else part
+            out.append((number, grams.pack_keys(distinct, bits, cuts, kind), grams.pack(counts, cuts)))
+        number = np.concatenate([n for n, _, _ in out])
+        return pa.table({"part": number, "block": np.full(len(number), block["block"][0].as_py()), "keys": pa.array([k for _, keys, _ in out for k in keys], pa.binary()),
+                         "counts": pa.array([c for _, _, counts in out for c in counts], pa.binary())})
     return run
 
 
-def fit(texts: DataFrame, order: int = ORDER) -> tuple[Automaton, DataFrame, int, int]:
-    """Count the tokens of ``text`` and build the automaton.
-
-    Returns it with the table of all token counts (``token, n``), their sum and their number."""
-    texts = texts.select("text")
-    counts = texts.mapInArrow(_count_tokens, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).checkpoint()
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    frequent = counts.where(F.col("n") >= total * WORD_SHARE).toPandas().sort_values("token")
-    n = frequent.n.to_numpy()
-    none = np.zeros(len(n), dtype=np.int64)
-    model = Automaton(frequent.token.to_numpy(), [Level(np.arange(len(n)), n, np.log10((n + 1) / (total + distinct + 1)), none, np.zeros(len(n)))])
-    for length in range(2, order + 1):
-        sent = texts.sparkSession.sparkContext.broadcast(model)
-        grams = texts.mapInArrow(_count_grams(sent, length), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-        found = grams.where(F.col("n") >= max(2.0, total * GRAM_SHARE)).toPandas().sort_values("gram")
-        model.add_level(found.gram.to_numpy(dtype=np.int64), found.n.to_numpy(dtype=np.int64))
-    return model, counts, total, distinct
-
-
-def _score(sent):
-    """Batches of (doc_id, text) to scores over the frequent tokens, and the hashes of the rare ones."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = sent.value
-        for batch in batches:
-            ids, sizes, base, rare = [], [], [], []
-            for part in slices(iter([batch])):
-                hashes, first = token_hashes(column(part, "text"))
-                own = lookup(model.tokens, hashes)
-                weights = np.where(own >= 0, model.levels[0].weight[own], 0.0) if len(model.tokens) else np.zeros(len(own))
-                base.append(np.add.reduceat(weights, first[:-1]))
-                unknown = own < 0
-                rare.append(pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(unknown))[first], pa.int32()), pa.array(hashes[unknown])))
-                ids.append(own)
-                sizes.append(np.diff(first))
-            if ids:
-                size = np.concatenate(sizes)
-                total = model.score(np.concatenate(ids), np.append(0, np.cumsum(size)))
-                yield pa.RecordBatch.from_arrays([column(batch, "doc_id"), pa.array(size), pa.array(np.concatenate(base)), pa.array(total), pa.concat_arrays(rare)],
-                                                 names=["doc_id", "n_tokens", "base", "path", "rare"])
+def _answers(asked: pa.Table) -> pa.Table:
+    """The questions of all blocks to one hash partition, answered with the sums of their counts."""
+    part = asked["part"][0].as_py()
+    keys = [grams.unpack_keys(k.as_buffer(), TOKEN_BYTES if part < 0 else grams.KEY_BYTES) for k in asked["keys"]]
+    counts = np.concatenate([grams.unpack(c.as_buffer()) for c in asked["counts"]])
+    distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
+    totals = np.bincount(place, counts, minlength=len(distinct)).astype(np.int64)[place]
+    ends = np.append(0, np.cumsum([len(k) for k in keys]))
+    return pa.table({"block": asked["block"], "part": asked["part"], "counts": pa.array(grams.pack(totals, ends, 8), pa.binary())})
+
+
+def read_texts(first: np.ndarray, counts: list[np.ndarray], total: int, distinct: int) -> tuple[np.ndarray, np.ndarray]:
+    """Log10 weights that the automaton adds up at each token: by single tokens, and by all its states.
+
+    ``counts``: per length, the training count of the n-gram that ends at each token, 0 where
+    the text has none. All tokens are read at once: which state a token is read
+    from depends only on the tokens just before it."""
+    base = np.log10((counts[0] + 1) / (total + distinct + 1))
+    weight = base
+    for shorter, longer in zip(counts, counts[1:], strict=False):
+        context = np.append(0, shorter[:-1])
+        context[first[:-1]] = 0  # no state is carried into the next text
+        arc = np.log10((longer + PRIOR * 10**weight) / (context + PRIOR))
+        failure = np.log10(PRIOR / (context + PRIOR))
+        weight = np.where(longer > 0, arc, failure + weight)
+    return base, weight
+
+
+def _scores(bits: int, order: int, total: int, distinct: int):
+    """A block of texts and the answers to its questions to the score of every text."""
+    def run(block: pa.Table, answers: pa.Table) -> pa.Table:
+        hashes, first = block_tokens(block)
+        found = block_grams(hashes, first, order)
+        answers = answers.sort_by("part")
+        single = answers["part"].to_numpy() < 0
+        known = [grams.unpack(c.as_buffer(), 8).astype(np.int64) for c in answers["counts"]]
+        sums = [np.concatenate([k for k, s in zip(known, single, strict=True) if s == kind] or [np.zeros(0, dtype=np.int64)]) for kind in (True, False)]
+        keys = [np.unique(found[0][1]), np.unique(np.concatenate([k for _, k in found[1:]] or [hashes[:0]]))]
+        counts = []
+        for length, (at, own) in enumerate(found, 1):
+            ending = np.zeros(len(hashes), dtype=np.int64)
+            ending[at + length - 1] = sums[length > 1][np.searchsorted(keys[length > 1], own)]
+            counts.append(ending)
+        base, weight = read_texts(first, counts, total, distinct)
+        add = lambda values: np.add.reduceat(values, first[:-1])
+        return pa.table({"doc_id": block["doc_id"], "n_tokens": np.diff(first), "n_known": add((counts[0] > 0).astype(np.int64)), "base_score": add(base), "score": add(weight)})
     return run
 
 
-def score_texts(docs: DataFrame, training: DataFrame, order: int = ORDER) -> DataFrame:
-    """Score ``docs`` (``doc_id, text``) with a model of ``training`` (``text``).
+def _distinct_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, limit=4 << 20):
+        found, counts = np.unique(token_hashes(column(batch, "text"))[0], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], names=["token", "n"])
+
+
+def score_texts(docs: DataFrame, learn: Column, order: int = ORDER) -> DataFrame:
+    """Score every ``text`` with a model of the texts for which ``learn`` is true.
 
-    Adds ``n_tokens`` (words and one end), ``n_known`` (those that training has),
-    ``train_tokens``, ``base_score`` (single tokens, one added to each count) and
-    ``score`` (n-grams), both log10 probabilities of the whole text. A null text is an
-    empty one and has its end alone. Every row is scored by itself. Without training
-    texts every token is unknown."""
-    model, counts, total, distinct = fit(training, order)
-    sent = docs.sparkSession.sparkContext.broadcast(model)
-    read = docs.select("doc_id", "text").mapInArrow(_score(sent), "doc_id long, n_tokens long, base double, path double, rare array<long>")
-    read = read.withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    rare = read.select("row", F.explode("rare").alias("token")).join(counts, "token", "left")
-    n = F.coalesce("n", F.lit(0))
-    rare = rare.groupBy("row").agg(F.sum(F.log10((n + 1) / F.lit(float(total + distinct + 1)))).alias("more"), F.count_if(n == 0).alias("unknown"))
-    more = F.coalesce("more", F.lit(0.0))
-    return read.join(rare, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_tokens") - F.coalesce("unknown", F.lit(0))).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + more).alias("base_score"), (F.col("path") + more).alias("score"))
+    Returns per row ``doc_id, n_tokens`` (words and one end), ``n_known`` (tokens that training
+    has), ``train_tokens``, ``base_score`` (single tokens, one added to each count) and
+    ``score`` (n-grams of up to ``order`` tokens), both log10 probabilities of the whole text.
+    A null text is an empty one and has its end alone; a null ``learn`` is false. Repeated rows
+    are scored, and learned from, each by itself. Without training texts every token is
+    unknown. An empty table gives no rows."""
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
+    tokens = texts.where("learn").select("text").mapInArrow(_distinct_tokens, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    total, distinct = tokens.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    size, bits = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0, grams.partition_bits(texts)
+    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(ceil((size + 1) / BLOCK_BYTES)))).groupBy("block")
+    asked = blocks.applyInArrow(_questions(bits, order), "part long, block long, keys binary, counts binary")
+    answers = asked.groupBy("part").applyInArrow(_answers, "block long, part long, counts binary")
+    scores = blocks.cogroup(answers.groupBy("block")).applyInArrow(_scores(bits, order, total, distinct), "doc_id long, n_tokens long, n_known long, base_score double, score double")
+    return scores.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all documents with a model of those that a checksum of their id does not hold out."""
-    docs = spark.read.parquet(table_path(data_dir, "documents"))
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
-    scores = score_texts(docs, docs.where(~held_out))
+    scores = score_texts(spark.read.parquet(table_path(data_dir, "documents")), ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

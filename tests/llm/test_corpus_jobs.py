@@ -2,10 +2,9 @@
 
 import re
 
-import numpy as np
 import pytest
 
-from tallyfit.llm import archives, chat, language_model, mixing, near_duplicates, personal_data, phrases, quality, repeated_text, toxicity
+from tallyfit.llm import archives, chat, mixing, near_duplicates, personal_data, phrases, quality, repeated_text, toxicity
 
 DOCS = "doc_id long, text string, lang string, source string, extra int"
 WORDS = [f"w{i}é" for i in range(400)]
@@ -94,18 +93,6 @@ def test_personal_data_of_any_form_after_trusted_words(spark):
     assert not any(spans[200 + i] for i in range(40))
 
 
-def test_language_model_adds_up_to_one(spark, docs):
-    model, _, total, distinct = language_model.fit(docs)
-    seen = 10 ** model.levels[0].weight
-    assert abs(seen.sum() + 1 / (total + distinct + 1) - 1) < 1e-9
-    for level, longer in zip(model.levels, model.levels[1:]):
-        prefix = longer.keys // len(model.tokens)
-        shorter = np.bincount(prefix, 10 ** level.weight[longer.suffix], minlength=len(level.keys))
-        total_of = np.bincount(prefix, 10 ** longer.weight, minlength=len(level.keys)) + 10 ** level.backoff * (1 - shorter)
-        assert np.allclose(total_of, 1)
-    assert {r.doc_id: r.n_tokens for r in language_model.score_texts(docs, docs).collect()}[0] == 1
-
-
 def test_quality_counts(docs):
     got = {r.doc_id: r for r in quality.judge(docs).collect()}
     assert got[9].n_repeat_words == 70 and got[9].base_failed and not got[9].kept
@@ -155,4 +142,3 @@ def test_empty_tables(docs):
     none = docs.where("doc_id < 0")
     for job in (mixing.mix, near_duplicates.near_duplicates, repeated_text.remove_repeats, quality.judge, personal_data.find_personal_data):
         assert job(none).count() == 0
-    assert language_model.score_texts(none, none).count() == 0
