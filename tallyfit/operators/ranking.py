@@ -57,7 +57,9 @@ def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[Column], ra
     before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = pieces.select(*group, "_part", "_first",
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    ranked = tagged.join(offsets, [*group, "_part"])
+    renamed = offsets.withColumnsRenamed({c: f"_of_{c}" for c in [*group, "_part"]})
+    same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in [*group, "_part"]]  # a null group is a group too
+    ranked = tagged.join(renamed, same).drop(*(f"_of_{c}" for c in [*group, "_part"]))
     return (ranked.withColumn(rank_col, (F.col("_offset") + F.col("_local") - F.col("_first") + 1).cast("int"))
                   .drop("_rid", "_part", "_local", "_offset", "_first"))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyfit.functions import words as W
 from tallyfit.operators.counting import count_by, top_k, top_k_per_group
-
+from tallyfit.operators.ranking import rank_within
 
 
 def word_order():
@@ -64,6 +64,26 @@ def bigram_counts(lines: DataFrame) -> DataFrame:
     return count_by(pairs.select("p.first", "p.second"), ["first", "second"])
 
 
+def phrase_hashes(lines: DataFrame, group: str, order: str, size: int = 5, block: int = 1000) -> DataFrame:
+    """The distinct runs of ``size`` consecutive Unicode words of every group, across its lines in ``order``: ``group, phrase`` (a 64-bit hash).
+
+    Lines are numbered and dealt into blocks of ``block``, each with the next lines that its
+    last runs may reach into, so that a long text is spread over tasks."""
+    worded = lines.select(group, order, W.unicode_words("value").alias("words")).where(F.size("words") > 0)
+    numbered = rank_within(worded, [group], [F.col(order)], "_n").withColumn("_n", F.col("_n") - 1)
+    own = F.floor(F.col("_n") / block)
+    # A run ends within the next size - 1 lines, as each has a word.
+    blocks = F.when((F.col("_n") % block < size - 1) & (own > 0), F.array(own, own - 1)).otherwise(F.array(own))
+    dealt = numbered.select(group, F.explode(blocks).alias("_block"), F.struct("_n", "words").alias("line"))
+    gathered = dealt.groupBy(group, "_block").agg(F.array_sort(F.collect_list("line")).alias("lines"))
+    inside = F.filter("lines", lambda line: line["_n"] < (F.col("_block") + 1) * block)
+    starts = F.aggregate(inside, F.lit(0), lambda n, line: n + F.size(line["words"]))
+    texts = gathered.select(group, F.flatten("lines.words").alias("words"), starts.alias("starts"))
+    last = F.least("starts", F.size("words") - size + 1)
+    runs = F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice("words", i, size)))
+    return texts.where(last > 0).select(group, F.explode(runs).alias("phrase")).distinct()
+
+
 def vocabulary_per_group(lines: DataFrame, group: str) -> DataFrame:
     """Per group: ``lines``, ``words`` (occurrences) and ``distinct_words``.
 

@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from tallyfit.functions.text import nfc
 from tallyfit.operators import sketches, text
+from tallyfit.operators.counting import top_k_per_group
+from tallyfit.operators.similarity import similar_sets
+from tallyfit.operators.spelling import likely_typos
 from tallyfit.plans.reporting import note, show
-from tallyfit.session import fresh_dir
+from tallyfit.session import fresh_dir, stored
 from tallyfit.sources import files, tables
 
 DEFAULT_GLOB = "books/*.txt"
@@ -49,8 +52,19 @@ def word_count_export(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Count every word and export all counts, unsorted, as one headerless CSV
     file in a new folder (the job fails if it exists). Logs the top 40 and
     returns the exported counts read back."""
-    counts = word_counts(spark, data_dir)
-    path = out_dir or fresh_dir(spark, "word_count_export")
+    return export_counts(word_counts(spark, data_dir), out_dir or fresh_dir(spark, "word_count_export"))
+
+
+def word_count_from_files(spark: SparkSession, paths: str, out_dir: str | None = None) -> DataFrame:
+    """Count the words of all text files that match the glob ``paths`` (``*`` never crosses
+    ``/``) and export the counts as :func:`word_count_export` does. A line ends at LF, CR or CR LF."""
+    counts = text.word_counts(files.read_text_lines(spark, paths))
+    return export_counts(counts, out_dir or fresh_dir(spark, "word_count_from_files"))
+
+
+def export_counts(counts: DataFrame, path: str) -> DataFrame:
+    """Write ``word, count`` as one headerless CSV file into the new folder ``path``, log the top 40 and return the file read back."""
+    spark = counts.sparkSession
     files.write_single_csv(counts, path, header=False, mode="errorifexists")
     exported = files.read_csv_report(spark, path, "word string, count bigint", header=False)
     show(text.top_words(exported, TOP_K), TOP_K, f"top {TOP_K} words (export in {path})")
@@ -130,6 +144,42 @@ def approx_top_words(spark: SparkSession, data_dir: str, support: float = 0.005,
     return found.select(F.col("item").alias("word"), "est_count")
 
 
+def _lines_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _lines(spark, data_dir).dropDuplicates(["book_path", "line_no"])
+
+
+def book_keywords(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
+    """The ``k`` most characteristic Unicode words of every book: book_path, rank, word, count, books, score.
+
+    A word scores its count in the book times ln((N + 1) / (books + 1)), with N books in all and
+    ``books`` that hold the word, rounded to 6 places; a word of every book scores 0 and is
+    never listed. Ties are ordered by word. A copy under another path is its own book."""
+    lines = _lines_once(spark, data_dir)
+    n_books = _lines(spark, data_dir).select("book_path").distinct().count()
+    counts = text.word_counts(lines, mode="unicode", by=["book_path"]).transform(stored)
+    books = counts.groupBy("word").agg(F.count(F.lit(1)).alias("books")).where(F.col("books") < n_books)
+    score = F.round(F.col("count") * F.log(F.lit(n_books + 1.0) / (F.col("books") + 1)), 6)
+    scored = counts.join(books, "word").withColumn("score", score).where("score > 0")
+    return top_k_per_group(scored, ["book_path"], k, [F.col("score").desc(), F.col("word").asc()]).select(
+        "book_path", "rank", "word", "count", "books", "score")
+
+
+def book_likely_typos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rare Unicode words one slip away from a word at least 100 times as frequent: word, count, suggestion, suggestion_count."""
+    return likely_typos(text.word_counts(_lines_once(spark, data_dir), mode="unicode").transform(stored))
+
+
+def similar_books(spark: SparkSession, data_dir: str, least: float = 0.5) -> DataFrame:
+    """Pairs of books with mostly the same text: book_a, book_b, shared, similarity.
+
+    Books are compared by their sets of five consecutive Unicode words, which may run across
+    lines; ``similarity`` is the share of common phrases among all phrases of both. Phrases are
+    told apart by a 64-bit hash."""
+    phrases = text.phrase_hashes(_lines_once(spark, data_dir), "book_path", "line_no")
+    pairs = similar_sets(phrases, "book_path", "phrase", least)
+    return pairs.select(F.col("a").alias("book_a"), F.col("b").alias("book_b"), "shared", "similarity")
+
+
 def word_counts_nfc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unicode word counts with composed and decomposed spellings merged (NFC):
     word, count and spellings (the distinct raw forms merged into it). Words are

@@ -9,17 +9,21 @@ rows are fitted, scored and measured, and repeated rows count again.
 
 from __future__ import annotations
 
+from math import exp
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.operators import regression as R
+from tallyfit.operators import trees as T
 from tallyfit.operators.histogram import compare_distributions, histogram
 from tallyfit.operators.profiles import column_profile, duplicate_rows
 from tallyfit.operators.ranking import max_per_key_ranked
 from tallyfit.operators.sketches import approx_quantiles
 from tallyfit.operators.splits import random_split
 from tallyfit.plans.reporting import note, show
+from tallyfit.session import fresh_dir, stored
 from tallyfit.sources import files, tables
 
 FEATURES = ["year", "engine_hp", "number_of_doors", "highway_mpg", "city_mpg", "popularity"]
@@ -168,7 +172,22 @@ def car_price_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     Logged along the way: the split sizes (before invalid rows are dropped),
     the fitted formula, RMSE, R² and the scored row count, and previews of the
     input, features and predictions. Returns the scored held-out rows."""
-    cars = car_records_load(spark, data_dir)
+    return run_regression(car_records_load(spark, data_dir))
+
+
+def car_price_from_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The whole price job from headed CSV files: as :func:`car_price_regression`, with the log prices compared in shared bins.
+
+    The 16 columns are taken by position; any other number of columns is refused. Nothing stands for
+    null and two quotes for empty text. A value that does not fit its column's type fails the job."""
+    scored = run_regression(load_cars(spark.read.options(**files.TABLE_CSV_READ).csv(path)))
+    bins = compare_distributions(scored, LABEL).orderBy("series", "bin")
+    show(bins, 60, "log prices in shared bins")
+    return scored
+
+
+def run_regression(cars: DataFrame) -> DataFrame:
+    """Split, fit, score and report ``cars`` (see :func:`car_price_regression`); returns the scored held-out rows."""
     show(cars.select(*PREVIEW), 5, "input preview")
     train, test = random_split(cars, SPLIT_WEIGHTS, SEED)
     sizes = car_split_sizes_of(train, test)
@@ -186,3 +205,55 @@ def car_price_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 def car_split_sizes_of(train: DataFrame, test: DataFrame) -> DataFrame:
     return (train.select(F.lit("train").alias("split")).unionByName(test.select(F.lit("test").alias("split")))
                  .groupBy("split").agg(F.count(F.lit(1)).alias("row_count")))
+
+
+def valid_positive(cars: DataFrame) -> DataFrame:
+    """Valid cars with a price above 0, whose logarithm can be modelled."""
+    return _valid(cars).where(F.col(LABEL) > 0)
+
+
+def split_copies_together(cars: DataFrame, share: int = 20, seed: int = SEED) -> list[DataFrame]:
+    """Training and held-out rows, ``share`` percent of all distinct rows held out; equal rows fall in the same part."""
+    draw = F.pmod(F.xxhash64(*cars.columns, F.lit(seed)), F.lit(100))
+    return [cars.where(draw >= share), cars.where(draw < share)]
+
+
+def fit_log_price_trees(train: DataFrame) -> PipelineModel:
+    """Boosted trees of ln(price) on the six numbers, the cylinders and the categories."""
+    categories = ["make", "model", "engine_fuel_type", "transmission_type", "driven_wheels", "market_category", "vehicle_size", "vehicle_style"]
+    return T.fit_log_trees(train, categories, [*FEATURES, "engine_cylinders"], LABEL)
+
+
+def car_price_nonlinear_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out valid cars with the price that boosted trees predict, fitted on the other valid cars.
+
+    Logged: the root mean square error of ln(price), beside that of a straight-line fit of
+    ln(price) on the six numbers."""
+    train, test = split_copies_together(valid_positive(car_records_load(spark, data_dir)))
+    train = train.transform(stored)
+    scored = T.predict(fit_log_price_trees(train), test).select(*tables.CAR_COLUMN_NAMES, "prediction")
+    logs = lambda rows: rows.withColumn("_log", F.log(LABEL))
+    line = R.fit_numeric_ols(logs(train), FEATURES, "_log").transform(logs(test))
+    note("held-out error of ln(price): trees %s, straight line %s",
+         R.regression_metrics(scored.select(F.log(LABEL).alias("price"), F.log("prediction").alias("prediction"))).first().rmse,
+         R.regression_metrics(line, "_log").first().rmse)
+    return scored
+
+
+def car_price_ranges(spark: SparkSession, data_dir: str, inside: float = 0.9, model_dir: str | None = None) -> DataFrame:
+    """A price range for every held-out valid car that holds its price in ``inside`` of all cases: make, model, year, price, low, high.
+
+    The trees are fitted on four fifths of the other cars. How far the prices of the last fifth lie from
+    their predictions gives the range, as factors below and above. The model is saved to
+    ``model_dir``, and the share of held-out prices inside their range is logged."""
+    train, test = split_copies_together(valid_positive(car_records_load(spark, data_dir)))
+    fitting, kept_back = (part.transform(stored) for part in split_copies_together(train, seed=SEED + 1))
+    model = fit_log_price_trees(fitting)
+    path = model_dir or fresh_dir(spark, "car_price_ranges")
+    model.write().save(path)
+    off = F.log(F.col(LABEL) / F.col("prediction"))
+    low, high = T.predict(model, kept_back).agg(F.percentile_approx(off, [(1 - inside) / 2, (1 + inside) / 2], 10_000)).first()[0] or (0.0, 0.0)
+    ranges = T.predict(model, test).select("make", "model", "year", LABEL, (F.col("prediction") * exp(low)).alias("low"), (F.col("prediction") * exp(high)).alias("high"))
+    held = ranges.agg(F.avg(F.col(LABEL).between(F.col("low"), F.col("high")).cast("int"))).first()[0]
+    note("%s of the held-out prices lie inside their range; model saved to %s", held, path)
+    return ranges

@@ -9,20 +9,24 @@ missing) and the 10 missing-value flags.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyfit.operators import features as FT
 from tallyfit.operators.histogram import compare_distributions
+from tallyfit.operators.nearby import within_distance
+from tallyfit.operators.periods import value_periods
 from tallyfit.operators.profiles import column_profile
 from tallyfit.operators.ranking import max_per_key_ranked, rank_within
 from tallyfit.operators.regression import is_finite, is_missing, regression_metrics
 from tallyfit.operators.snapshots import latest_per_key
-from tallyfit.operators.splits import hash_split
+from tallyfit.operators.splits import hash_bucket, hash_split
 from tallyfit.plans.reporting import note
 from tallyfit.session import fresh_dir, stored
 from tallyfit.sources import files, tables
@@ -77,6 +81,50 @@ def listing_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_snapshots(tables.listings(spark, data_dir), with_count=True)
 
 
+def listing_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every period of unchanged price of each listing: listing_id, valid_from, valid_to, price, snapshots.
+
+    ``valid_to`` is the next period's start, null for the period that still holds. Late and
+    repeated rows change nothing."""
+    scraped = tables.listings(spark, data_dir).select("listing_id", "last_scraped", "price").dropDuplicates(["listing_id", "last_scraped"])
+    return value_periods(scraped, "listing_id", "last_scraped", "price").select(
+        "listing_id", F.col("since").alias("valid_from"), F.col("until").alias("valid_to"), F.col("value").alias("price"),
+        F.col("observations").alias("snapshots"))
+
+
+def listing_market_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The market month by month: month, neighbourhood, listings, new_listings, median_price.
+
+    A listing counts in every month from its first snapshot on, as its newest snapshot before the
+    month's end shows it. New listings are those whose first snapshot lies in the month. Months
+    without scrapes are included; late and repeated rows change nothing."""
+    scraped = tables.listings(spark, data_dir).select("listing_id", "last_scraped", "neighbourhood_cleansed", "price", F.trunc("last_scraped", "month").alias("month"))
+    newest = F.max_by(F.struct("neighbourhood_cleansed", "price"), "last_scraped").alias("state")
+    monthly = scraped.groupBy("listing_id", "month").agg(newest)
+    last = scraped.agg(F.max("month")).first()[0]
+    by_month = Window.partitionBy("listing_id").orderBy("month")
+    until = F.coalesce(F.add_months(F.lead("month").over(by_month), -1), F.lit(last).cast("date"))
+    spans = monthly.withColumns({"until": until, "is_first": F.row_number().over(by_month) == 1})
+    states = spans.select("state.*", "is_first", F.col("month").alias("since"), F.explode(F.sequence("month", "until", F.expr("interval 1 month"))).alias("month"))
+    return states.groupBy("month", F.col("neighbourhood_cleansed").alias("neighbourhood")).agg(
+        F.count(F.lit(1)).alias("listings"), F.count_if(F.col("is_first") & (F.col("since") == F.col("month"))).alias("new_listings"),
+        F.median(F.when(is_finite(F.col("price")), F.col("price"))).alias("median_price"))
+
+
+def listing_nearby_prices(spark: SparkSession, data_dir: str, metres: float = 500.0) -> DataFrame:
+    """Each latest listing's price beside the median of like listings within ``metres``: listing_id, price, nearby, median_price, ratio.
+
+    Listings are alike if room type and number of guests are equal. Without any, ``nearby`` is 0 and
+    the last two are null. Left out are listings without a price above 0 or a place on the globe."""
+    latest = latest_snapshots(tables.listings(spark, data_dir), columns=["price", "latitude", "longitude", "room_type", "accommodates"])
+    rows = latest.where(is_finite(F.col("price")) & (F.col("price") > 0) & F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)).transform(stored)
+    places = rows.select(F.col("listing_id").alias("id"), "latitude", "longitude", "room_type", "accommodates", F.col("price").alias("other_price"))
+    near = within_distance(places, metres, same=["room_type", "accommodates"], keep=["other_price"])
+    around = near.groupBy(F.col("id").alias("listing_id")).agg(F.count(F.lit(1)).alias("nearby"), F.median("other_price").alias("median_price"))
+    return rows.join(around, "listing_id", "left").select("listing_id", "price", F.coalesce("nearby", F.lit(0)).cast("bigint").alias("nearby"), "median_price",
+                                                          (F.col("price") / F.col("median_price")).alias("ratio"))
+
+
 def listing_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw column: nulls, NaN values and empty strings."""
     return column_profile(tables.listings(spark, data_dir), text_markers={"empties": ""})
@@ -223,6 +271,27 @@ def listing_price_model(spark: SparkSession, data_dir: str, model_dir: str | Non
     return scored
 
 
+def listing_price_model_tuning(spark: SparkSession, data_dir: str, strengths=(0.001, 0.01, 0.1, 1.0), folds: int = 5,
+                               model_dir: str | None = None) -> DataFrame:
+    """Choose how strongly the price model's weights are held small, by cross-validation over the eligible
+    latest snapshots: strength, rows_scored, rmse, best.
+
+    A listing's fold is its hash bucket modulo ``folds``. The best strength has the lowest error, the smaller
+    one if two are equal; the model refitted with it on all rows is saved, all stages in order, to ``model_dir``."""
+    rows = eligible(_latest(spark, data_dir))
+    spec = replace(SPEC, fill_strategy="mean")
+    errors = FT.cross_validated_errors(spec, rows, hash_bucket("listing_id", SEED) % folds, folds, strengths)
+    table = [(s, n, (square / n) ** 0.5 if n else None) for s, (n, square) in errors.items()]
+    best = min((rmse, s) for s, _, rmse in table if rmse is not None)[1] if any(n for _, n, _ in table) else None
+    if best is not None:
+        path = model_dir or fresh_dir(spark, "listing_price_model_tuning")
+        features = FT.fit_features(spec, rows)
+        model = FT.ridge_regression(features.transform(rows), spec.label, best)
+        PipelineModel(stages=[*features.stages, model]).write().save(path)
+        note("best strength %s; model saved to %s", best, path)
+    return spark.createDataFrame([(*row, row[0] == best) for row in table], "strength double, rows_scored bigint, rmse double, best boolean")
+
+
 def listing_saved_model_scoring(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Score every latest snapshot with a saved price model: listing_id, price, prediction.
 

@@ -18,6 +18,13 @@ REPORT_CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
 }
 
+# Options under which a table is written as CSV and read back unchanged. Spaces are kept, nothing
+# stands for null and two quotes for empty text. Spark's reader takes text that equals its
+# nullValue for null, so that is set to a text that the writer never leaves unquoted.
+_TABLE_CSV = {"sep": ",", "quote": '"', "escape": '"', "header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+TABLE_CSV_WRITE = {**_TABLE_CSV, "nullValue": "", "emptyValue": '""'}
+TABLE_CSV_READ = {**_TABLE_CSV, "nullValue": "\n", "emptyValue": ""}
+
 
 def write_single_csv(df: DataFrame, path: str, header: bool = False, mode: str = "errorifexists") -> str:
     """Write all rows, unsorted, as one comma-separated part file in the new folder ``path``.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 EPOCH = "epoch"
+BATCH_BYTES = 4 << 30
 
 
 def source_path(folder: str, name: str | None = None) -> str:
@@ -23,12 +24,14 @@ def table_schema(spark: SparkSession, folder: str, name: str | None = None) -> T
 
 
 def read_stream(spark: SparkSession, folder: str, schema: T.StructType | None, name: str | None = None,
-                max_files_per_trigger: int = 1) -> DataFrame:
-    """A stream over the Parquet files of ``folder``, or of the table ``name`` in it,
-    ``max_files_per_trigger`` files per micro-batch. Without ``schema`` the schema of
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream over the Parquet files of ``folder``, or of the table ``name`` in it. A micro-batch
+    takes files of ``BATCH_BYTES`` in all, so that many small files give few batches, or
+    ``max_files_per_trigger`` files if that is given. Without ``schema`` the schema of
     the files already there is used."""
     schema = schema or table_schema(spark, folder, name)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    limit = ("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
+    reader = spark.readStream.schema(schema).option(*limit)
     return reader.parquet(source_path(folder, name))
 
 

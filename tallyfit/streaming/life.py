@@ -23,7 +23,7 @@ REJECT_SCHEMA = T.StructType([T.StructField("source_file", T.StringType()), T.St
 
 
 def run_life_max_stream(spark: SparkSession, source: str, out: str, checkpoint: str, table: str | None = None,
-                        max_files_per_trigger: int = 1, processing_time: str | None = None):
+                        max_files_per_trigger: int | None = None, processing_time: str | None = None):
     lines = C.read_stream(spark, source, LIFE_LINES_SCHEMA, table, max_files_per_trigger)
 
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
@@ -54,6 +54,15 @@ def quarantined_lines(spark: SparkSession, out: str) -> DataFrame:
     return C.read_batches(spark, f"{out}/rejects", REJECT_SCHEMA).drop(C.EPOCH)
 
 
+def streaming_life_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the life-expectancy lines of ``data_dir`` and return those that were rejected, with the reason:
+    source_file, line_no, value, reason."""
+    from tallyfit.session import fresh_dir
+    out = fresh_dir(spark, "streaming_life_quarantine")
+    run_life_max_stream(spark, data_dir, out, f"{out}/_checkpoint", table="life_lines.parquet")
+    return quarantined_lines(spark, out)
+
+
 def streaming_life_max_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the life-expectancy lines of ``data_dir`` and return the current maxima."""
     from tallyfit.session import fresh_dir

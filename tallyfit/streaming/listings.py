@@ -30,7 +30,7 @@ SCORE_SCHEMA = T.StructType([T.StructField("listing_id", T.LongType()),
 
 def run_latest_merge_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
                             table: str | None = None, schema: T.StructType | None = LISTING_SCHEMA,
-                            max_files_per_trigger: int = 1, processing_time: str | None = None):
+                            max_files_per_trigger: int | None = None, processing_time: str | None = None):
     rows = C.read_stream(spark, source, schema, table, max_files_per_trigger)
     latest = rows.groupBy("listing_id").agg(
         F.max_by(F.struct(*[F.col(c) for c in LISTING_COLUMN_NAMES]), "last_scraped").alias("row"))
@@ -57,7 +57,7 @@ def compact_latest(spark: SparkSession, out: str):
 
 def run_scoring_stream(spark: SparkSession, model: PipelineModel, source: str, out: str, checkpoint: str,
                        table: str | None = None, schema: T.StructType | None = LISTING_SCHEMA,
-                       max_files_per_trigger: int = 1, processing_time: str | None = None):
+                       max_files_per_trigger: int | None = None, processing_time: str | None = None):
     rows = C.read_stream(spark, source, schema, table, max_files_per_trigger)
 
     def on_batch(batch: DataFrame, epoch_id: int) -> None:

@@ -33,7 +33,7 @@ def _ranked(df: DataFrame, k: int) -> DataFrame:
 
 
 def run_word_count_stream(spark: SparkSession, source: str, out: str, checkpoint: str, table: str | None = None,
-                          top_k: int | None = 40, max_files_per_trigger: int = 1,
+                          top_k: int | None = 40, max_files_per_trigger: int | None = None,
                           processing_time: str | None = None):
     """Count ASCII-prefix words of the lines arriving in ``source``; keep the
     ``counts`` changelog (and, with ``top_k``, the ``top`` lists) under ``out``."""

@@ -39,7 +39,7 @@ def _stream_in_two_runs(run, table_path, scratch, parts=6):
 
 def test_word_counts_and_top_words_survive_restart(spark, odd, scratch):
     out, first = _stream_in_two_runs(
-        lambda s, o, c: SW.run_word_count_stream(spark, s, o, c, top_k=40), f"{odd}/book_lines.parquet", scratch)
+        lambda s, o, c: SW.run_word_count_stream(spark, s, o, c, top_k=40, max_files_per_trigger=1), f"{odd}/book_lines.parquet", scratch)
     epochs = glob.glob(os.path.join(out, "counts", "epoch=*"))
     assert len(epochs) == 6 and len(first) == 6  # 3 count batches and 3 top lists before the restart
     lines = os.path.join(scratch, "lines")
@@ -50,14 +50,14 @@ def test_word_counts_and_top_words_survive_restart(spark, odd, scratch):
 
 
 def test_life_maxima_survive_restart(spark, odd, scratch):
-    out, _ = _stream_in_two_runs(lambda s, o, c: SL.run_life_max_stream(spark, s, o, c),
+    out, _ = _stream_in_two_runs(lambda s, o, c: SL.run_life_max_stream(spark, s, o, c, max_files_per_trigger=1),
                                  f"{odd}/life_lines.parquet", scratch)
     assert_matches(SL.current_life_max(spark, out), odd, life_sql.LIFE_EXPECTANCY_REPORT)
     assert_matches(SL.quarantined_lines(spark, out), odd, life_sql.LIFE_LINE_REJECTS)
 
 
 def test_latest_merge_survives_restart(spark, odd, scratch):
-    out, _ = _stream_in_two_runs(lambda s, o, c: SS.run_latest_merge_stream(spark, s, o, c),
+    out, _ = _stream_in_two_runs(lambda s, o, c: SS.run_latest_merge_stream(spark, s, o, c, max_files_per_trigger=1),
                                  f"{odd}/listings.parquet", scratch)
     sql = f"SELECT * EXCLUDE (snapshots) FROM ({listings_sql.LISTING_LATEST_SNAPSHOT})"
     assert_matches(SS.current_latest(spark, out), odd, sql)
@@ -77,9 +77,9 @@ def test_late_row_never_replaces_newer(spark, scratch):
         spark.createDataFrame([row], LISTING_SCHEMA).write.mode("append").parquet(src)
 
     land(dt.datetime(2019, 5, 1), 100.0)
-    SS.run_latest_merge_stream(spark, src, out, ck)
+    SS.run_latest_merge_stream(spark, src, out, ck, max_files_per_trigger=1)
     land(dt.datetime(2019, 4, 1), 50.0)  # arrives later but was scraped earlier
-    SS.run_latest_merge_stream(spark, src, out, ck)
+    SS.run_latest_merge_stream(spark, src, out, ck, max_files_per_trigger=1)
     got = SS.current_latest(spark, out).collect()
     assert [(r.listing_id, r.last_scraped, r.price) for r in got] == [(7, dt.datetime(2019, 5, 1), 100.0)]
 
@@ -88,7 +88,7 @@ def test_scoring_stream_matches_saved_model(spark, odd, scratch):
     model_dir = os.path.join(scratch, "model")
     L.listing_price_model(spark, odd, model_dir=model_dir)
     model = L.load_price_model(model_dir)
-    out, _ = _stream_in_two_runs(lambda s, o, c: SS.run_scoring_stream(spark, model, s, o, c),
+    out, _ = _stream_in_two_runs(lambda s, o, c: SS.run_scoring_stream(spark, model, s, o, c, max_files_per_trigger=1),
                                  f"{odd}/listings.parquet", os.path.join(scratch, "run"))
     scored = SS.scored_rows(spark, out)
     n = len(duck(odd, "SELECT 1 FROM listings")[1])
@@ -108,7 +108,7 @@ def test_running_stream_picks_up_new_files(spark, odd, scratch):
     chunks = _chunks(f"{odd}/life_lines.parquet", 4)
     src, out, ck = (os.path.join(scratch, p) for p in ("src", "out", "ck"))
     _land(chunks[:2], src, 0)
-    query = SL.run_life_max_stream(spark, src, out, ck, processing_time="1 second")
+    query = SL.run_life_max_stream(spark, src, out, ck, processing_time="1 second", max_files_per_trigger=1)
     try:
         query.processAllAvailable()
         _land(chunks[2:], src, 2)
@@ -122,11 +122,11 @@ def test_compaction_keeps_results(spark, odd, scratch):
     chunks = _chunks(f"{odd}/book_lines.parquet", 4)
     src, out, ck = (os.path.join(scratch, p) for p in ("src", "out", "ck"))
     _land(chunks[:2], src, 0)
-    SW.run_word_count_stream(spark, src, out, ck, top_k=None)
+    SW.run_word_count_stream(spark, src, out, ck, top_k=None, max_files_per_trigger=1)
     assert SW.compact_word_counts(spark, out) == 1
     assert SW.compact_word_counts(spark, out) == 1  # a second call leaves the snapshot as it is
     _land(chunks[2:], src, 2)
-    SW.run_word_count_stream(spark, src, out, ck, top_k=None)
+    SW.run_word_count_stream(spark, src, out, ck, top_k=None, max_files_per_trigger=1)
     lines = os.path.join(scratch, "lines")
     os.makedirs(lines)
     os.symlink(f"{odd}/book_lines.parquet", os.path.join(lines, "book_lines.parquet"))
@@ -136,12 +136,12 @@ def test_compaction_keeps_results(spark, odd, scratch):
 
 
 def test_latest_merge_compaction(spark, odd, scratch):
-    out, _ = _stream_in_two_runs(lambda s, o, c: SS.run_latest_merge_stream(spark, s, o, c),
+    out, _ = _stream_in_two_runs(lambda s, o, c: SS.run_latest_merge_stream(spark, s, o, c, max_files_per_trigger=1),
                                  f"{odd}/listings.parquet", scratch)
     SS.compact_latest(spark, out)
     sql = f"SELECT * EXCLUDE (snapshots) FROM ({listings_sql.LISTING_LATEST_SNAPSHOT})"
     assert_matches(SS.current_latest(spark, out), odd, sql)
-    SL_out, _ = _stream_in_two_runs(lambda s, o, c: SL.run_life_max_stream(spark, s, o, c),
+    SL_out, _ = _stream_in_two_runs(lambda s, o, c: SL.run_life_max_stream(spark, s, o, c, max_files_per_trigger=1),
                                     f"{odd}/life_lines.parquet", os.path.join(scratch, "life"))
     SL.compact_life_max(spark, SL_out)
     assert_matches(SL.current_life_max(spark, SL_out), odd, life_sql.LIFE_EXPECTANCY_REPORT)
