@@ -15,7 +15,6 @@ counting are one shuffle.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +38,19 @@ def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes(), words.first[1:], END), words.first + np.arange(len(words.first))
 
 
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows to blocks of about ``BLOCK_BYTES`` of text, each compressed as a whole."""
+    for part in slices(batches, limit=BLOCK_BYTES):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            stream.write(part)
+        yield pa.RecordBatch.from_arrays([pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=["rows"])
+
+
+def read_block(group: pa.Table) -> pa.Table:
+    return pa.concat_tables(pa.ipc.open_stream(data.as_buffer()).read_all() for data in group["rows"])
+
+
 def block_tokens(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """As :func:`token_hashes`, for a whole block, reading a slice of its texts at a time."""
     parts = [token_hashes(column(part, "text")) for part in slices(iter(block.select(["text"]).to_batches()))]
@@ -56,7 +68,8 @@ def _questions(bits: int, order: int):
     """A block of texts to its distinct n-grams by hash partition, with their number in its training texts.
 
     Single tokens have partitions of their own, numbered below zero."""
-    def run(block: pa.Table) -> pa.Table:
+    def run(group: pa.Table) -> pa.Table:
+        block = read_block(group)
         hashes, first = block_tokens(block)
         learned = np.repeat(block["learn"].to_numpy(), np.diff(first))
         found, out = block_grams(hashes, first, order), []
@@ -68,7 +81,7 @@ def _questions(bits: int, order: int):
             number = part - (1 << bits) if kind == TOKEN_BYTES else part
             out.append((number, grams.pack_keys(distinct, bits, cuts, kind), grams.pack(counts, cuts)))
         number = np.concatenate([n for n, _, _ in out])
-        return pa.table({"part": number, "block": np.full(len(number), block["block"][0].as_py()), "keys": pa.array([k for _, keys, _ in out for k in keys], pa.binary()),
+        return pa.table({"part": number, "block": np.full(len(number), group["block"][0].as_py()), "keys": pa.array([k for _, keys, _ in out for k in keys], pa.binary()),
                          "counts": pa.array([c for _, _, counts in out for c in counts], pa.binary())})
     return run
 
@@ -103,7 +116,8 @@ def read_texts(first: np.ndarray, counts: list[np.ndarray], total: int, distinct
 
 def _scores(bits: int, order: int, total: int, distinct: int):
     """A block of texts and the answers to its questions to the score of every text."""
-    def run(block: pa.Table, answers: pa.Table) -> pa.Table:
+    def run(group: pa.Table, answers: pa.Table) -> pa.Table:
+        block = read_block(group)
         hashes, first = block_tokens(block)
         found = block_grams(hashes, first, order)
         answers = answers.sort_by("part")
@@ -140,8 +154,9 @@ def score_texts(docs: DataFrame, learn: Column, order: int = ORDER) -> DataFrame
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
     tokens = texts.where("learn").select("text").mapInArrow(_distinct_tokens, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
     total, distinct = tokens.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    size, bits = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0, grams.partition_bits(texts)
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(ceil((size + 1) / BLOCK_BYTES)))).groupBy("block")
+    bits = grams.partition_bits(texts)
+    # Both uses of the blocks read the same shuffled copy.
+    blocks = texts.mapInArrow(_blocks, "rows binary").withColumn("block", F.xxhash64("rows")).groupBy("block")
     asked = blocks.applyInArrow(_questions(bits, order), "part long, block long, keys binary, counts binary")
     answers = asked.groupBy("part").applyInArrow(_answers, "block long, part long, counts binary")
     scores = blocks.cogroup(answers.groupBy("block")).applyInArrow(_scores(bits, order, total, distinct), "doc_id long, n_tokens long, n_known long, base_score double, score double")
