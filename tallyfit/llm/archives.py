@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 VERSION = "WARC/1.1"
+VERSIONS = "WARC/1."  # how the version line of every known version begins
 GAP = "\r\n\r\n"  # between a record's header and its block, and after the block
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
@@ -58,11 +59,11 @@ def write_archive(records: DataFrame, path: str) -> None:
     def line(name: str, value: Column) -> Column:
         return F.concat(F.lit(f"{name}: "), F.regexp_replace(value.cast("string"), r"[\r\n]+", " "))
 
-    text, half = F.coalesce(F.col("payload").cast("string"), F.lit("")), len(VERSION) // 2
-    pieces = F.split(text, VERSION.replace(".", r"\."), -1)
-    joined = F.transform(pieces, lambda p, i: F.concat(F.when(i > 0, VERSION[half:]).otherwise(""), p, F.when(i < F.size(pieces) - 1, VERSION[:half]).otherwise("")))
+    text, half = F.coalesce(F.col("payload").cast("string"), F.lit("")), len(VERSIONS) // 2
+    pieces = F.split(text, VERSIONS.replace(".", r"\."), -1)
+    joined = F.transform(pieces, lambda p, i: F.concat(F.when(i > 0, VERSIONS[half:]).otherwise(""), p, F.when(i < F.size(pieces) - 1, VERSIONS[:half]).otherwise("")))
     chunks = F.concat(F.array_join(F.transform(joined, lambda c: F.concat(F.hex(F.octet_length(c)), F.lit("\r\n"), c, F.lit("\r\n"))), ""), F.lit(f"0{GAP}"))
-    cut = text.contains(VERSION)
+    cut = text.contains(VERSIONS)
     safe = F.when(~cut, text).when(F.col("http_header").isNotNull(), chunks).otherwise(F.raise_error(F.lit("a payload without HTTP header contains the version text")))
     header = F.concat("http_header", F.when(cut, "\r\nTransfer-Encoding: chunked").otherwise(""), F.lit(GAP))
     block = F.concat(F.coalesce(header, F.lit("")), safe)
@@ -91,8 +92,8 @@ def _unchunked(data: bytes) -> bytes:
 
 
 def parse_record(data: bytes) -> tuple:
-    """Fields of one record (see ``RECORD``), given without its version line."""
-    head, _, rest = data.removeprefix(f"{VERSION}\r\n".encode()).partition(GAP.encode())
+    """Fields of one record (see ``RECORD``), given with the whole version line or the end of it."""
+    head, _, rest = data.partition(b"\r\n")[2].partition(GAP.encode())
     pairs = _headers(head)
     fields = dict(pairs)
     length = fields.get("content-length", "")
@@ -127,24 +128,34 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
                 rows = [parse_record(x) for x in batch.column(0).slice(begin, 256).to_pylist() if x.strip()]
                 yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)], names=names)
 
-    lines = spark.read.option("lineSep", f"{GAP}{VERSION}\r\n").text(path)
+    lines = spark.read.option("lineSep", f"{GAP}{VERSIONS}").text(path)
     return lines.select(F.col("value").cast("binary")).mapInArrow(parse, RECORD)
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
-    """One nested row per capture: ``capture_id, response, request, metadata``.
+    """One nested row per capture: ``capture_id, response, requests, metadata``.
 
     ``response`` is the response, revisit or resource record. Requests and metadata
-    belong to the record that they name as concurrent, or that names them. A
-    request without response gives a capture with a null ``response``. Of several
-    requests the one with the smallest id is taken; ``metadata`` lists all its records."""
+    belong to the record that they name as concurrent or that names them, also where
+    a metadata record names only its request. ``requests`` and ``metadata`` list all their
+    records in order. A request without response gives a capture with a null ``response``. Records
+    without an id should not occur; each of them is a capture of its own."""
     record = F.struct(*records.columns)
     main = F.col("record_type").isin("response", "revisit", "resource")
     responses = records.where(main).select(F.col("record_id").alias("capture_id"), record.alias("response"))
-    named = responses.select(F.explode("response.concurrent_to").alias("part_id"), F.col("capture_id").alias("named_by"))
-    parts = records.where(~main).select("record_id", "record_type", F.get("concurrent_to", F.lit(0)).alias("names"), record.alias("part"))
-    parts = parts.join(named, F.col("record_id") == F.col("part_id"), "left").withColumn("capture_id", F.coalesce("named_by", "names", "record_id"))
-    sides = parts.groupBy("capture_id").agg(
-        F.min_by("part", F.when(F.col("record_type") == "request", F.col("record_id"))).alias("request"),
-        F.array_sort(F.collect_list(F.when(F.col("record_type") == "metadata", F.col("part")))).alias("metadata"))
+    parts = records.where(~main)
+    named = responses.select(F.explode("response.concurrent_to").alias("record_id"), F.col("capture_id").alias("name"))
+    links = parts.select("record_id", F.explode("concurrent_to").alias("name")).union(named).distinct()
+    direct = links.join(responses.select(F.col("capture_id").alias("name")).distinct(), "name").groupBy("record_id").agg(F.min("name").alias("direct"))
+    # Where a part belongs as far as it says itself; others may name it instead of the response.
+    own = parts.select("record_id", F.array_min("concurrent_to").alias("named")).dropDuplicates(["record_id"]).join(direct, "record_id", "left")
+    own = own.select("record_id", "direct", "named", F.coalesce("direct", "named", "record_id").alias("own"))
+    through = links.join(own.select(F.col("record_id").alias("name"), "own"), "name").groupBy("record_id").agg(F.min("own").alias("through"))
+    places = own.join(through, "record_id", "left").select("record_id", F.coalesce("direct", "through", "own").alias("capture_id"))
+
+    def listed(kind: str) -> Column:
+        return F.array_sort(F.collect_list(F.when(F.col("record_type") == kind, F.col("part"))))
+
+    placed = parts.select("record_id", "record_type", record.alias("part")).join(places, "record_id", "left")
+    sides = placed.groupBy("capture_id").agg(listed("request").alias("requests"), listed("metadata").alias("metadata"))
     return responses.join(sides, "capture_id", "full")

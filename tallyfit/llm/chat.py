@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 
 PART = "struct<type: string, text: string, ref: string, width: int, height: int, seconds: double, pages: int>"
+ATTACHMENTS = ("image", "audio", "document")
 PATCH = 28  # image pixels per token along each side
 TOKENS_PER_SECOND, TOKENS_PER_PAGE = 25, 256  # of sounds and documents
 
@@ -50,10 +51,11 @@ def flatten_parts(parts: Column) -> Column:
     """Visit the parts of a content list: a struct of ``content`` and ``attachments`` (``type, ref, tokens``, in order).
 
     Texts that follow each other are joined before they are escaped, so two harmless
-    halves cannot form a control string. A null part or text is empty. A part of
-    another type becomes a placeholder of that name without its ``<``, ``|`` and ``>``."""
+    halves cannot form a control string. A null part or text is empty. A part of an
+    unknown type becomes the placeholder ``<|attachment|>``, so no type can form a control string."""
     def visit(seen: Column, part: Column) -> Column:
-        kind = F.regexp_replace(F.coalesce(part["type"], F.lit("text")), "[<|>]", "")
+        kind = F.coalesce(part["type"], F.lit("text"))
+        kind = F.when(kind.isin("text", *ATTACHMENTS), kind).otherwise("attachment")
         mark = F.concat(F.lit("<|"), kind, F.lit("|>"))
         return F.when(kind == "text", F.struct(seen["done"].alias("done"), F.concat(seen["open"], F.coalesce(part["text"], F.lit(""))).alias("open"))
                       ).otherwise(F.struct(F.concat(seen["done"], escape(seen["open"]), mark).alias("done"), F.lit("").alias("open")))

@@ -12,10 +12,11 @@ whose links are table rows, scored by joins and aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyfit.llm.phrases import small, terms
+from tallyfit.session import stored
 from tallyfit.sources.tables import table_path
 
 # Each pattern finds the same spans as its plain form, in time linear in the text: loops
@@ -31,32 +32,60 @@ KINDS = ("email", "ip", "card", "phone")
 FOUND = "id"  # the kind of spans found by context
 
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
-BEFORE = r"([^\s]*[A-Za-z][^\s]*(?:\s+[^\sA-Za-z]+)*\s?)$"  # the last word before a span, and all signs after it
+# The last word before a span and all signs after it, read backwards from the span.
+BEFORE = r"^(\s?(?:[^\sA-Za-z]++\s++)*+[^\s]*[A-Za-z][^\s]*)"
 
 ROUNDS = 3
 TRUST = 0.8  # least share of known identifiers after a trusted pattern
-PREVIEW = 32  # one text in so many is searched first
 SUPPORT = 5  # least number of different known identifiers after it
 
-SPAN = "struct<kind: string, start: int, end: int, value: string, before: string>"
+# ``start`` and ``end`` count characters, ``from_byte`` and ``to_byte`` UTF-8 bytes; both ends are exclusive.
+SPAN = "struct<kind: string, start: int, end: int, value: string, before: string, from_byte: int, to_byte: int>"
 MARK = "\x00"  # put around matches; a NUL in the text is read as another control character
+CHUNK = 64  # numbers summed up one by one before their sum is carried on
+
+
+def bind(value: Column, body) -> Column:
+    """``body`` of ``value``, with the value computed once instead of at each use."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def running_sums(numbers: Column) -> Column:
+    """Sums of the first 0, 1, 2, ... numbers, in time linear in their count.
+
+    An array that grows by one number is copied each time, so sums are made within
+    chunks, whose own sums are few."""
+    def sums(part: Column, start: Column) -> Column:
+        return F.aggregate(part, F.array(start), lambda seen, n: F.array_append(seen, F.element_at(seen, -1) + n))
+
+    def chunk(i: Column) -> Column:
+        return F.slice(numbers, i * CHUNK + 1, CHUNK)
+
+    zero = F.lit(0).cast("int")
+    chunks = F.sequence(F.lit(0), F.floor((F.greatest(F.size(numbers), F.lit(1)) - 1) / CHUNK).cast("int"))
+    whole = F.transform(chunks, lambda i: F.aggregate(chunk(i), zero, lambda seen, n: seen + n))
+    each = bind(sums(whole, zero), lambda starts: F.transform(chunks, lambda i: bind(sums(chunk(i), F.get(starts, i)), lambda own: F.slice(own, F.lit(1), F.size(own) - 1))))
+    return F.flatten(each)
 
 
 def matches(text: Column, pattern: str | Column, kind: str, marked: str = f"{MARK}$0{MARK}") -> Column:
-    """All leftmost matches that do not overlap, as an array of ``SPAN`` (``end`` exclusive, in characters).
+    """All leftmost matches that do not overlap, as an array of ``SPAN``.
 
     ``marked`` replaces a match and says which part of it is the span."""
     pieces = F.split(F.regexp_replace(F.replace(text, F.lit(MARK), F.lit("\x01")), pattern, marked), MARK, -1)
-    none = F.struct(F.lit(0).alias("at"), F.lit("").alias("last"), F.lit(False).alias("inside"), F.array().cast(f"array<{SPAN}>").alias("spans"))
 
-    def visit(seen: Column, piece: Column) -> Column:
-        end = (seen["at"] + F.length(piece)).cast("int")
-        before = F.lower(F.regexp_extract(F.substring(seen["last"], -40, 40), BEFORE, 1))
-        span = F.struct(F.lit(kind).alias("kind"), seen["at"].alias("start"), end.alias("end"), piece.alias("value"), before.alias("before"))
-        return F.struct(end.alias("at"), piece.alias("last"), (~seen["inside"]).alias("inside"),
-                        F.when(seen["inside"], F.concat(seen["spans"], F.array(span))).otherwise(seen["spans"]).alias("spans"))
+    def spans(p: Column) -> Column:
+        places = F.struct(p.alias("pieces"), running_sums(F.transform(p, lambda x: F.length(x))).alias("at"), running_sums(F.transform(p, lambda x: F.octet_length(x))).alias("byte"))
+
+        def span(b: Column, i: Column) -> Column:
+            value, start, byte = F.get(b["pieces"], i), F.get(b["at"], i), F.get(b["byte"], i)
+            before = F.lower(F.reverse(F.regexp_extract(F.reverse(F.get(b["pieces"], i - 1)), BEFORE, 1)))
+            return F.struct(F.lit(kind).alias("kind"), start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value"), before.alias("before"),
+                            byte.alias("from_byte"), (byte + F.octet_length(value)).alias("to_byte"))
+
+        return bind(places, lambda b: F.transform(F.sequence(F.lit(1), F.size(b["pieces"]) - 2, F.lit(2)), lambda i: span(b, i)))
 
-    return F.aggregate(pieces, none, visit, lambda seen: seen["spans"])
+    return bind(pieces, lambda p: F.when(F.size(p) > 2, spans(p)).otherwise(F.array().cast(f"array<{SPAN}>")))
 
 
 def known_formats(text: Column) -> Column:
@@ -90,8 +119,23 @@ def trusted_patterns(found: DataFrame) -> DataFrame:
     return trusted
 
 
-def overlaps(span: Column, others: Column) -> Column:
-    return F.exists(others, lambda o: (o["start"] < span["end"]) & (span["start"] < o["end"]))
+def apart(spans: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows ``doc_id, s`` of ``spans`` that overlap no span of ``others``."""
+    both = others.select("doc_id", "s", F.lit(True).alias("other")).union(spans.select("doc_id", "s", F.lit(False)))
+    start, end = F.col("s.start"), F.col("s.end")
+    before = Window.partitionBy("doc_id").orderBy(start, F.col("other").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy("doc_id").orderBy(start.desc(), F.col("other").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    both = both.withColumns({"reached": F.max(F.when(F.col("other"), end)).over(before), "next": F.min(F.when(F.col("other"), start)).over(after)})
+    return both.where(~F.col("other") & F.coalesce(F.col("reached") <= start, F.lit(True)) & F.coalesce(F.col("next") >= end, F.lit(True))).select("doc_id", "s")
+
+
+def longest(spans: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows ``doc_id, s`` of both tables, but of two that overlap only one: the longer if it covers the other, else that of ``spans``."""
+    both = others.select("doc_id", "s", F.lit(True).alias("other")).union(spans.select("doc_id", "s", F.lit(False)))
+    before = Window.partitionBy("doc_id").orderBy("s.start", F.col("other").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    reached = both.withColumn("reached", F.max(F.when(F.col("other"), F.col("s.end"))).over(before))
+    left = reached.where(~F.col("other") & F.coalesce(F.col("reached") <= F.col("s.end"), F.lit(True))).select("doc_id", "s")
+    return left.union(apart(others, left))
 
 
 def followers(docs: DataFrame, trusted: DataFrame) -> DataFrame:
@@ -117,54 +161,52 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     different strings after it have a digit or a known format. A null or empty text has no spans. Rows that repeat a doc_id
     should repeat its text. An empty table gives no rows."""
     text = F.coalesce("text", F.lit(""))
-    found = docs.select("doc_id", "text", known_formats(text).alias("known"))
-    free = F.filter(F.when(text.rlike(CANDIDATE), matches(text, CANDIDATE, FOUND)), lambda c: ~overlaps(c, F.col("known")))
-    found = found.select("doc_id", "known", F.coalesce(free, F.array().cast(f"array<{SPAN}>")).alias("free")).checkpoint()
-    sides = found.select(F.explode("known").alias("s"), F.lit(True).alias("known")).union(found.select(F.explode("free"), F.lit(False)))
+    nothing = F.array().cast(f"array<{SPAN}>")
+    free = F.when(text.rlike(CANDIDATE), matches(text, CANDIDATE, FOUND)).otherwise(nothing)
+    found = docs.select("doc_id", known_formats(text).alias("known"), free.alias("free")).transform(stored)
+    once = found.where(F.size("known") + F.size("free") > 0).dropDuplicates(["doc_id"])
+    known, free = (once.select("doc_id", F.explode(side).alias("s")) for side in ("known", "free"))
+    free = apart(free, known).transform(stored)
+    sides = known.select("s", F.lit(True).alias("known")).union(free.select("s", F.lit(False)))
     trusted = trusted_patterns(sides.select("s.before", "s.value", "known"))
-    more = found.select("doc_id", F.explode("free").alias("s")).select("doc_id", "s", F.col("s.before").alias("before")).distinct()
-    more = more.join(trusted, "before").groupBy("doc_id").agg(F.array_sort(F.collect_list("s")).alias("more"))
+    after = followers(docs, trusted).select("doc_id", F.explode("after").alias("s"))
+    after = apart(after, known).transform(stored)
 
-    nothing = F.array().cast(f"array<{SPAN}>")
-    formats = found.select("doc_id", "known").dropDuplicates(["doc_id"])
-
-    def read(texts: DataFrame, patterns: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """What follows the patterns, and per pattern how many different strings do and how many look like identifiers."""
-        after = followers(texts, patterns).join(formats, "doc_id")
-        after = after.select("doc_id", F.explode(F.filter("after", lambda a: ~overlaps(a, F.col("known")))).alias("s")).checkpoint()
-        strings = after.select("s.before", "s.value", F.col("s.value").rlike("[0-9]").alias("like"))
-        strings = strings.union(sides.where("known").select("s.before", "s.value", F.lit(True)).join(patterns, "before", "left_semi")).distinct()
-        return after, strings.groupBy("before").agg(F.count_if("like").alias("n_like"), F.count(F.lit(1)).alias("n"))
-
-    # Everyday words before a number are told by a few texts, so that not all texts are searched for them.
-    _, few = read(docs.where(F.pmod(F.xxhash64("text"), F.lit(PREVIEW)) == 0), trusted)
-    plain = few.where((F.col("n") >= 20) & (F.col("n_like") < TRUST / 2 * F.col("n")))
-    after, scores = read(docs, trusted.join(plain, "before", "left_anti").checkpoint())
-    sure = scores.where(F.col("n_like") >= TRUST * F.col("n"))
-    wide = after.withColumn("before", F.col("s.before")).join(sure.select("before"), "before", "left_semi").groupBy("doc_id").agg(F.collect_list("s").alias("wide"))
-
-    found = found.join(more, "doc_id", "left").join(wide, "doc_id", "left").select("doc_id", "known", F.coalesce("more", nothing).alias("more"), F.coalesce("wide", nothing).alias("wide"))
-    # Of two readings of one place the longer stays.
-    found = found.withColumn("more", F.filter("more", lambda m: ~F.exists("wide", lambda w: (w["start"] <= m["start"]) & (m["end"] < w["end"]))))
-    free = F.filter("wide", lambda w: ~overlaps(w, F.col("more")))
-    return found.select("doc_id", F.concat("known", F.array_sort(F.concat("more", free))).alias("spans"))
+    # Per pattern, how many different strings follow it and how many look like identifiers.
+    strings = after.select("s.before", "s.value", F.col("s.value").rlike("[0-9]").alias("like"))
+    strings = strings.union(known.select("s.before", "s.value", F.lit(True)).join(trusted, "before", "left_semi")).distinct()
+    sure = strings.groupBy("before").agg(F.count_if("like").alias("n_like"), F.count(F.lit(1)).alias("n")).where(F.col("n_like") >= TRUST * F.col("n"))
 
+    def following(spans: DataFrame, patterns: DataFrame) -> DataFrame:
+        return spans.withColumn("before", F.col("s.before")).join(patterns.select("before"), "before", "left_semi").select("doc_id", "s")
 
-def redact(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """Replace the spans of ``found`` in ``text`` by their kind in brackets, as in ``[email]``; all rows and other columns stay.
+    more = longest(following(free, trusted), following(after, sure)).groupBy("doc_id").agg(F.array_sort(F.collect_list("s")).alias("more"))
+    return found.join(more, "doc_id", "left").select("doc_id", F.concat("known", F.coalesce("more", nothing)).alias("spans"))
 
-    Spans that overlap become one, named for the first."""
-    spans = found.where(F.size("spans") > 0).select(F.col("doc_id").alias("_id"), F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))).alias("_spans"))
-    spans = small(spans.dropDuplicates(["_id"]).checkpoint())
 
-    def visit(seen: Column, span: Column) -> Column:
-        new = F.concat(seen["out"], F.substring(F.col("text"), seen["at"] + 1, span["start"] - seen["at"]), F.lit("["), span["kind"], F.lit("]"))
-        return F.struct(F.greatest(seen["at"], span["end"]).alias("at"), F.when(span["start"] >= seen["at"], new).otherwise(seen["out"]).alias("out"))
+def redact(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """Replace the spans of ``found`` in ``text`` by their kind in brackets, as in ``[email]``; all rows and other columns stay.
 
-    rest = lambda seen: F.concat(seen["out"], F.substring(F.col("text"), seen["at"] + 1, F.length("text")))
-    clean = F.aggregate(F.array_sort("_spans"), F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), visit, rest)
-    joined = docs.join(spans, F.col("doc_id") == F.col("_id"), "left")
-    return joined.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(clean)).select(*docs.columns)
+    Spans that overlap become one, named for the first. A null doc_id or text is left as it is."""
+    spans = found.where(F.size("spans") > 0).select(F.col("doc_id").alias("_found_in"), F.explode("spans").alias("s"))
+    order = Window.partitionBy("_found_in").orderBy("s.from_byte", F.col("s.to_byte").desc())
+    reached = F.max("s.to_byte").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opened = spans.withColumn("opens", F.coalesce(F.col("s.from_byte") >= reached, F.lit(True)).cast("int")).withColumn("n", F.sum("opens").over(order))
+    merged = opened.distinct().groupBy("_found_in", "n").agg(F.min("s.from_byte").alias("from"), F.max("s.to_byte").alias("to"), F.max(F.when(F.col("opens") == 1, F.col("s.kind"))).alias("kind"))
+    merged = merged.groupBy("_found_in").agg(F.array_sort(F.collect_list(F.struct("from", "to", "kind"))).alias("_cuts")).transform(stored)
+
+    def piece(b: Column, cut: Column, i: Column) -> Column:
+        begin = F.when(i > 0, F.get(b["cuts"], i - 1)["to"]).otherwise(0)
+        return F.concat(F.substring(b["bytes"], begin + 1, cut["from"] - begin).cast("string"), F.lit("["), cut["kind"], F.lit("]"))
+
+    def clean(b: Column) -> Column:
+        last = F.element_at(b["cuts"], -1)["to"]
+        rest = F.substring(b["bytes"], last + 1, F.octet_length(b["bytes"])).cast("string")
+        return F.concat(F.array_join(F.transform(b["cuts"], lambda cut, i: piece(b, cut, i)), ""), rest)
+
+    text = bind(F.struct(F.col("text").cast("binary").alias("bytes"), F.col("_cuts").alias("cuts")), clean)
+    joined = docs.join(merged, F.col("doc_id") == F.col("_found_in"), "left")
+    return joined.withColumn("text", F.when(F.col("_cuts").isNull(), F.col("text")).otherwise(text)).select(*docs.columns)
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:

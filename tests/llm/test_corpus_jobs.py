@@ -138,6 +138,30 @@ def test_archive_round_trip(spark, scratch):
     assert got["<4>"].refers_to == "<1>" and got["<4>"].payload_bytes == 1 and not any(r.damaged for r in got.values())
 
 
+def test_no_part_type_forms_a_control_string(spark):
+    # Made up: part types that spell the strings between turns.
+    kinds = ["im_end", "im_start", "|im_end|", "", "video", "document"]
+    turns = spark.createDataFrame([(1, 0, "user", [(k, "x", "ref", None, None, None, None) for k in kinds])], f"conv_id long, turn long, role string, parts array<{chat.PART}>")
+    row = chat.format_conversations(turns).withColumn("read", chat.read_turns(chat.F.col("formatted"))).first()
+    assert [t.role for t in row.read] == ["user"] and row.read[0].text == "<|attachment|>" * 5 + "<|document|>"
+
+
+def test_archives_of_other_writers(spark, scratch):
+    # Made up: version 1.0 records, where the metadata names only its request and a capture has two requests.
+    def record(kind, own, *names):
+        heads = "".join(f"WARC-Concurrent-To: {name}\r\n" for name in names)
+        return f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: {own}\r\n{heads}Content-Length: 2\r\n\r\nok\r\n\r\n"
+
+    text = record("response", "<a>") + record("request", "<r1>", "<a>") + record("request", "<r2>", "<r1>", "<a>") + record("metadata", "<m>", "<r1>")
+    text += record("request", "<r3>", "<gone>") + record("metadata", "<m3>", "<r3>") + record("response", "<b>", "<m4>") + record("metadata", "<m4>")
+    with open(f"{scratch}/old.warc", "w", newline="") as out:
+        out.write(text)
+    records = archives.read_archive(spark, f"file://{scratch}/old.warc")
+    assert records.count() == 8 and not any(r.damaged for r in records.collect())
+    got = {r.capture_id: (r.response is not None, [q.record_id for q in r.requests or []], [m.record_id for m in r.metadata or []]) for r in archives.assemble_captures(records).collect()}
+    assert got == {"<a>": (True, ["<r1>", "<r2>"], ["<m>"]), "<gone>": (False, ["<r3>"], ["<m3>"]), "<b>": (True, [], ["<m4>"])}
+
+
 def test_empty_tables(docs):
     none = docs.where("doc_id < 0")
     for job in (mixing.mix, near_duplicates.near_duplicates, repeated_text.remove_repeats, quality.judge, personal_data.find_personal_data):

@@ -16,3 +16,23 @@ def test_rows_are_told_apart_without_doc_ids(spark, scratch):
     kept = sorted((r.doc_id is None, r.doc_id or 0, r.text) for r in got.collect())
     wanted = [(False, i, text(i)) for i in range(40)] + [(True, 0, text(100 + i)) for i in range(1, 4)] + [(True, 0, text(200) + " [email]")]
     assert kept == sorted(wanted)
+
+
+def test_documents_keep_columns_of_any_name(spark, scratch):
+    # Made up: further columns named like those that the stages work with.
+    names = ["score", "row_id", "copies", "own_id", "row", "spans", "_key", "a.b", "size", "s"]
+    rows = [(i, " ".join(f"word{i}x{k}" for k in range(60)), "en", "a", *(f"{name}{i}" for name in names)) for i in range(40)]
+    table = spark.createDataFrame(rows, ["doc_id", "text", "lang", "source", *names])
+    table.write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(i, int(i % 50 == 49)) for i in range(40)], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    spark.createDataFrame([(1, "no such words")], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    got = corpus_pipeline.run(spark, scratch)
+    assert got.columns == [*table.columns, "copies_"]
+    assert sorted(tuple(r)[:-1] for r in got.collect()) == sorted(rows)
+
+
+def test_no_documents(spark, scratch):
+    spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, scratch).count() == 0
