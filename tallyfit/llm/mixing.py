@@ -13,12 +13,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyfit.llm.phrases import small
 from tallyfit.operators.ranking import global_rank
 from tallyfit.sources.tables import table_path
 
 SPACES = r"[\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)  # given to the sources in code-point order, repeating
 MAX_COPIES = 3
+CORRECTIONS = 3
 
 
 def source_targets(sources: DataFrame, max_copies: int = MAX_COPIES) -> DataFrame:
@@ -50,7 +52,7 @@ def sample_copies(docs: DataFrame, max_copies: int = MAX_COPIES, seed: int = 29)
 
     A ``priority`` column, if there is one, scales a document's expected copies
     within its source (1 for all without it). The sample of a source ends where its
-    words come nearest to the target; one document then closes what is left. Every row counts as a
+    words come nearest to the target; up to ``CORRECTIONS`` documents then close what is left. Every row counts as a
     document of its own, also repeated ones; a null source is a source.
 
     A source may hold any share of the rows: they are sorted over all partitions,
@@ -77,17 +79,19 @@ def sample_copies(docs: DataFrame, max_copies: int = MAX_COPIES, seed: int = 29)
     taken = ((F.col("_whole") < max_copies)
              & (F.col("_offset") + F.col("_before") + F.col("_size") / 2 <= F.col("target") - F.col("_certain")))
     drawn = (drawn.withColumn("_before", before).join(sums, ["_key", "_part"]).withColumn("_taken", taken)
-             .select(*docs.columns, "_key", "_whole", "_taken", "_size").checkpoint())
+             .select(*docs.columns, "_key", "_whole", "_taken", "_size", F.monotonically_increasing_id().alias("_row")).checkpoint())
 
-    # The document at the cut may be long. In each source, take or leave the one document that closes most of the gap.
-    change = F.when(F.col("_taken"), -F.col("_size")).otherwise(F.col("_size"))
-    words = (F.col("_whole") + F.col("_taken").cast("int")) * F.col("size")
-    gaps = drawn.groupBy("_key").agg((F.max("target") - F.sum(words)).alias("_gap"))
-    last = (drawn.join(gaps, "_key").where(F.abs(F.col("_gap") - change) < F.abs("_gap"))
-            .groupBy("_key").agg(F.min_by("doc_id", F.struct(F.abs(F.col("_gap") - change), "doc_id")).alias("_last")))
-    taken = F.col("_taken") != F.coalesce(F.col("doc_id") == F.col("_last"), F.lit(False))
-    return (drawn.join(last, "_key", "left").withColumn("copies", (F.col("_whole") + taken.cast("int")).cast("int"))
-            .select(*docs.columns, "copies"))
+    # The document at the cut may be long. In each source, take or leave the documents that close most of the gap.
+    # There is a row per source in these tables, so no source is moved as a whole.
+    for _ in range(CORRECTIONS):
+        change = F.when(F.col("_taken"), -F.col("_size")).otherwise(F.col("_size"))
+        words = (F.col("_whole") + F.col("_taken").cast("int")) * F.col("size")
+        gaps = drawn.groupBy("_key").agg((F.max("target") - F.sum(words)).alias("_gap"))
+        closer = drawn.join(small(gaps.checkpoint()), "_key").where(F.abs(F.col("_gap") - change) < F.abs("_gap"))
+        last = closer.groupBy("_key").agg(F.min_by("_row", F.struct(F.abs(F.col("_gap") - change), "doc_id", "_row")).alias("_last"))
+        taken = F.col("_taken") != F.coalesce(F.col("_row") == F.col("_last"), F.lit(False))
+        drawn = drawn.join(small(last.checkpoint()), "_key", "left").withColumn("_taken", taken).drop("_last")
+    return drawn.withColumn("copies", (F.col("_whole") + F.col("_taken").cast("int")).cast("int")).select(*docs.columns, "copies")
 
 
 def mix(docs: DataFrame) -> DataFrame:
@@ -102,7 +106,7 @@ def mix(docs: DataFrame) -> DataFrame:
     ranked = global_rank(sources, [F.col("source").asc_nulls_last()], "_n")
     weight = F.element_at(F.array(*map(F.lit, WEIGHTS)), (F.pmod(F.col("_n") - 1, F.lit(len(WEIGHTS))) + 1).cast("int"))
     targets = source_targets(ranked.select(F.col("source").alias("_source"), "source_size", weight.alias("weight")))
-    joined = sized.join(targets.drop("weight"), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+    joined = sized.join(small(targets.drop("weight").checkpoint()), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     return sample_copies(joined)
 
 

@@ -17,7 +17,7 @@ from tallyfit.sources.tables import table_path
 BREAK = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"  # between terms, after lower-casing: all ASCII but digits and a-z
 WINDOW = 13
 START_TERMS = 2  # posting lists intersected per phrase
-SMALL_ROWS = 200_000  # a side is sent to all tasks only if it has no more rows than this
+SMALL_ROWS, SMALL_BYTES = 200_000, 64 << 20  # a side is sent to all tasks only if it has no more rows and bytes than this
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -32,8 +32,10 @@ def terms(text: Column) -> Column:
 
 
 def small(df: DataFrame) -> DataFrame:
-    """Mark a stored table for broadcast if its row count allows it; else Spark joins by shuffle."""
-    return F.broadcast(df) if df.limit(SMALL_ROWS + 1).count() <= SMALL_ROWS else df
+    """Mark a stored table for broadcast if its rows and their size as text allow it; else Spark joins by shuffle."""
+    size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+    rows, size = df.limit(SMALL_ROWS + 1).agg(F.count(F.lit(1)), F.coalesce(size, F.lit(0))).first()
+    return F.broadcast(df) if rows <= SMALL_ROWS and size <= SMALL_BYTES else df
 
 
 def build_index(docs: DataFrame, only: DataFrame | None = None) -> DataFrame:
