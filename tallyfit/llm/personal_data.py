@@ -138,8 +138,8 @@ def longest(spans: DataFrame, others: DataFrame) -> DataFrame:
     return left.union(apart(others, left))
 
 
-def followers(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """Whatever follows the patterns of ``trusted`` in each text: ``doc_id, after``, for texts that hold one.
+def holders(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """The texts that may hold patterns of ``trusted``, with one expression for a pattern of theirs and what follows it: ``doc_id, text, pattern``.
 
     Patterns meet texts by the last word of the pattern, so a text is searched only for those it may hold."""
     last = F.element_at(F.filter(terms(F.col("before")), lambda t: t.rlike("[^0-9]")), -1)
@@ -148,9 +148,17 @@ def followers(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     held = words.join(small(patterns.checkpoint()), "term").groupBy("doc_id").agg(F.array_sort(F.collect_set("before")).alias("patterns"))
     # Patterns are lower case, so none holds the sign that ends a quotation.
     either = F.array_join(F.transform("patterns", lambda p: F.concat(F.lit(r"\Q"), p, F.lit(r"\E"))), "|")
-    pattern = F.concat(F.lit(r"(?iu)((?<!\S)(?:"), either, F.lit(rf"))({VALUE})"))
-    texts = docs.select("doc_id", "text").join(small(held.checkpoint()), "doc_id").dropDuplicates(["doc_id"])
-    return texts.select("doc_id", matches(F.col("text"), pattern, FOUND, f"$1{MARK}$2{MARK}").alias("after"))
+    held = held.select("doc_id", F.concat(F.lit(r"(?iu)((?<!\S)(?:"), either, F.lit(rf"))({VALUE})")).alias("pattern"))
+    return docs.select("doc_id", "text").join(small(held.checkpoint()), "doc_id").dropDuplicates(["doc_id"])
+
+
+def strings_after(texts: DataFrame) -> DataFrame:
+    """The different strings that follow each pattern in texts of :func:`holders`: ``before, value``. The beginning of an e-mail address is none."""
+    pattern = F.concat("pattern", F.lit("(?![A-Za-z0-9._%+-]*@)"))
+    pieces = F.split(F.regexp_replace(F.replace("text", F.lit(MARK), F.lit("\x01")), pattern, F.lit(f"{MARK}$1{MARK}$2{MARK}")), MARK, -1)
+    pairs = bind(pieces, lambda p: F.transform(F.when(F.size(p) > 3, F.sequence(F.lit(1), F.size(p) - 3, F.lit(3))), lambda i: F.struct(
+        F.lower(F.get(p, i)).alias("before"), F.get(p, i + 1).alias("value"))))
+    return texts.select(F.inline(pairs)).distinct()
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -169,18 +177,20 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     free = apart(free, known).transform(stored)
     sides = known.select("s", F.lit(True).alias("known")).union(free.select("s", F.lit(False)))
     trusted = trusted_patterns(sides.select("s.before", "s.value", "known"))
-    after = followers(docs, trusted).select("doc_id", F.explode("after").alias("s"))
-    after = apart(after, known).transform(stored)
 
-    # Per pattern, how many different strings follow it and how many look like identifiers.
-    strings = after.select("s.before", "s.value", F.col("s.value").rlike("[0-9]").alias("like"))
+    # Per pattern, how many different strings follow it and how many look like identifiers. Everyday words
+    # may follow a pattern very often, so only the strings are counted before their places are looked for.
+    strings = strings_after(holders(docs, trusted)).withColumn("like", F.col("value").rlike("[0-9]"))
     strings = strings.union(known.select("s.before", "s.value", F.lit(True)).join(trusted, "before", "left_semi")).distinct()
     sure = strings.groupBy("before").agg(F.count_if("like").alias("n_like"), F.count(F.lit(1)).alias("n")).where(F.col("n_like") >= TRUST * F.col("n"))
+    sure = sure.select("before").transform(stored)
+    after = holders(docs, sure).select("doc_id", F.explode(matches(F.col("text"), F.col("pattern"), FOUND, f"$1{MARK}$2{MARK}")).alias("s"))
+    after = apart(after, known)
 
     def following(spans: DataFrame, patterns: DataFrame) -> DataFrame:
         return spans.withColumn("before", F.col("s.before")).join(patterns.select("before"), "before", "left_semi").select("doc_id", "s")
 
-    more = longest(following(free, trusted), following(after, sure)).groupBy("doc_id").agg(F.array_sort(F.collect_list("s")).alias("more"))
+    more = longest(following(free, trusted), after).groupBy("doc_id").agg(F.array_sort(F.collect_list("s")).alias("more"))
     return found.join(more, "doc_id", "left").select("doc_id", F.concat("known", F.coalesce("more", nothing)).alias("spans"))
 
 
