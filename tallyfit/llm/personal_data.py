@@ -38,6 +38,7 @@ BEFORE = r"^(\s?(?:[^\sA-Za-z]++\s++)*+[^\s]*[A-Za-z][^\s]*)"
 ROUNDS = 3
 TRUST = 0.8  # least share of known identifiers after a trusted pattern
 SUPPORT = 5  # least number of different known identifiers after it
+LABEL = 0.5  # least share of a word's places before digits, signs or addresses, for a pattern to take words of any kind
 
 # ``start`` and ``end`` count characters, ``from_byte`` and ``to_byte`` UTF-8 bytes; both ends are exclusive.
 SPAN = "struct<kind: string, start: int, end: int, value: string, before: string, from_byte: int, to_byte: int>"
@@ -138,6 +139,20 @@ def longest(spans: DataFrame, others: DataFrame) -> DataFrame:
     return left.union(apart(others, left))
 
 
+def labels(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """The patterns of ``trusted`` that may be labels, as in ``phone: ``: ``before``.
+
+    The word of a label mostly stands before a digit, a sign or an address, an everyday
+    word before other words. Words are counted as they are written, with their signs, so
+    one count serves all patterns. Patterns that touch what follows them always stay."""
+    followed = F.regexp_replace(F.lower("text"), r"\s++(?=\S*[0-9@]|[^\s\p{L}]++(?!\S))", "\x01 ")
+    words = docs.select(F.explode(F.split(followed, r"\s+")).alias("word"))
+    words = words.groupBy(F.rtrim("word", F.lit("\x01")).alias("word")).agg(F.count(F.lit(1)).alias("n"), F.count_if(F.endswith("word", F.lit("\x01"))).alias("n_before"))
+    parts = F.split("before", r"\s+", 2)
+    own = trusted.select("before", F.when(F.size(parts) > 1, F.get(parts, F.lit(0))).alias("word"))
+    return own.join(words, "word", "left").where(F.col("n").isNull() | (F.col("n_before") >= LABEL * F.col("n"))).select("before")
+
+
 def holders(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """The texts that may hold patterns of ``trusted``, with one expression for a pattern of theirs and what follows it: ``doc_id, text, pattern``.
 
@@ -180,8 +195,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     # Per pattern, how many different strings follow it and how many look like identifiers. Everyday words
     # may follow a pattern very often, so only the strings are counted before their places are looked for.
-    strings = strings_after(holders(docs, trusted)).withColumn("like", F.col("value").rlike("[0-9]"))
-    strings = strings.union(known.select("s.before", "s.value", F.lit(True)).join(trusted, "before", "left_semi")).distinct()
+    possible = labels(docs, trusted).transform(stored)
+    strings = strings_after(holders(docs, possible)).withColumn("like", F.col("value").rlike("[0-9]"))
+    strings = strings.union(known.select("s.before", "s.value", F.lit(True)).join(possible, "before", "left_semi")).distinct()
     sure = strings.groupBy("before").agg(F.count_if("like").alias("n_like"), F.count(F.lit(1)).alias("n")).where(F.col("n_like") >= TRUST * F.col("n"))
     sure = sure.select("before").transform(stored)
     after = holders(docs, sure).select("doc_id", F.explode(matches(F.col("text"), F.col("pattern"), FOUND, f"$1{MARK}$2{MARK}")).alias("s"))
