@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyfit.llm.tokens import PUNCTUATION, SPACES, Words, column, find_words, mix, range_hashes, slices, window_hashes, window_starts
@@ -23,6 +23,7 @@ from tallyfit.sources.tables import table_path
 
 COMMON_WORD = 0.005  # share of a language's words that makes a word common: at most 200 are
 REFERENCE_TEXTS, REFERENCE_WORDS = 20, 10_000  # languages with fewer texts (of CLASS_CHARS) or words are not judged by it
+STEPS = 10_000  # steps in which shares of a character class are counted
 CLASS_LIMIT, WORD_LIMIT = 0.18, 0.35  # largest distance from the reference
 CLASS_CHARS, WORD_WORDS = 200, 50  # texts with fewer characters or words are not judged by it
 MIN_WORDS, REPEAT_PERCENT = 10, 20
@@ -48,12 +49,9 @@ def class_counts(words: Words) -> np.ndarray:
 
 
 def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per language and slice: character classes (items 0 to 6), words (item 7), texts (item 8), and the counts of frequent words.
+    """Per language and slice: words (item -1), judged texts (item -2), a histogram of the texts' shares of each character class, and the count of every word.
 
-    A class counts by its median share over the slice's texts, in millionths and times
-    their number, so that odd texts do not move the reference. A word below a tenth of
-    ``COMMON_WORD`` in a slice is left out there, so a word's share is at most that
-    much too low."""
+    All are plain counts, so their sums don't depend on how texts are dealt over tasks."""
     for batch in slices(batches, limit=4 << 20):
         words = find_words(column(batch, "text"), PUNCTUATION, lower=True)
         langs = column(batch, "lang").fill_null("").dictionary_encode()
@@ -61,33 +59,35 @@ def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes, hashes, owner = class_counts(words), words.hashes().view(np.int64), codes[words.text_of]
         for code, name in enumerate(names):
             own, counts = np.unique(hashes[owner == code], return_counts=True)
-            total, texts = int(counts.sum()), classes[(codes == code) & (classes.sum(axis=1) >= CLASS_CHARS)]
-            median = np.median(texts / texts.sum(axis=1, keepdims=True), axis=0) if len(texts) else np.zeros(N_CLASSES)
-            frequent = counts >= total * COMMON_WORD / 10
-            items = np.concatenate([np.arange(9), own[frequent]])
-            sums = np.concatenate([np.rint(median * 1e6).astype(np.int64) * len(texts), [total, len(texts)], counts[frequent]])
-            yield pa.RecordBatch.from_arrays([pa.array([name] * len(items)), pa.array(np.arange(len(items)) >= 9), pa.array(items), pa.array(sums)],
+            texts = classes[(codes == code) & (classes.sum(axis=1) >= CLASS_CHARS)]
+            steps = np.rint(STEPS * texts / texts.sum(axis=1, keepdims=True)).astype(np.int64)
+            steps, step_counts = np.unique(steps + np.arange(N_CLASSES) * (STEPS + 1), return_counts=True)
+            items, sums = np.concatenate([[-1, -2], steps, own]), np.concatenate([[counts.sum(), len(texts)], step_counts, counts])
+            yield pa.RecordBatch.from_arrays([pa.array([name] * len(items)), pa.array(np.arange(len(items)) >= 2 + len(steps)), pa.array(items, pa.int64()), pa.array(sums, pa.int64())],
                                              names=["lang", "word", "item", "n"])
 
 
 def language_references(docs: DataFrame) -> DataFrame:
     """A row per language: ``lang, shares, common, common_shares``.
 
-    These are the shares of the character classes, the hashes of its common words in
-    order, and their shares. What a language has too little text for is null. A null
-    ``lang`` is the empty one."""
-    counts = docs.select("text", "lang").mapInArrow(_totals, "lang string, word boolean, item long, n long")
-    counts = counts.groupBy("lang", "word", "item").agg(F.sum("n").alias("n")).checkpoint()
-
-    plain = counts.where("not word").groupBy("lang").agg(F.map_from_entries(F.collect_list(F.struct("item", "n"))).alias("n_of"))
-    item = lambda i: F.col("n_of")[F.lit(i).cast("long")]
-    classes = F.array(*map(item, range(N_CLASSES)))
-    total = sum(map(item, range(N_CLASSES)), F.lit(0))
-    sizes = plain.select("lang", item(7).alias("words"), F.when((item(8) >= REFERENCE_TEXTS) & (total > 0), F.transform(classes, lambda n: n / total)).alias("shares"))
-
-    often = counts.where("word").join(sizes.select("lang", "words"), "lang").where((F.col("words") >= REFERENCE_WORDS) & (F.col("n") >= COMMON_WORD * F.col("words")))
+    These are the median shares of the character classes, which odd texts do not move,
+    the hashes of its common words in order, and their shares. What a language has too
+    little text for is null. A null ``lang`` is the empty one."""
+    counts = docs.select("text", "lang").mapInArrow(_totals, "lang string, word boolean, item long, n long").groupBy("lang", "word", "item").agg(F.sum("n").alias("n"))
+    # A common word of a language with enough words occurs at least this often.
+    counts = counts.where(~F.col("word") | (F.col("n") >= COMMON_WORD * REFERENCE_WORDS)).transform(stored)
+    plain = counts.where("not word")
+    sizes = plain.groupBy("lang").agg(*(F.max(F.when(F.col("item") == item, F.col("n"))).alias(name) for item, name in ((-1, "words"), (-2, "texts"))))
+
+    steps = plain.where("item >= 0").select("lang", F.floor(F.col("item") / (STEPS + 1)).alias("class"), (F.col("item") % (STEPS + 1)).alias("step"), "n")
+    steps = steps.withColumn("reached", F.sum("n").over(Window.partitionBy("lang", "class").orderBy("step")))
+    medians = steps.join(sizes, "lang").where((F.col("texts") >= REFERENCE_TEXTS) & (2 * F.col("reached") >= F.col("texts"))).groupBy("lang", "class").agg(F.min("step").alias("step"))
+    shares = medians.groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("class", "step")))["step"].alias("steps"), F.sum("step").alias("total")).where("total > 0")
+    shares = shares.select("lang", F.transform("steps", lambda step: step / F.col("total")).alias("shares"))
+
+    often = counts.where("word").join(sizes, "lang").where((F.col("words") >= REFERENCE_WORDS) & (F.col("n") >= COMMON_WORD * F.col("words")))
     common = often.groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("item", (F.col("n") / F.col("words")).alias("share")))).alias("common"))
-    return sizes.join(common, "lang", "left").select("lang", "shares", F.col("common.item").alias("common"), F.col("common.share").alias("common_shares"))
+    return sizes.join(shares, "lang", "left").join(common, "lang", "left").select("lang", "shares", F.col("common.item").alias("common"), F.col("common.share").alias("common_shares"))
 
 
 def js_distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:

@@ -111,6 +111,12 @@ def test_quality_judges_each_language_by_itself(spark):
     assert got[61].word_distance > quality.WORD_LIMIT and not got[61].kept
 
 
+def test_quality_does_not_depend_on_partitions(spark):
+    rows = spark.range(300).selectExpr("id as doc_id", "repeat(concat('Word', id % 7, ' and the ', id % 11, '. '), int(20 + id % 90)) as text", "concat('l', id % 2) as lang")
+    one, many = (quality.language_references(rows.repartition(n)).orderBy("lang").collect() for n in (1, 40))
+    assert one == many and len(one) == 2 and all(len(r.shares) == quality.N_CLASSES and r.common for r in one)
+
+
 def test_toxicity_learns_a_word(spark):
     rows = spark.range(400).selectExpr("id as doc_id", "concat('plain text number ', id % 50, if(id % 4 = 0, ' vile', ' kind')) as text")
     labels = rows.selectExpr("doc_id", "int(doc_id % 4 = 0) as toxic")
