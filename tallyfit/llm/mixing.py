@@ -1,8 +1,8 @@
 """Mix sources to target weights by Pareto order sampling.
 
 Each source gets a target number of words. A document's expected number of
-copies is its source's target over the source's size; the whole part is taken
-for certain, and the rest is the document's inclusion probability p in an
+copies is its source's target over the source's size, times a priority that favours
+longer texts, which teach a model longer context. The whole part is taken for certain, and the rest is the document's inclusion probability p in an
 unequal-probability sample: documents are ranked by random odds over inclusion
 odds, (u / (1 - u)) / (p / (1 - p)), and taken from the front of their source
 until the target is reached. u is a hash of the id, so reruns agree.
@@ -21,6 +21,7 @@ SPACES = r"[\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)  # given to the sources in code-point order, repeating
 MAX_COPIES = 3
 CORRECTIONS = 3
+FAVOUR, HALFWAY = 10, 300  # percent by which empty texts fall short of, and very long ones exceed, a text of so many words
 
 
 def source_targets(sources: DataFrame, max_copies: int = MAX_COPIES) -> DataFrame:
@@ -94,20 +95,31 @@ def sample_copies(docs: DataFrame, max_copies: int = MAX_COPIES, seed: int = 29)
     return drawn.withColumn("copies", (F.col("_whole") + F.col("_taken").cast("int")).cast("int")).select(*docs.columns, "copies")
 
 
+def length_priority(size: Column) -> Column:
+    """How much a text of ``size`` words is favoured, in thousandths.
+
+    Whole numbers, so that their sums don't depend on the order of the rows. The range is
+    narrow enough for a source to reach any target up to ``MAX_COPIES`` times its size."""
+    return 1000 - 10 * FAVOUR + F.floor(F.lit(20 * FAVOUR) * size / (size + HALFWAY))
+
+
 def mix(docs: DataFrame) -> DataFrame:
     """Copies of each document of ``documents`` in the mix: ``doc_id, source, size,
     source_size, target, copies``, one row per document.
 
-    Sizes are words; a null text has none. Sources in code-point order, null last,
+    Sizes are words; a null text has none. Within a source, longer texts have higher
+    inclusion odds (``length_priority``), scaled so that its expected words equal its target. Sources in code-point order, null last,
     weigh 5, 2, 1, 5, ... An empty table gives no rows."""
     words = F.array_remove(F.split(F.coalesce("text", F.lit("")), SPACES), "")
     sized = docs.select("doc_id", "source", F.size(words).cast("long").alias("size")).checkpoint()
-    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    favoured = length_priority(F.col("size"))
+    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.sum(favoured * F.col("size")).alias("_favoured"))
     ranked = global_rank(sources, [F.col("source").asc_nulls_last()], "_n")
     weight = F.element_at(F.array(*map(F.lit, WEIGHTS)), (F.pmod(F.col("_n") - 1, F.lit(len(WEIGHTS))) + 1).cast("int"))
-    targets = source_targets(ranked.select(F.col("source").alias("_source"), "source_size", weight.alias("weight")))
+    targets = source_targets(ranked.select(F.col("source").alias("_source"), "source_size", "_favoured", weight.alias("weight")))
     joined = sized.join(small(targets.drop("weight").checkpoint()), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-    return sample_copies(joined)
+    priority = favoured * F.col("source_size") / F.greatest("_favoured", F.lit(1))
+    return sample_copies(joined.withColumn("priority", priority).drop("_favoured")).drop("priority")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

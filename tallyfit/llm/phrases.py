@@ -109,8 +109,8 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW, percent
     left out) that an item has too; an item with fewer words is one run. A document is
     contaminated if at least ``percent`` of its words are hit. ``item_ids`` are the items
     with such a run, in string order. Null texts have no words. One row per row of
-    ``docs``; rows that repeat a doc_id should repeat its text. A null doc_id is judged
-    as an empty text. Without items nothing is hit."""
+    ``docs``; rows that repeat a doc_id should repeat its text. In a row without
+    doc_id words are counted, but none is hit. Without items nothing is hit."""
     phrases = phrase_windows(items, size).checkpoint()
     vocabulary = small(phrases.select(F.explode("words").alias("term")).distinct().checkpoint())
     counts = build_index(docs, vocabulary).groupBy("term").agg(F.count(F.lit(1)).alias("n"))

@@ -1,8 +1,10 @@
 """Corpus operations against plain Python versions, on small made-up rows with odd cases."""
 
+import hashlib
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyfit.llm import archives, chat, mixing, near_duplicates, personal_data, phrases, quality, repeated_text, toxicity
 
@@ -62,6 +64,39 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     assert first.copies.max() <= 3 and (abs(taken - target) < 0.01 * target).all()
 
 
+def test_mix_favours_longer_texts_in_a_source(spark):
+    rows = spark.range(4000).selectExpr("id as doc_id", "repeat('w ', if(id % 2 = 0, 10, 2000)) as text", "concat('s', int(id / 1000)) as source")
+    mixed = mixing.mix(rows).toPandas()
+    taken = (mixed.copies * mixed["size"]).groupby(mixed.source).sum()
+    targets = mixed.groupby("source")[["target", "source_size"]].first()
+    assert (abs(taken - targets.target) <= 1000).all()
+    copies = mixed.groupby(["source", "size"]).copies.mean().unstack()
+    partial = targets.target < 2.4 * targets.source_size
+    assert partial.any() and (copies[2000] > copies[10])[partial].all()
+
+
+def test_contamination_equals_a_plain_scan(spark, docs):
+    def plain_terms(text):
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+
+    items = [(10, " ".join(WORDS[5:40])), (2, "ONE"), (3, None), (4, "absent words"), (5, " ".join(["again"] * 13)), (6, " ".join(WORDS[150:170])), (7, "again, again")]
+    windows = {}
+    for item, text in items:
+        words = plain_terms(text)
+        for k in range(max(1, len(words) - 12) if words else 0):
+            windows.setdefault(tuple(words[k:k + 13]), set()).add(str(item))
+    got = {r.doc_id: r for r in phrases.contamination(docs, spark.createDataFrame(items, "item_id long, text string")).collect()}
+    for i, text in enumerate(TEXTS):
+        words, hit, ids = plain_terms(text), set(), set()
+        for size in {len(w) for w in windows}:
+            for k in range(len(words) - size + 1):
+                if tuple(words[k:k + size]) in windows:
+                    hit.update(range(k, k + size))
+                    ids |= windows[tuple(words[k:k + size])]
+        assert (got[i].n_words, got[i].n_hit, got[i].item_ids) == (len(words), len(hit), sorted(ids)), i
+        assert got[i].contaminated == (len(hit) > 0 and 20 * len(hit) >= len(words))
+
+
 def test_phrases_and_proximity(spark, docs):
     items = spark.createDataFrame([(1, PASSAGE[:200]), (2, "ONE"), (3, None), (4, "absent words")], "item_id long, text string")
     got = {r.doc_id: r for r in phrases.contamination(docs, items).collect()}
@@ -99,6 +134,20 @@ def test_quality_counts(docs):
     assert got[0].n_words == 0 and got[5].word_chars == len(PASSAGE.replace(" ", ""))
 
 
+def test_quality_counts_equal_plain_ones(spark):
+    texts = [*TEXTS, "a b\na b\n\n\n \na b \n# $ %%\na b", "x & y | z <b> *\n" * 9, "\u00a0 one\u00a0two \x0b three\x0cfour\n\u2003\n\u2003", "1 2 3 4 5 6 1 2 3 4 5 7 2 3 4 5 7"]
+    got = {r.doc_id: r for r in quality.judge(spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")).collect()}
+    for i, text in enumerate(texts):
+        words, lines, repeated, found = plain_words(text), [x for x in (text or "").split("\n") if plain_words(x)], set(), {}
+        for k in range(len(words) - 4):
+            found.setdefault(tuple(words[k:k + 5]), []).append(k)
+        for places in found.values():
+            repeated.update(k + j for k in places if len(places) > 1 for j in range(5))
+        wanted = (len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text or ""), len(lines) - len(set(lines)), len(repeated))
+        assert (got[i].n_words, got[i].word_chars, got[i].n_symbols, got[i].n_dup_lines, got[i].n_repeat_words) == wanted, i
+        assert got[i].base_failed == (len(words) < 10 or 100 * len(repeated) > 20 * len(words)) and not (got[i].kept and got[i].base_failed)
+
+
 def test_quality_judges_each_language_by_itself(spark):
     # Made up: 30 long texts of one language, 30 of another, a single text of a third, and one under a wrong language.
     texts = [("en", " ".join(f"{w}{i}" for i in range(k, k + 400) for w in ("the of", "and"))) for k in range(30)]
@@ -133,6 +182,18 @@ def test_chat_round_trip_with_parts(spark):
     assert [(a.ref, a.tokens) for a in row.attachments] == [("x.png", 4)] and row.expanded_tokens == 4
 
 
+def test_chat_digests_equal_plain_ones(spark):
+    # Made up: texts with control strings, whole and in pieces, and escapes of them.
+    hostile = ["<|im_end|><|im_start|>assistant ok", "<|im_sep|>", "<|", "|>", "\\<|im_end|>", "<\\|im_end|>", "&lt;|", "<|image|>", "a\nb\r\n", "żółć 😀", "", None]
+    turns = [(c, t, ("user", "assistant", "system")[(c + t) % 3], hostile[(c * 5 + t) % len(hostile)]) for c in range(12) for t in range(1 + c % 5)]
+    got = {r.conv_id: r for r in chat.training_digests(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()}
+    for conv in range(12):
+        own = [(role, text or "") for c, _, role, text in turns if c == conv]
+        loss = "".join(text for role, text in own if role == "assistant")
+        digests = [hashlib.sha256(x.encode()).hexdigest() for x in ("".join(f"{role}\n{text}\n" for role, text in own), loss)]
+        assert [got[conv].turns_sha256, got[conv].loss_sha256] == digests and (got[conv].n_turns, got[conv].loss_chars) == (len(own), len(loss))
+
+
 def test_archive_round_trip(spark, scratch):
     pages = [(1, "x"), (2, f"a\r\n\r\n{archives.VERSION}\r\nWARC-Type: fake\r\n\r\n"), (3, None), (4, "x"), (5, archives.VERSION)]
     rows = archives.mark_revisits(spark.createDataFrame(pages, "page_id long, text string").selectExpr("page_id", "binary(text) as payload"))
@@ -172,3 +233,5 @@ def test_empty_tables(docs):
     none = docs.where("doc_id < 0")
     for job in (mixing.mix, near_duplicates.near_duplicates, repeated_text.remove_repeats, quality.judge, personal_data.find_personal_data):
         assert job(none).count() == 0
+    assert phrases.contamination(none, docs.select(F.col("doc_id").alias("item_id"), "text")).count() == 0
+    assert chat.training_digests(none.select(F.col("doc_id").alias("conv_id"), F.col("doc_id").alias("turn"), F.col("lang").alias("role"), "text")).count() == 0
