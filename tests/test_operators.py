@@ -8,7 +8,7 @@ from tallyfit.operators import regression as R
 from tallyfit.operators.counting import top_k, top_k_per_group
 from tallyfit.operators.histogram import histogram
 from tallyfit.operators.profiles import column_profile, duplicate_rows
-from tallyfit.operators.ranking import global_rank
+from tallyfit.operators.ranking import global_rank, rank_within
 from tallyfit.operators.sketches import frequent_items
 from tallyfit.operators.splits import hash_bucket
 
@@ -55,6 +55,15 @@ def test_global_rank_is_dense_and_ordered(spark):
     assert [r.v for r in ranked] == sorted((r.v for r in rows), reverse=True)
 
 
+def test_ranks_of_many_rows_and_of_one_large_group(spark):
+    n = 200_000
+    df = spark.range(0, n, numPartitions=9).select((F.col("id") * 7919 % n).alias("v"), F.when(F.col("id") % 3 > 0, F.col("id") % 7).alias("g"))
+    ranked = global_rank(df, [F.col("v").desc()])
+    assert ranked.where(F.col("rank") == n - F.col("v")).count() == n
+    rows = rank_within(df, ["g"], [F.col("v").asc()]).toPandas()
+    assert len(rows) == n and (rows.groupby("g", dropna=False).v.rank() == rows["rank"]).all()
+
+
 def test_top_k_and_per_group(spark):
     df = spark.createDataFrame([("g", "b", 2), ("g", "a", 2), ("g", "c", 1), ("h", "z", 5)], "g string, word string, n long")
     order = [F.col("n").desc(), F.col("word").asc()]
@@ -106,7 +115,6 @@ def test_category_encoding_hand_case(spark, values):
 
 
 def test_rank_within_groups_spanning_partitions(spark):
-    from tallyfit.operators.ranking import rank_within
     df = spark.range(0, 3000, numPartitions=5).select(
         F.when(F.col("id") < 2500, "big").otherwise(F.concat(F.lit("g"), (F.col("id") % 7).cast("string"))).alias("g"),
         (F.col("id") * 7919 % 3000).alias("v"))
