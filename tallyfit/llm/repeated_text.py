@@ -100,7 +100,11 @@ def _listed(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _pieces(length: int, shards: int):
-    """Batches of (doc_id, text, wanted, crowded) to the words of the wanted segments, each with its shard."""
+    """Batches of (doc_id, text, wanted, crowded) to the words of the wanted segments, each with its shard.
+
+    Of the documents of a slice that share a window of a crowded segment, only the first sends its
+    words. The others leave without words, as windows that an earlier document has, so that a
+    passage of very many documents doesn't fill one shard with its copies."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(b.filter(column(b, "wanted").is_valid()) for b in batches):
             words = find_words(column(batch, "text"))
@@ -109,6 +113,12 @@ def _pieces(length: int, shards: int):
             whole, split = (np.flatnonzero(np.isin(keys, _salted(values.view(np.uint64), text)))
                             for values, text in (_listed(column(batch, name)) for name in ("wanted", "crowded")))
             parts = [found.parts(whole, PIECE), found.parts(split, 1)]
+            single = parts[1][0]
+            ids, holder = column(batch, "doc_id").to_numpy(), words.text_of[found.starts[single]]
+            order = np.lexsort((single, ids[holder], found.windows[single]))
+            new = np.append(True, np.diff(found.windows[single][order]) != 0)[:len(order)]
+            later = order[ids[holder][order] > ids[holder][order][np.flatnonzero(new)][np.cumsum(new) - 1]]
+            parts[1] = tuple(part[order[new]] for part in parts[1])
             window, count = (np.concatenate(both) for both in zip(*parts, strict=True))
             begin = found.starts[window]
             deal = np.where(np.arange(len(window)) < len(parts[0][0]), found.anchors[window], found.windows[window]) % np.uint64(shards)
@@ -116,12 +126,20 @@ def _pieces(length: int, shards: int):
             content = [found.hashes[b:b + n + length - 1].tobytes() for b, n in zip(begin, count, strict=True)]
             yield pa.RecordBatch.from_arrays([pa.array(deal.astype(np.int32)), column(batch, "doc_id").take(pa.array(text)), pa.array(begin - words.first[text]), pa.array(content, pa.binary())],
                                              names=["shard", "doc_id", "start", "words"])
+            if len(later):
+                begin, owner = found.starts[single[later]], ids[holder[later]]
+                yield pa.RecordBatch.from_arrays([pa.array((owner % shards).astype(np.int32)), pa.array(owner), pa.array(begin - words.first[holder[later]]), pa.nulls(len(later), pa.binary())],
+                                                 names=["shard", "doc_id", "start", "words"])
     return run
 
 
 def _search(length: int):
     """A shard's pieces to the windows that an earlier document has: (doc_id, start)."""
     def run(pieces: pa.Table) -> pa.Table:
+        answered = pieces.filter(pc.is_null(pieces["words"])).select(["doc_id", "start"]).rename_columns(["doc_id", "value"])
+        pieces = pieces.filter(pc.is_valid(pieces["words"]))
+        if not pieces.num_rows:
+            return answered
         content = pieces["words"].to_pylist()
         words = np.frombuffer(b"".join(content), dtype=np.uint64)
         first = np.cumsum([0, *(len(c) // 8 for c in content)])
@@ -132,7 +150,7 @@ def _search(length: int):
         piece = np.repeat(np.arange(len(docs)), np.diff(first))
         earlier = np.flatnonzero((groups >= 0) & (owner[groups] < docs[piece]))
         own = piece[earlier]
-        return pa.table({"doc_id": docs[own], "value": starts[own] + earlier - first[own]})
+        return pa.concat_tables([answered, pa.table({"doc_id": docs[own], "value": starts[own] + earlier - first[own]}, schema=answered.schema)])
     return run
 
 

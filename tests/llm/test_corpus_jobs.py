@@ -3,6 +3,8 @@
 import hashlib
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,6 +57,22 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert [got[i].n_shingles for i in range(len(TEXTS))] == [len(s) for s in sets]
 
 
+def test_crowded_passages_are_searched_once(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    shared = " ".join(f"s{i}" for i in range(30))  # made-up texts around one common passage
+    texts = [" ".join([*(f"a{x}" for x in rng.integers(10**6, size=25)), shared, *(f"b{x}" for x in rng.integers(10**6, size=25))]) for _ in range(40)]
+    monkeypatch.setattr(repeated_text, "CROWDED", 3)
+    got = {r.doc_id: r.n_removed for r in repeated_text.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)).collect()}
+    assert got == {i: 30 if i else 0 for i in range(40)}
+
+    found = repeated_text.Segments(repeated_text.find_words(pa.array(texts)), 20)
+    keys = [found.key[found.text == i].view(np.int64).tolist() for i in range(40)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(40)), "text": texts, "wanted": pa.array([[]] * 40, pa.list_(pa.int64())), "crowded": keys})
+    sent = pa.Table.from_batches(repeated_text._pieces(20, 7)(iter([batch])))
+    words = [w for w in sent["words"].to_pylist() if w is not None]
+    assert len(words) == len(set(words)) == len(set(found.windows.tolist()))
+
+
 def test_mix_meets_targets_and_repeats_itself(spark):
     rows = spark.range(3000).selectExpr("id as doc_id", "repeat('w ', int(1 + id % 97)) as text", "concat('s', id % 4) as source")
     first = mixing.mix(rows).toPandas().sort_values("doc_id", ignore_index=True)
