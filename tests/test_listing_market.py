@@ -85,6 +85,12 @@ def test_distance_across_poles_and_the_date_line(spark):
     assert {tuple(r) for r in got.collect()} == wanted and (1, 2) in wanted and (3, 4) in wanted and (6, 7) in wanted
 
 
+def test_nearby_places_are_not_broadcast(spark):
+    places = spark.range(10).selectExpr("id", "10.0D as latitude", "id / 1000 as longitude", "'x' as kind")
+    plan = within_distance(places, 300, ["kind"], [])._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_tuning_against_numpy(spark, odd, scratch):
     strengths = [0.01, 1.0]
     table = L.listing_price_model_tuning(spark, odd, strengths, model_dir=f"{scratch}/model").collect()
