@@ -253,3 +253,12 @@ def test_independent_columns(spark):
     rng = np.random.default_rng(5)
     rows = [(Vectors.dense([1.0, a, b, a + b, c]),) for a, b, c in rng.normal(size=(50, 3))]
     assert FT.independent_columns(spark.createDataFrame(rows, ["features"])) == [1, 2, 4]
+
+
+def test_fit_with_more_category_values_than_a_matrix_could_hold(spark):
+    # Made up: most rows have a zip code of their own, as long codes do.
+    rows = spark.range(40_000).selectExpr("if(id % 4 = 0, 'common', concat('z', id)) as zip", "concat('k', id % 3) as kind", "double(id * 7919 % 101) as x")
+    rows = rows.withColumn("price", 5 + 2 * F.col("x") + F.when(F.col("kind") == "k1", 30.0).otherwise(0.0) + F.when(F.col("zip") == "common", 7.0).otherwise(0.0))
+    model = FT.fit_price_pipeline(FT.FeatureSpec(["zip", "kind"], ["x"], []), rows)
+    assert model.stages[-1].numFeatures < 10
+    assert model.transform(rows).agg(F.max(F.abs(F.col("prediction") - F.col("price")))).first()[0] < 1e-6
