@@ -8,12 +8,11 @@ a partial aggregate followed by one shuffle on its keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfit.functions import words as W
 from tallyfit.operators.counting import count_by, top_k, top_k_per_group
-from tallyfit.operators.ranking import rank_within
 
 
 def word_order():
@@ -67,21 +66,25 @@ def bigram_counts(lines: DataFrame) -> DataFrame:
 def phrase_hashes(lines: DataFrame, group: str, order: str, size: int = 5, block: int = 1000) -> DataFrame:
     """The distinct runs of ``size`` consecutive Unicode words of every group, across its lines in ``order``: ``group, phrase`` (a 64-bit hash).
 
-    Lines are numbered and dealt into blocks of ``block``, each with the next lines that its
-    last runs may reach into, so that a long text is spread over tasks."""
-    worded = lines.select(group, order, W.unicode_words("value").alias("words")).where(F.size("words") > 0)
-    numbered = rank_within(worded, [group], [F.col(order)], "_n").withColumn("_n", F.col("_n") - 1)
-    own = F.floor(F.col("_n") / block)
-    # A run ends within the next size - 1 lines, as each has a word.
-    blocks = F.when((F.col("_n") % block < size - 1) & (own > 0), F.array(own, own - 1)).otherwise(F.array(own))
-    dealt = numbered.select(group, F.explode(blocks).alias("_block"), F.struct("_n", "words").alias("line"))
-    gathered = dealt.groupBy(group, "_block").agg(F.array_sort(F.collect_list("line")).alias("lines"))
-    inside = F.filter("lines", lambda line: line["_n"] < (F.col("_block") + 1) * block)
-    starts = F.aggregate(inside, F.lit(0), lambda n, line: n + F.size(line["words"]))
-    texts = gathered.select(group, F.flatten("lines.words").alias("words"), starts.alias("starts"))
-    last = F.least("starts", F.size("words") - size + 1)
-    runs = F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice("words", i, size)))
-    return texts.where(last > 0).select(group, F.explode(runs).alias("phrase")).distinct()
+    ``order`` is the number of a line; lines equal in group and number count once. Every
+    ``block`` numbers form a block, so that a long text is spread over tasks, and each block gets the
+    next blocks' first words, which its last runs may reach into. The result is partitioned by phrase."""
+    dealt = lines.select(group, F.floor(F.col(order) / block).alias("_block"), order, "value").repartition(group, "_block")
+    once = dealt.dropDuplicates([group, "_block", order])
+    blocks = once.groupBy(group, "_block").agg(F.sort_array(F.collect_list(F.struct(order, "value")))["value"].alias("_lines"))
+
+    worded = F.slice(F.filter("_lines", lambda line: line.rlike(r"\p{L}")), 1, size - 1)
+    first = F.slice(F.flatten(F.transform(worded, W.unicode_words)), 1, size - 1)
+    later = Window.partitionBy(group).orderBy("_block")
+    # A block with words has at least one, so the next size - 1 of them are enough.
+    following = [F.coalesce(F.lead("_first", i).over(later), F.array().cast("array<string>")) for i in range(1, max(size, 2))]
+    heads = blocks.select(group, "_block", first.alias("_first")).where(F.size("_first") > 0).select(group, "_block", F.slice(F.flatten(F.array(*following)), 1, size - 1).alias("_next"))
+
+    texts = blocks.join(heads, [group, "_block"]).select(group, F.flatten(F.transform("_lines", W.unicode_words)).alias("_own"), "_next")
+    texts = texts.select(group, F.size("_own").alias("_starts"), F.concat("_own", "_next").alias("_words"))
+    last = F.least("_starts", F.size("_words") - size + 1)
+    runs = F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice("_words", i, size)))
+    return texts.select(group, F.explode(F.when(last > 0, F.array_distinct(runs))).alias("phrase")).repartition("phrase").distinct()
 
 
 def vocabulary_per_group(lines: DataFrame, group: str) -> DataFrame:

@@ -175,7 +175,7 @@ def similar_books(spark: SparkSession, data_dir: str, least: float = 0.5) -> Dat
     Books are compared by their sets of five consecutive Unicode words, which may run across
     lines; ``similarity`` is the share of common phrases among all phrases of both. Phrases are
     told apart by a 64-bit hash."""
-    phrases = text.phrase_hashes(_lines_once(spark, data_dir), "book_path", "line_no")
+    phrases = text.phrase_hashes(_lines(spark, data_dir), "book_path", "line_no")
     pairs = similar_sets(phrases, "book_path", "phrase", least)
     return pairs.select(F.col("a").alias("book_a"), F.col("b").alias("book_b"), "shared", "similarity")
 

@@ -54,6 +54,15 @@ def test_phrases_run_across_lines_and_blocks(spark):
     assert got.where("book <> 'a'").count() == 0
 
 
+def test_phrases_of_lines_sent_twice(spark):
+    # Made up: one word a line, wordless lines that fill whole blocks, and every line twice.
+    words = "one two three four five six seven".split()
+    lines = [("a", 7 * i, word) for i, word in enumerate(words)] + [("a", 7 * i + 3, "--") for i in range(7)]
+    got = text.phrase_hashes(spark.createDataFrame(lines * 2, "book string, line long, value string"), "book", "line", block=2)
+    wanted = spark.createDataFrame([(words[i:i + 5],) for i in range(3)], "words array<string>").selectExpr("xxhash64(words) AS phrase")
+    assert sorted(r.phrase for r in got.collect()) == sorted(r.phrase for r in wanted.collect())
+
+
 @pytest.mark.parametrize("least", [0.3, 0.5, 0.8, 1.0])
 def test_similar_sets_equal_all_pairs(spark, least):
     # Made up: sets that share very common items and some that repeat each other in part.
