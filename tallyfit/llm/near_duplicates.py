@@ -197,7 +197,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
     def links(pairs: DataFrame) -> DataFrame:
         pairs = pairs.select("a", "b").transform(stored)
-        needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        # Stored, the ids are known to be few, and the texts need no shuffle to be found.
+        needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().transform(stored)
         sets = texts.join(needed, "id", "left_semi").mapInArrow(_sets(size), "id long, shingles binary").dropDuplicates(["id"])
         side = {c: sets.select(F.col("id").alias(c), F.col("shingles").alias(f"shingles_{c}")) for c in "ab"}
         return pairs.join(side["b"], "b").join(side["a"], "a").select("a", "b", "shingles_a", "shingles_b").mapInArrow(_linked(percent), "a long, b long")
@@ -229,7 +230,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     left = many.where(outer).select("band", "id", "component", own.alias("row"), every.alias("column"), F.lit(True).alias("outer"), F.lit(False).alias("inner"), own.alias("own"))
     right = many.select("band", "id", "component", every.alias("row"), own.alias("column"), outer.alias("outer"), F.lit(True).alias("inner"), own.alias("own"))
     sides = left.where("column != own").union(right.withColumn("outer", F.col("outer") & (F.col("row") == F.col("own")))).drop("own")
-    crowd = texts.join(many.select("id").distinct(), "id", "left_semi").mapInArrow(_sets(size), "id long, shingles binary").dropDuplicates(["id"])
+    crowd = texts.join(many.select("id").distinct().transform(stored), "id", "left_semi").mapInArrow(_sets(size), "id long, shingles binary").dropDuplicates(["id"])
     crowd = crowd.join(firsts.select("id", "signature"), "id")
     blocks = sides.join(crowd, "id").groupBy("band", "row", "column")
     found = found.union(links(likely(apart))).union(blocks.applyInArrow(_block_links(percent), "a long, b long"))
