@@ -223,7 +223,8 @@ def listing_regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual against predicted log nightly prices of eligible latest snapshots, 30 shared bins."""
     rows, model = _model_on_all_eligible(spark, data_dir)
-    return compare_distributions(model.transform(rows).select("price", "prediction"), "price")
+    scored = model.transform(rows).select("price", "prediction").transform(stored)  # read for the bounds, then for the bins
+    return compare_distributions(scored, "price")
 
 
 def train_price_model(spark: SparkSession, latest: DataFrame, model_dir: str):
