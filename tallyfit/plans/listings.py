@@ -264,7 +264,7 @@ def listing_price_model(spark: SparkSession, data_dir: str, model_dir: str | Non
     latest = _latest(spark, data_dir)
     path = model_dir or fresh_dir(spark, "listing_price_model")
     model, test = train_price_model(spark, latest, path)
-    scored = score_listings(model, test)
+    scored = score_listings(model, test).transform(stored)
     m = regression_metrics(scored.where(is_finite(F.col("price"))), "price").first()
     dropped = scored.where(F.col("prediction").isNull()).count()
     note("held-out RMSE = %s, R2 = %s over %d scored rows; %d rows not scored (missing or unseen values)",
