@@ -69,18 +69,20 @@ def phrase_hashes(lines: DataFrame, group: str, order: str, size: int = 5, block
     ``order`` is the number of a line; lines equal in group and number count once. Every
     ``block`` numbers form a block, so that a long text is spread over tasks, and each block gets the
     next blocks' first words, which its last runs may reach into. The result is partitioned by phrase."""
-    dealt = lines.select(group, F.floor(F.col(order) / block).alias("_block"), order, "value").repartition(group, "_block")
-    once = dealt.dropDuplicates([group, "_block", order])
-    blocks = once.groupBy(group, "_block").agg(F.sort_array(F.collect_list(F.struct(order, "value")))["value"].alias("_lines"))
+    # A struct also equals itself in a join where its group or number is null.
+    at = F.struct(F.col(group).alias("group"), F.floor(F.col(order) / block).alias("n")).alias("_block")
+    dealt = lines.where("value is not null").select(at, order, "value").repartition("_block")
+    once = dealt.dropDuplicates(["_block", order])
+    blocks = once.groupBy("_block").agg(F.sort_array(F.collect_list(F.struct(order, "value")))["value"].alias("_lines"))
 
     worded = F.slice(F.filter("_lines", lambda line: line.rlike(r"\p{L}")), 1, size - 1)
     first = F.slice(F.flatten(F.transform(worded, W.unicode_words)), 1, size - 1)
-    later = Window.partitionBy(group).orderBy("_block")
+    later = Window.partitionBy("_block.group").orderBy("_block.n")
     # A block with words has at least one, so the next size - 1 of them are enough.
     following = [F.coalesce(F.lead("_first", i).over(later), F.array().cast("array<string>")) for i in range(1, max(size, 2))]
-    heads = blocks.select(group, "_block", first.alias("_first")).where(F.size("_first") > 0).select(group, "_block", F.slice(F.flatten(F.array(*following)), 1, size - 1).alias("_next"))
+    heads = blocks.select("_block", first.alias("_first")).where(F.size("_first") > 0).select("_block", F.slice(F.flatten(F.array(*following)), 1, size - 1).alias("_next"))
 
-    texts = blocks.join(heads, [group, "_block"]).select(group, F.flatten(F.transform("_lines", W.unicode_words)).alias("_own"), "_next")
+    texts = blocks.join(heads, "_block").select(F.col("_block.group").alias(group), F.flatten(F.transform("_lines", W.unicode_words)).alias("_own"), "_next")
     texts = texts.select(group, F.size("_own").alias("_starts"), F.concat("_own", "_next").alias("_words"))
     last = F.least("_starts", F.size("_words") - size + 1)
     runs = F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice("_words", i, size)))

@@ -63,6 +63,16 @@ def test_phrases_of_lines_sent_twice(spark):
     assert sorted(r.phrase for r in got.collect()) == sorted(r.phrase for r in wanted.collect())
 
 
+def test_phrases_beside_missing_values(spark):
+    # Made up: a line without text, one without a number (it comes first), and lines of no book.
+    words = "one two three four five six".split()
+    lines = [(book, i, word) for book in ("a", None) for i, word in enumerate(words)] + [("a", 9, None), ("a", None, "zero")]
+    got = text.phrase_hashes(spark.createDataFrame(lines, "book string, line long, value string"), "book", "line")
+    runs = [("a", ["zero"] + words[:4])] + [(book, words[i:i + 5]) for book in ("a", None) for i in range(2)]
+    wanted = spark.createDataFrame(runs, "book string, words array<string>").selectExpr("book", "xxhash64(words) AS phrase")
+    assert got.count() == 5 and set(got.collect()) == set(wanted.collect())
+
+
 @pytest.mark.parametrize("least", [0.3, 0.5, 0.8, 1.0])
 def test_similar_sets_equal_all_pairs(spark, least):
     # Made up: sets that share very common items and some that repeat each other in part.
