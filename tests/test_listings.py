@@ -1,6 +1,7 @@
 import glob
 import math
 import os
+import re
 
 import numpy as np
 import pytest
@@ -262,3 +263,24 @@ def test_fit_with_more_category_values_than_a_matrix_could_hold(spark):
     model = FT.fit_price_pipeline(FT.FeatureSpec(["zip", "kind"], ["x"], []), rows)
     assert model.stages[-1].numFeatures < 10
     assert model.transform(rows).agg(F.max(F.abs(F.col("prediction") - F.col("price")))).first()[0] < 1e-6
+
+
+@pytest.mark.parametrize("job", [L.listing_regression_metrics])
+def test_scoring_code_is_short_enough_for_the_jvm_to_compile(spark, odd, capsys, job):
+    scored = job(spark, odd)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # the generated code is shown for final plans only
+    try:
+        scored.explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # longer methods are interpreted
+
+
+def test_rows_used_for_fitting_are_scored_as_by_the_model(spark, odd):
+    latest = L.latest_snapshots(spark.read.parquet(f"{odd}/listings.parquet")).transform(stored)
+    rows = latest.where("price < 1e9")
+    model = FT.fit_price_pipeline(L.SPEC, rows)
+    expected = {r.listing_id: r.prediction for r in model.transform(rows).collect()}
+    assert 0 < len(expected) < rows.count()
+    assert {r.listing_id: r.prediction for r in FT.transform_fitted(model, L.SPEC, rows).collect()} == expected
