@@ -334,7 +334,7 @@ def listing_price_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     mean_residual (price - prediction). A month whose error stands out suggests
     prices moved and the model needs refitting."""
     rows, model = _model_on_all_eligible(spark, data_dir)
-    scored = model.transform(rows).withColumn("_r", F.col("price") - F.col("prediction"))
+    scored = FT.transform_fitted(model, SPEC, rows).withColumn("_r", F.col("price") - F.col("prediction"))
     return scored.groupBy(F.date_trunc("month", "last_scraped").cast("date").alias("month")).agg(
         F.count(F.lit(1)).alias("rows"), F.sqrt(F.avg(F.col("_r") * F.col("_r"))).alias("rmse"),
         F.avg("_r").alias("mean_residual"))
