@@ -265,7 +265,7 @@ def test_fit_with_more_category_values_than_a_matrix_could_hold(spark):
     assert model.transform(rows).agg(F.max(F.abs(F.col("prediction") - F.col("price")))).first()[0] < 1e-6
 
 
-@pytest.mark.parametrize("job", [L.listing_regression_metrics, L.listing_price_drift])
+@pytest.mark.parametrize("job", [L.listing_regression_metrics, L.listing_price_drift, L.listing_saved_model_scoring])
 def test_scoring_code_is_short_enough_for_the_jvm_to_compile(spark, odd, capsys, job):
     scored = job(spark, odd)
     spark.conf.set("spark.sql.adaptive.enabled", "false")  # the generated code is shown for final plans only
