@@ -61,11 +61,7 @@ def run_scoring_stream(spark: SparkSession, model: PipelineModel, source: str, o
     rows = C.read_stream(spark, source, schema, table, max_files_per_trigger)
 
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
-        # Scored and unscorable rows are two filters of the same batch; keep it for both.
-        batch = batch.persist()
-        scored = score_listings(model, batch, keep=("listing_id", "last_scraped"))
-        C.write_batch(scored, f"{out}/scores", epoch_id)
-        batch.unpersist()
+        C.write_batch(score_listings(model, batch, keep=("listing_id", "last_scraped")), f"{out}/scores", epoch_id)
 
     return C.start(rows, on_batch, checkpoint, "append", processing_time)
 

@@ -145,3 +145,14 @@ def test_latest_merge_compaction(spark, odd, scratch):
                                     f"{odd}/life_lines.parquet", os.path.join(scratch, "life"))
     SL.compact_life_max(spark, SL_out)
     assert_matches(SL.current_life_max(spark, SL_out), odd, life_sql.LIFE_EXPECTANCY_REPORT)
+
+
+def test_scoring_stream_scores_a_batch_in_one_scan_without_keeping_it(spark, odd, scratch, monkeypatch, capsys):
+    model_dir = f"{scratch}/model"
+    L.train_price_model(spark, L.latest_snapshots(spark.read.parquet(f"{odd}/listings.parquet")), model_dir)
+    write = SS.C.write_batch
+    monkeypatch.setattr(SS.C, "write_batch", lambda df, *where: (df.explain(), write(df, *where)))
+    SS.run_scoring_stream(spark, L.load_price_model(model_dir), odd, f"{scratch}/out", f"{scratch}/checkpoint", table="listings.parquet", schema=None)
+    plan = capsys.readouterr().out
+    assert "Physical Plan" in plan and "InMemory" not in plan and "Union" not in plan
+    assert SS.scored_rows(spark, f"{scratch}/out").count() == spark.read.parquet(f"{odd}/listings.parquet").count()
