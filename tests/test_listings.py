@@ -96,6 +96,12 @@ def test_feature_vector_layout(spark, odd):
         assert all(v in (0.0, 1.0) for v in flags)
 
 
+def test_feature_lists_are_dealt_evenly_over_tasks(spark, odd):
+    tasks = L.listing_feature_vector(spark, odd).groupBy(F.spark_partition_id()).count().collect()
+    sizes = [r["count"] for r in tasks]
+    assert len(sizes) == int(spark.conf.get("spark.sql.shuffle.partitions")) and max(sizes) < 1.5 * min(sizes)
+
+
 def test_regression_metrics_match_numpy(spark, odd):
     rows, model = L._model_on_all_eligible(spark, odd)
     out, x = _design(spark, rows, model)
